@@ -278,3 +278,158 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_tables(spark, tables_dir)
     s, built = star_from_raw(raw)
     return quality.data_quality_report(raw.jobs, s.fact, s.workers, built.quarantined)
+
+
+# --- jobs that write ------------------------------------------------------------------
+
+def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    from gigstar.session import work_dir
+
+    return out_dir or work_dir(spark, label)
+
+
+def etl_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
+    """Run the cleaning job and return its result (tables written under ``out_dir``)."""
+    from gigstar.plans.etl import run_etl
+
+    return run_etl(spark, raw_tables(spark, tables_dir), _out(spark, out_dir, "etl"))
+
+
+def etl_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned star, quarantine and quality reports; return the written fact."""
+    return etl_run(spark, tables_dir, out_dir).star.fact
+
+
+def export_cleaned_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the six cleaned tables as header CSV folders; rows written per table."""
+    from gigstar.sources.csv_tables import export_csv_tables
+
+    result = etl_run(spark, tables_dir, out_dir)
+    return export_csv_tables(result.star.tables(), f"{result.out_dir}/csv")
+
+
+def read_cleaned_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the cleaned tables as CSV, read them back typed by header name; return the fact."""
+    from gigstar.plans.etl import DIMENSIONS
+    from gigstar.sources.csv_tables import export_csv_tables, read_csv_tables
+
+    result = etl_run(spark, tables_dir, out_dir)
+    export_csv_tables(result.star.tables(), f"{result.out_dir}/csv")
+    tables = read_csv_tables(
+        spark, f"{result.out_dir}/csv", {**DIMENSIONS, "fact_job_earnings": schemas.FACT},
+        multi_line=frozenset({"dim_worker", "dim_platform", "dim_region", "dim_project"}),
+    )
+    return tables["fact_job_earnings"]
+
+
+def _warehouse(spark: SparkSession, out_dir: str | None, label: str):
+    from gigstar.plans.warehouse import Warehouse
+
+    return Warehouse(spark, f"{_out(spark, out_dir, label)}/warehouse")
+
+
+def load_dimension(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the five dimensions to empty warehouse tables with audit stamps; rows loaded."""
+    result = etl_run(spark, tables_dir, out_dir)
+    wh = _warehouse(spark, result.out_dir, "load")
+    rows = [(name, wh.load_dimension(name, df)) for name, df in result.star.tables().items()
+            if name != "fact_job_earnings"]
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint")
+
+
+def load_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the fact to an empty warehouse table with a load stamp; rows loaded."""
+    wh = _warehouse(spark, out_dir, "load")
+    n = wh.load_fact(build_fact(spark, tables_dir))
+    return spark.createDataFrame([("fact_job_earnings", n)], "table_name string, rows_loaded bigint")
+
+
+def audit_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worker dimension rows stamped with a fixed load time (2027-01-01 00:00:00 UTC)."""
+    import datetime as dt
+
+    from gigstar.plans.warehouse import with_audit_columns
+
+    return with_audit_columns(conform_dimension(spark, tables_dir), dt.datetime(2027, 1, 1), updated=True)
+
+
+def layout_and_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fact partitioned by month and sorted, with statistics; return it read back."""
+    wh = _warehouse(spark, out_dir, "layout")
+    wh.write_fact_clustered(build_fact(spark, tables_dir), stamp=False)
+    return wh.table("fact_job_earnings").select(*[f.name for f in schemas.FACT.fields], "date_month")
+
+
+def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the six warehouse tables, register the five views; rows per table."""
+    result = etl_run(spark, tables_dir, out_dir)
+    return _warehouse(spark, result.out_dir, "refresh").full_refresh(result.star)
+
+
+def _run_row(wh, run_id: int) -> DataFrame:
+    return wh.run_log().filter(F.col("etl_run_id") == run_id)
+
+
+def warehouse_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the cleaned star and load it only if valid; return this run's log row."""
+    from gigstar.plans.warehouse import load_warehouse
+
+    result = etl_run(spark, tables_dir, out_dir)
+    wh = _warehouse(spark, result.out_dir, "load")
+    run = load_warehouse(wh, result.star, raise_on_failure=False)
+    return _run_row(wh, run.run_id)
+
+
+def run_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Two validated loads of the same tables into a new warehouse; the whole run log."""
+    from gigstar.plans.warehouse import load_warehouse
+
+    result = etl_run(spark, tables_dir, out_dir)
+    wh = _warehouse(spark, result.out_dir, "load")
+    for _ in range(2):
+        load_warehouse(wh, result.star, raise_on_failure=False)
+    return wh.run_log()
+
+
+def refresh_and_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scheduled run: validated load, then the view reports and report queries.
+
+    Reports are written under ``<out>/reports_published/<name>`` from the
+    warehouse when this load succeeded. When the gate refused the load, the
+    warehouse keeps its earlier contents; if there are none, nothing is
+    published. Returns ``etl_run_id, status, report_name, record_count``
+    (record_count null when the report was not published).
+    """
+    from gigstar.plans.warehouse import load_warehouse
+
+    result = etl_run(spark, tables_dir, out_dir)
+    wh = _warehouse(spark, result.out_dir, "load")
+    run = load_warehouse(wh, result.star, raise_on_failure=False)
+    names = list(PUBLISHED_REPORTS)
+    counts: dict[str, int | None] = {n: None for n in names}
+    if wh.exists("fact_job_earnings"):
+        stored = wh.star()
+        for name, fn in PUBLISHED_REPORTS.items():
+            path = f"{result.out_dir}/reports_published/{name}"
+            fn(stored).write.mode("overwrite").parquet(path)
+            counts[name] = spark.read.parquet(path).count()
+    rows = [(run.run_id, run.status, n, counts[n]) for n in names]
+    return spark.createDataFrame(rows, "etl_run_id bigint, status string, report_name string, record_count bigint")
+
+
+PUBLISHED_REPORTS = {
+    "platform_summary": reports.platform_summary,
+    "worker_performance": reports.worker_performance,
+    "regional_analysis": reports.regional_analysis,
+    "monthly_trends": reports.monthly_trends,
+    "job_earnings_detailed": reports.job_earnings_detailed,
+    "platform_comparison": reports.platform_comparison,
+    "platform_yearly_earnings": reports.platform_yearly_earnings,
+    "worker_retention": reports.worker_retention,
+    "weekend_vs_weekday": reports.weekend_vs_weekday,
+    "top_workers_with_rate": reports.top_workers_with_rate,
+    "platform_ranking": reports.platform_ranking,
+    "monthly_report": reports.monthly_report,
+    "region_ranking": reports.region_ranking,
+    "high_performers": reports.high_performers,
+}
