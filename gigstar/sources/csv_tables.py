@@ -18,7 +18,6 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 _READ_OPTIONS = {
@@ -28,6 +27,10 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # An unquoted empty field is null and a quoted one ("") is empty text.
+    # Spark would also turn "" into null when it equals nullValue, so the
+    # null token for reading is a control character that never occurs.
+    "nullValue": "\u0001",
 }
 
 
