@@ -19,6 +19,7 @@ from gigstar.operators.text_cleaning import case_alias_map, standardize_aliases,
 from gigstar.plans import fact as factplan
 from gigstar.plans import quality, reports
 from gigstar.plans.reports import Star
+from gigstar.session import stage
 from gigstar.sources.tables import RawTables, read_raw_tables, read_table, table_path
 
 
@@ -26,10 +27,16 @@ def raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
     return read_raw_tables(spark, tables_dir)
 
 
+def kept_jobs(raw: RawTables) -> DataFrame:
+    """First record per job, written once and read back: every branch of a job reuses it."""
+    return stage(factplan.kept_records(raw.jobs), "kept-jobs")
+
+
 def star_from_raw(raw: RawTables) -> tuple[Star, factplan.FactBuild]:
-    built = factplan.build(raw.jobs, raw.platforms, raw.regions, raw.projects)
+    """The star with its fact written once: reports read the fact several times."""
+    built = factplan.build(raw.jobs, raw.platforms, raw.regions, raw.projects, kept=kept_jobs(raw))
     star = Star(
-        fact=built.fact,
+        fact=stage(built.fact, "fact"),
         workers=factplan.worker_dimension(raw.workers),
         platforms=raw.platforms,
         regions=raw.regions,
@@ -64,7 +71,7 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept records with the five measures filled by their exact median."""
-    kept = dedup_keep_first(spark, tables_dir)
+    kept = kept_jobs(raw_tables(spark, tables_dir))
     return _impute(kept, schemas.IMPUTED_MEASURES, exact=True).select(
         "job_id", *schemas.IMPUTED_MEASURES, "job_completed", "job_duration_days", "marketing_spend"
     )
@@ -72,7 +79,7 @@ def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As impute_median with single-pass approximate medians, for very large inputs."""
-    kept = dedup_keep_first(spark, tables_dir)
+    kept = kept_jobs(raw_tables(spark, tables_dir))
     return _impute(kept, schemas.IMPUTED_MEASURES, exact=False).select(
         "job_id", *schemas.IMPUTED_MEASURES, "job_completed", "job_duration_days", "marketing_spend"
     )

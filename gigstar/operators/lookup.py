@@ -32,7 +32,7 @@ def lookup_key(
     labels = (
         dim.select(*[F.lower(F.col(d)).alias(t) for (_, d), t in zip(on, tags)], F.col(key).alias("_lk_id"))
         .groupBy(*tags)
-        .agg(F.when(F.count_distinct("_lk_id") == 1, F.min("_lk_id")).alias("_lk_id"))
+        .agg(F.when(F.min("_lk_id") == F.max("_lk_id"), F.min("_lk_id")).alias("_lk_id"))
     )
     cond = None
     for (c, _), t in zip(on, tags):

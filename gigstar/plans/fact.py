@@ -103,8 +103,9 @@ def build(jobs: DataFrame, platforms: DataFrame, regions: DataFrame, projects: D
           kept: DataFrame | None = None, exact: bool = True) -> FactBuild:
     """Build the fact from raw job records (or from already kept records)."""
     kept = kept_records(jobs) if kept is None else kept
-    cleaned = clean_text(kept, platforms, regions)
-    filled = fill_measures(cleaned, exact)
+    # Lookups compare trimmed text case-blind, so the alias and trim steps of
+    # clean_text cannot change a key and are left out of the fact path.
+    filled = fill_measures(kept, exact)
     fact = fact_from_filled(filled, platforms, regions, projects)
     return FactBuild(kept=kept, filled=filled, fact=fact, quarantined=quarantine(kept))
 

@@ -92,7 +92,8 @@ def refresh_fact(spark: SparkSession, out_dir: str, lookups: Lookups) -> DataFra
     store = read_store(spark, out)
     if store is None:
         raise RuntimeError("no job records have been ingested yet")
-    kept = factplan.kept_records(store.select(*RAW_COLUMNS))
+    factplan.kept_records(store.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(f"{out}/kept_current")
+    kept = conform_to_schema(spark.read.parquet(f"{out}/kept_current"), schemas.RAW_JOBS, "kept_current")
     built = factplan.build(kept, lookups.platforms, lookups.regions, lookups.projects, kept=kept)
     built.fact.write.mode("overwrite").parquet(f"{out}/fact_job_earnings")
     built.quarantined.write.mode("overwrite").parquet(f"{out}/quarantine_jobs")
