@@ -102,8 +102,7 @@ def trim_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before and after deduplication; missing, filled and still missing values."""
     raw = raw_tables(spark, tables_dir)
-    _, built = star_from_raw(raw)
-    return quality.cleaning_summary(raw.jobs, built.kept, built.filled)
+    return quality.cleaning_summary(raw.jobs, kept_jobs(raw))
 
 
 def conform_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def run_etl(spark: SparkSession, raw: RawTables, out_dir: str) -> EtlResult:
                 regions=back["dim_region"], projects=back["dim_project"], calendar=back["dim_date"])
 
     # Reports on the cleaned data.
-    report("cleaning_summary", quality.cleaning_summary(raw.jobs, kept, built.filled))
+    report("cleaning_summary", quality.cleaning_summary(raw.jobs, kept))
     report("unmapped_keys", quality.unmapped_keys(fact))
     report("orphan_workers", quality.orphan_workers(fact, star.workers))
     report("describe_measures", profile.describe(fact, schemas.FACT_MEASURES))

@@ -23,19 +23,25 @@ def _missing_measures(df: DataFrame):
     )
 
 
-def cleaning_summary(raw: DataFrame, kept: DataFrame, filled: DataFrame) -> DataFrame:
+def cleaning_summary(raw: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows before and after deduplication, and missing measure values at each step.
 
-    ``missing_in_raw`` counts over all raw rows (repeats included),
-    ``values_filled`` over the kept records, and ``still_missing`` after the
-    median fill (non-zero only for a column with no value at all).
+    ``missing_in_raw`` counts over all raw rows (repeats included) and
+    ``values_filled`` over the kept records. The median fill leaves a value
+    missing only in a column without any value, so ``still_missing`` is read
+    off the same single pass over the kept records.
     """
+    def missing(c: str):
+        return F.count_if(F.col(c).isNull() | F.isnan(F.col(c)))
+
     before = raw.agg(F.count(F.lit(1)).alias("rows_before"), _missing_measures(raw).alias("missing_in_raw"))
-    after = kept.agg(F.count(F.lit(1)).alias("rows_after"), _missing_measures(kept).alias("values_filled"))
-    still = filled.agg(
-        sum((F.count_if(F.col(c).isNull()) for c in schemas.IMPUTED_MEASURES), F.lit(0)).alias("still_missing")
+    after = kept.agg(
+        F.count(F.lit(1)).alias("rows_after"),
+        _missing_measures(kept).alias("values_filled"),
+        sum((F.when(F.count(F.nanvl(F.col(c), F.lit(None).cast("double"))) == 0, missing(c)).otherwise(0)
+             for c in schemas.IMPUTED_MEASURES), F.lit(0)).alias("still_missing"),
     )
-    out = _one(before).join(F.broadcast(_one(after)), "_one").join(F.broadcast(_one(still)), "_one")
+    out = _one(before).join(F.broadcast(_one(after)), "_one")
     return out.select(
         F.col("rows_before").cast("long").alias("rows_before"),
         F.col("rows_after").cast("long").alias("rows_after"),

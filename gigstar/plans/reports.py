@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gigstar.functions.numeric import SUM_DECIMAL, exact_avg, exact_sum
 from gigstar.operators.quantiles import exact_quantiles
+from gigstar.session import stage
 
 
 @dataclass(frozen=True)
@@ -353,12 +354,16 @@ def seasonal_trends(star: Star) -> DataFrame:
 def experience_earnings(star: Star) -> DataFrame:
     """Mean and exact median job earnings by worker experience level.
 
-    The fact rows are joined to the profiles (shuffle join; adaptive
-    execution splits the hot worker's partition), then the exact median is
-    found per level without gathering a level into one task.
+    The fact rows are joined to the profiles once (shuffle join; adaptive
+    execution splits the hot worker's partition) and written, since the
+    counts and both median passes read them; the exact median is then found
+    per level without gathering a level into one task.
     """
-    joined = star.fact.select("worker_id", "earnings_usd").join(
-        star.workers.select("worker_id", "experience_level"), "worker_id"
+    joined = stage(
+        star.fact.select("worker_id", "earnings_usd")
+        .join(star.workers.select("worker_id", "experience_level"), "worker_id")
+        .select("experience_level", "earnings_usd"),
+        "fact-by-experience",
     )
     stats = joined.groupBy("experience_level").agg(
         F.count(F.lit(1)).cast("long").alias("job_count"),

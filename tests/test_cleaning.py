@@ -127,12 +127,20 @@ def test_gap_flag_null_completions_is_zero(spark):
 
 def test_cleaning_summary(spark):
     t = edge_tables(spark)
-    built = factplan.build(t.jobs, t.platforms, t.regions, t.projects)
-    r = quality.cleaning_summary(t.jobs, built.kept, built.filled).first()
+    r = quality.cleaning_summary(t.jobs, factplan.kept_records(t.jobs)).first()
     assert r.asDict() == {"rows_before": 11, "rows_after": 9, "rows_removed": 2, "missing_in_raw": 6,
                           "values_filled": 5, "still_missing": 0}
 
 
+def test_cleaning_summary_all_null_column(spark):
+    rows = [list(r) for r in edge_tables(spark).jobs.collect()]
+    for r in rows:
+        r[13] = None  # client_rating missing everywhere
+    t = edge_tables(spark, [tuple(r) for r in rows])
+    r = quality.cleaning_summary(t.jobs, factplan.kept_records(t.jobs)).first()
+    assert r.still_missing == 9 and r.values_filled == 13
+
+
 def test_nan_is_missing(spark):
     t = edge_tables(spark)
     kept = factplan.kept_records(t.jobs)
