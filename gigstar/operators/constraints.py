@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gigstar.operators.joins import rows_with_missing_key
 from gigstar.schemas import TableSpec
 
 
@@ -35,14 +36,18 @@ def foreign_key_violations(
     """Rows whose non-null key has no match in its dimension.
 
     ``references`` maps a fact column to ``(dimension, dimension column,
-    broadcast)``; broadcast only fixed-size lookup tables. Returns
-    ``<row_key>, key_column, key_value``. Null keys are not violations here.
+    fixed_size)``. Fixed-size lookup tables are broadcast; a dimension that
+    grows with the data is checked by its distinct keys first (see
+    ``rows_with_missing_key``). Returns ``<row_key>, key_column, key_value``.
+    Null keys are not violations here.
     """
     parts = []
     for col, (dim, dim_col, small) in references.items():
-        keys = dim.select(F.col(dim_col).alias(col)).distinct()
-        keys = F.broadcast(keys) if small else keys
-        bad = fact.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
+        if small:
+            keys = F.broadcast(dim.select(F.col(dim_col).alias(col)).distinct())
+            bad = fact.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
+        else:
+            bad = rows_with_missing_key(fact, col, dim, dim_col)
         parts.append(bad.select(
             F.col(row_key), F.lit(col).alias("key_column"), key_text(F.col(col)).alias("key_value")
         ))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigstar.functions.numeric import SUM_DECIMAL, exact_avg, exact_sum
+from gigstar.operators.joins import broadcast_if_small
 from gigstar.operators.quantiles import exact_quantiles
 from gigstar.session import stage
 
@@ -55,13 +56,14 @@ def job_earnings_detailed(star: Star) -> DataFrame:
 
     All joins keep unmatched fact rows; dimension ids come from the dimension
     side, so they are null when unmatched. The fixed lookup tables are
-    broadcast; the worker dimension grows with the data and is joined by
-    shuffle, with adaptive skew splitting for a hot worker.
+    broadcast; the worker dimension grows with the data, so it is broadcast
+    only when its measured size allows, else joined by shuffle with adaptive
+    skew splitting for a hot worker.
     """
     f = star.fact.alias("f")
     d = F.broadcast(star.calendar.select("date_id", "full_date", "year", "quarter", "month_name",
                                          "day_of_week", "is_weekend")).alias("d")
-    w = star.workers.alias("w")
+    w = broadcast_if_small(star.workers).alias("w")
     p = F.broadcast(star.platforms).alias("p")
     r = F.broadcast(star.regions).alias("r")
     j = F.broadcast(star.projects).alias("j")
@@ -354,14 +356,15 @@ def seasonal_trends(star: Star) -> DataFrame:
 def experience_earnings(star: Star) -> DataFrame:
     """Mean and exact median job earnings by worker experience level.
 
-    The fact rows are joined to the profiles once (shuffle join; adaptive
+    The fact rows are joined to the profiles once (broadcast when the
+    profiles are measured small, else a shuffle join in which adaptive
     execution splits the hot worker's partition) and written, since the
     counts and both median passes read them; the exact median is then found
     per level without gathering a level into one task.
     """
     joined = stage(
         star.fact.select("worker_id", "earnings_usd")
-        .join(star.workers.select("worker_id", "experience_level"), "worker_id")
+        .join(broadcast_if_small(star.workers.select("worker_id", "experience_level")), "worker_id")
         .select("experience_level", "earnings_usd"),
         "fact-by-experience",
     )
