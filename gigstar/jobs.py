@@ -206,6 +206,7 @@ high_performers = _report(reports.high_performers)
 marketing_effectiveness = _report(reports.marketing_effectiveness)
 seasonal_trends = _report(reports.seasonal_trends)
 experience_earnings = _report(reports.experience_earnings)
+worker_monthly_earnings = _report(reports.worker_monthly_earnings)
 orphan_counts = _report(quality.orphan_counts)
 foreign_key_violations = _report(quality.foreign_key_violations)
 unique_violations = _report(quality.unique_violations)
@@ -279,6 +280,11 @@ def profile_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.profile_distinct_values(raw.jobs, cleaned)
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival month: records received, dated and arriving over 30 days late."""
+    return quality.late_arrivals(read_job_transactions(spark, tables_dir))
+
+
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidated quality metrics over raw and cleaned job data."""
     raw = raw_tables(spark, tables_dir)

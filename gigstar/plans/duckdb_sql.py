@@ -26,10 +26,11 @@ def _nan(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 
 
-DATE_ID = (
+WORK_DAY = (
     "CASE WHEN length(work_date) = 10 AND regexp_full_match(work_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
-    "THEN CAST(strftime(try_strptime(work_date, '%Y-%m-%d'), '%Y%m%d') AS INTEGER) END"
+    "THEN CAST(try_strptime(work_date, '%Y-%m-%d') AS DATE) END"
 )
+DATE_ID = f"CAST(strftime({WORK_DAY}, '%Y%m%d') AS INTEGER)"
 
 RAW_CTE = f"""raw AS (
   SELECT job_id, worker_id, work_date, platform, client_region, project_type, job_category, payment_method,
@@ -496,6 +497,24 @@ UNION ALL SELECT 'orphan_workers', 'worker_id', (SELECT count(*) FROM o)
 UNION ALL SELECT 'quarantined', 'null_worker_id', (SELECT count(*) FROM q WHERE reason = 'null_worker_id')
 UNION ALL SELECT 'quarantined', 'invalid_work_date', (SELECT count(*) FROM q WHERE reason = 'invalid_work_date')"""
 
+LATE_ARRIVALS = f"""WITH r AS (
+  SELECT strftime(ingested_at AT TIME ZONE 'UTC', '%Y-%m') AS arrival_month,
+    datediff('day', {WORK_DAY}, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)) AS lag
+  FROM job_transactions)
+SELECT arrival_month, count(*) AS records, count(lag) AS dated_records,
+  count(*) FILTER (WHERE lag > 30) AS late_records, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM r GROUP BY arrival_month ORDER BY arrival_month"""
+
+WORKER_MONTHLY_EARNINGS = STAR_PREFIX + f""",
+m AS (SELECT worker_id, CAST(floor(date_id / 100) AS INTEGER) AS month, count(*) AS total_jobs,
+        {_dsum('earnings_usd')} AS total_earnings
+      FROM fact WHERE worker_id IS NOT NULL GROUP BY worker_id, CAST(floor(date_id / 100) AS INTEGER))
+SELECT a.worker_id, CAST(floor(a.month / 100) AS INTEGER) AS year, CAST(a.month % 100 AS INTEGER) AS month_number,
+  a.total_jobs, a.total_earnings, b.total_earnings AS prev_month_earnings,
+  a.total_earnings - b.total_earnings AS earnings_change
+FROM m a LEFT JOIN m b ON a.worker_id = b.worker_id
+  AND floor(b.month / 100) * 12 + b.month % 100 + 1 = floor(a.month / 100) * 12 + a.month % 100"""
+
 # Query name -> reference SQL.
 QUERIES = {
     "build_fact": BUILD_FACT,
@@ -557,4 +576,6 @@ QUERIES = {
     "enforce_constraints": ENFORCE_CONSTRAINTS,
     "orphan_workers": ORPHAN_WORKERS,
     "stream_fact_ingest": BUILD_FACT,
+    "late_arrivals": LATE_ARRIVALS,
+    "worker_monthly_earnings": WORKER_MONTHLY_EARNINGS,
 }

@@ -190,3 +190,26 @@ def data_quality_report(raw: DataFrame, fact: DataFrame, workers: DataFrame,
         out = out.unionByName(part)
     return out.select("metric", "subject", F.col("value").cast("long").alias("value"))
 
+
+
+def late_arrivals(raw: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per arrival month: records received, those with a valid work day, and those late.
+
+    A record is late when it arrives more than ``late_after_days`` days after
+    its work day (UTC dates). ``max_lag_days`` is the largest lag among dated
+    records. Late records matter for incremental loads: they change months
+    that were already reported.
+    """
+    from gigstar.functions.dates import parse_date_text
+
+    lag = F.datediff(F.to_date("ingested_at"), parse_date_text("work_date"))
+    return (
+        raw.groupBy(F.date_format("ingested_at", "yyyy-MM").alias("arrival_month"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("records"),
+            F.count(lag).cast("long").alias("dated_records"),
+            F.count_if(lag > late_after_days).cast("long").alias("late_records"),
+            F.max(lag).cast("int").alias("max_lag_days"),
+        )
+        .orderBy("arrival_month")
+    )

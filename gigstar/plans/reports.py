@@ -377,3 +377,36 @@ def experience_earnings(star: Star) -> DataFrame:
     return stats.join(med, stats["experience_level"].eqNullSafe(med["_lvl"]), "left").select(
         "experience_level", "job_count", "avg_earnings", "median_earnings"
     )
+
+
+def worker_monthly_earnings(star: Star) -> DataFrame:
+    """Per worker and calendar month with jobs: jobs, earnings and change on the previous month.
+
+    The fact is reduced to one row per (worker, month) before the window, so
+    a worker's window holds at most one row per month however many jobs it
+    has. ``prev_month_earnings`` is null when the worker had no job in the
+    month before; ``earnings_change`` is the difference.
+    """
+    from pyspark.sql import Window
+
+    monthly = (
+        star.fact.filter(F.col("worker_id").isNotNull())
+        .withColumn("month", F.floor(F.col("date_id") / 100).cast("int"))
+        .groupBy("worker_id", "month")
+        .agg(F.count(F.lit(1)).cast("long").alias("total_jobs"), exact_sum("earnings_usd").alias("total_earnings"))
+    )
+    w = Window.partitionBy("worker_id").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_total = F.lag("total_earnings").over(w)
+    is_previous = (F.floor(prev_month / 100) * 12 + prev_month % 100 + 1) == (
+        F.floor(F.col("month") / 100) * 12 + F.col("month") % 100
+    )
+    out = monthly.select(
+        "worker_id",
+        F.floor(F.col("month") / 100).cast("int").alias("year"),
+        (F.col("month") % 100).cast("int").alias("month_number"),
+        "total_jobs",
+        "total_earnings",
+        F.when(is_previous, prev_total).alias("prev_month_earnings"),
+    )
+    return out.withColumn("earnings_change", F.col("total_earnings") - F.col("prev_month_earnings"))
