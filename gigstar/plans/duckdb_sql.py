@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 These statements run over the raw tables registered as views under their
 own names and are used by the tests to check the Spark jobs. They are plain,
@@ -515,7 +515,7 @@ SELECT a.worker_id, CAST(floor(a.month / 100) AS INTEGER) AS year, CAST(a.month
 FROM m a LEFT JOIN m b ON a.worker_id = b.worker_id
   AND floor(b.month / 100) * 12 + b.month % 100 + 1 = floor(a.month / 100) * 12 + a.month % 100"""
 
-# Query name -> reference SQL.
+# Query name -> expected-result SQL.
 QUERIES = {
     "build_fact": BUILD_FACT,
     "etl_end_to_end": BUILD_FACT,

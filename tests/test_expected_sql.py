@@ -1,4 +1,4 @@
-"""Every job against its reference SQL (DuckDB) on the small tables and the odd tables.
+"""Every job against its expected-result SQL (DuckDB) on the small tables and the odd tables.
 
 The odd tables hold nulls, repeated rows and repeated keys. Values must be
 equal exactly, doubles included, because sums are exact decimals on both
