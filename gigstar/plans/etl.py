@@ -8,6 +8,7 @@ A lost executor then only recomputes the stage it was in.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,33 +51,27 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return conform_to_schema(spark.read.parquet(path), schema, path.rsplit("/", 1)[-1])
 
 
-def run_etl(spark: SparkSession, raw: RawTables, out_dir: str) -> EtlResult:
+def _write_all(writes: list[tuple[DataFrame, str]], parallel: int) -> None:
+    """Run independent writes as concurrent Spark jobs; the first failure is raised."""
+    if parallel <= 1:
+        for df, path in writes:
+            _write(df, path)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for f in [pool.submit(_write, df, path) for df, path in writes]:
+            f.result()
+
+
+def run_etl(spark: SparkSession, raw: RawTables, out_dir: str, parallel: int = 4) -> EtlResult:
     """Build and write the cleaned star under ``out_dir``; reports never stop the run.
 
     Written folders: ``fact_job_earnings``, the five ``dim_*`` tables,
     ``quarantine_jobs`` (kept records without a worker or a valid day, with a
-    reason) and ``reports/<name>`` for each quality report.
+    reason) and ``reports/<name>`` for each quality report. Writes that do
+    not depend on each other run as concurrent jobs (``parallel`` at once).
     """
     out = out_dir.rstrip("/")
-    reports: dict[str, DataFrame] = {}
-
-    def report(name: str, df: DataFrame) -> None:
-        _write(df, f"{out}/reports/{name}")
-        reports[name] = spark.read.parquet(f"{out}/reports/{name}")
-
-    # Profile the raw input before anything is cleaned.
-    report("profile_duplicates", profile.profile_duplicates(raw.jobs, ["job_id"]))
-    report("profile_missing", profile.profile_missing(raw.jobs))
-    report("profile_whitespace", profile.profile_whitespace(raw.jobs, "job_category", "load_seq", 3))
-
-    # Stage 1: the first received record per job, written once.
-    _write(factplan.kept_records(raw.jobs), f"{out}/_stage/kept_jobs")
-    kept = _read(spark, f"{out}/_stage/kept_jobs", schemas.RAW_JOBS)
-
-    # Stage 2: fact, quarantine and dimensions.
-    built = factplan.build(raw.jobs, raw.platforms, raw.regions, raw.projects, kept=kept)
-    _write(built.fact, f"{out}/fact_job_earnings")
-    _write(built.quarantined, f"{out}/quarantine_jobs")
+    rep = f"{out}/reports"
     dims = {
         "dim_worker": factplan.worker_dimension(raw.workers),
         "dim_platform": raw.platforms,
@@ -84,17 +79,41 @@ def run_etl(spark: SparkSession, raw: RawTables, out_dir: str) -> EtlResult:
         "dim_project": raw.projects,
         "dim_date": raw.calendar,
     }
-    for name, df in dims.items():
-        _write(df, f"{out}/{name}")
+
+    # Stage 1: the first received record per job, written once; meanwhile the
+    # raw input is profiled before anything is cleaned, and the dimensions written.
+    _write_all(
+        [(factplan.kept_records(raw.jobs), f"{out}/_stage/kept_jobs"),
+         (profile.profile_duplicates(raw.jobs, ["job_id"]), f"{rep}/profile_duplicates"),
+         (profile.profile_missing(raw.jobs), f"{rep}/profile_missing"),
+         (profile.profile_whitespace(raw.jobs, "job_category", "load_seq", 3), f"{rep}/profile_whitespace")]
+        + [(df, f"{out}/{name}") for name, df in dims.items()],
+        parallel,
+    )
+    kept = _read(spark, f"{out}/_stage/kept_jobs", schemas.RAW_JOBS)
+
+    # Stage 2: fact and quarantine from the kept records.
+    built = factplan.build(raw.jobs, raw.platforms, raw.regions, raw.projects, kept=kept)
+    _write_all(
+        [(built.fact, f"{out}/fact_job_earnings"),
+         (built.quarantined, f"{out}/quarantine_jobs"),
+         (quality.cleaning_summary(raw.jobs, kept), f"{rep}/cleaning_summary")],
+        parallel,
+    )
     fact = _read(spark, f"{out}/fact_job_earnings", schemas.FACT)
     back = {name: _read(spark, f"{out}/{name}", DIMENSIONS[name]) for name in dims}
     star = Star(fact=fact, workers=back["dim_worker"], platforms=back["dim_platform"],
                 regions=back["dim_region"], projects=back["dim_project"], calendar=back["dim_date"])
 
-    # Reports on the cleaned data.
-    report("cleaning_summary", quality.cleaning_summary(raw.jobs, kept))
-    report("unmapped_keys", quality.unmapped_keys(fact))
-    report("orphan_workers", quality.orphan_workers(fact, star.workers))
-    report("describe_measures", profile.describe(fact, schemas.FACT_MEASURES))
+    # Stage 3: reports on the written fact.
+    _write_all(
+        [(quality.unmapped_keys(fact), f"{rep}/unmapped_keys"),
+         (quality.orphan_workers(fact, star.workers), f"{rep}/orphan_workers"),
+         (profile.describe(fact, schemas.FACT_MEASURES), f"{rep}/describe_measures")],
+        parallel,
+    )
+    names = ["profile_duplicates", "profile_missing", "profile_whitespace", "cleaning_summary",
+             "unmapped_keys", "orphan_workers", "describe_measures"]
+    reports = {n: spark.read.parquet(f"{rep}/{n}") for n in names}
     quarantined = _read(spark, f"{out}/quarantine_jobs", QUARANTINE_SCHEMA)
     return EtlResult(out_dir=out, star=star, quarantined=quarantined, reports=reports)
