@@ -280,6 +280,13 @@ def profile_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.profile_distinct_values(raw.jobs, cleaned)
 
 
+def calendar_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generated calendar covering the years of the job records' valid work days."""
+    from gigstar.plans.calendar import calendar_for_jobs
+
+    return calendar_for_jobs(read_job_transactions(spark, tables_dir))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival month: records received, dated and arriving over 30 days late."""
     return quality.late_arrivals(read_job_transactions(spark, tables_dir))

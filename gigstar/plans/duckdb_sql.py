@@ -515,6 +515,11 @@ SELECT a.worker_id, CAST(floor(a.month / 100) AS INTEGER) AS year, CAST(a.month
 FROM m a LEFT JOIN m b ON a.worker_id = b.worker_id
   AND floor(b.month / 100) * 12 + b.month % 100 + 1 = floor(a.month / 100) * 12 + a.month % 100"""
 
+CALENDAR_DIMENSION = f"""WITH y AS (SELECT min(year({WORK_DAY})) AS lo, max(year({WORK_DAY})) AS hi FROM job_transactions)
+SELECT c.date_id, c.full_date, c.year, c.quarter, c.month_number, c.month_name, c.day_of_week, c.is_weekend,
+  c.is_holiday
+FROM calendar_days c, y WHERE c.year BETWEEN y.lo AND y.hi"""
+
 # Query name -> expected-result SQL.
 QUERIES = {
     "build_fact": BUILD_FACT,
@@ -577,5 +582,6 @@ QUERIES = {
     "orphan_workers": ORPHAN_WORKERS,
     "stream_fact_ingest": BUILD_FACT,
     "late_arrivals": LATE_ARRIVALS,
+    "calendar_dimension": CALENDAR_DIMENSION,
     "worker_monthly_earnings": WORKER_MONTHLY_EARNINGS,
 }

@@ -64,3 +64,53 @@ def test_calendar_csv_dates(spark, tmp_path):
     back = read_csv_table(spark, str(tmp_path / "dim_date"), schemas.CALENDAR, multi_line=True)
     assert back.collect() == cal.collect()
     assert back.select(F.col("full_date")).dtypes == [("full_date", "date")]
+
+
+def test_delimited_missing_tokens_and_by_name(spark, tmp_path):
+    from gigstar.sources.raw_files import read_delimited
+
+    path = tmp_path / "jobs"
+    path.mkdir()
+    # Made-up rows in a spreadsheet-style export, columns out of order.
+    (path / "a.csv").write_text(
+        "project_type,project_id,job_category\n"
+        "Fixed,1,NA\n"
+        "Hourly,2.0,\" Data Entry \"\n"
+        "N/A,,None\n"
+    )
+    rows = sorted(read_delimited(spark, str(path), schemas.PROJECTS).collect(), key=lambda r: str(r.project_id))
+    assert [tuple(r) for r in rows] == [(1, "Fixed", None), (2, "Hourly", " Data Entry "), (None, None, None)]
+
+
+def test_json_record_array(spark, tmp_path):
+    from gigstar.sources.raw_files import read_json_records
+
+    (tmp_path / "regions.json").write_text(
+        '[\n  {"region_id": 1, "region": "Oceania", "cost_of_living_index": 124.0},\n'
+        '  {"region": "Africa", "region_id": 2, "cost_of_living_index": null}\n]\n'
+    )
+    df = read_json_records(spark, str(tmp_path / "regions.json"), schemas.REGIONS)
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "Oceania", 124.0), (2, "Africa", None)]
+
+
+def test_file_order_keeps_first_across_files(spark, tmp_path):
+    from gigstar.operators.dedup import keep_first
+    from gigstar.sources.raw_files import with_file_order
+
+    path = tmp_path / "feed"
+    path.mkdir()
+    (path / "part-1.csv").write_text("job_id,v\n1,a\n2,b\n1,c\n")
+    (path / "part-2.csv").write_text("job_id,v\n2,d\n3,e\n1,f\n")
+    df = with_file_order(spark.read.option("header", "true").csv(str(path)))
+    kept = keep_first(df, ["job_id"], ["_seq"]).select("job_id", "v")
+    assert sorted(tuple(r) for r in kept.collect()) == [("1", "a"), ("2", "b"), ("3", "e")]
+
+
+def test_generated_calendar(spark):
+    import datetime as dt
+
+    from gigstar.plans.calendar import calendar_days
+    from tests.edge_rows import calendar_rows
+
+    got = calendar_days(spark, dt.date(2025, 1, 1), dt.date(2025, 12, 31)).collect()
+    assert [tuple(r) for r in got] == calendar_rows(2025)
