@@ -99,16 +99,17 @@ class Warehouse:
 
     @staticmethod
     def _laid_out(fact: DataFrame) -> DataFrame:
-        """Range-partition on (date_id, worker_id) and sort each partition.
+        """Range-partition on (date_id, worker_id, job_id) and sort each partition.
 
         Each task then holds a contiguous key range, so it writes files for
-        one or two months, sorted for min/max skipping; a hot worker is
-        spread over its days rather than landing in one task.
+        one or two months, sorted by day and worker for min/max skipping. The
+        job id makes every key distinct, so even one worker's busiest day can
+        be split between tasks.
         """
         return (
             fact.withColumn("date_month", month_key())
-            .repartitionByRange("date_id", "worker_id")
-            .sortWithinPartitions("date_id", "worker_id")
+            .repartitionByRange("date_id", "worker_id", "job_id")
+            .sortWithinPartitions("date_id", "worker_id", "job_id")
         )
 
     def write_fact_clustered(self, fact: DataFrame, at: dt.datetime | None = None, table: str = "fact_job_earnings",
