@@ -36,7 +36,7 @@ RAW_CTE = f"""raw AS (
   SELECT job_id, worker_id, work_date, platform, client_region, project_type, job_category, payment_method,
     {_nan('earnings_usd')}, job_completed, job_duration_days, {_nan('hourly_rate')},
     {_nan('job_success_rate')}, {_nan('client_rating')}, {_nan('rehire_rate')}, {_nan('marketing_spend')},
-    load_seq, ingested_at
+    load_seq, CAST(ingested_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingested_at
   FROM job_transactions)"""
 
 KEPT_CTE = """kept AS (
