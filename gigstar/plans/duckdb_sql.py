@@ -520,6 +520,18 @@ SELECT c.date_id, c.full_date, c.year, c.quarter, c.month_number, c.month_name,
   c.is_holiday
 FROM calendar_days c, y WHERE c.year BETWEEN y.lo AND y.hi"""
 
+PLATFORM_SHARE_BY_REGION = STAR_PREFIX + """,
+rp AS (
+  SELECT r.region_id, r.region, p.platform_name, count(*) AS jobs,
+    SUM(CAST(f.earnings_usd AS DECIMAL(28,4))) AS s_earn
+  FROM fact f JOIN market_regions r ON f.region_id = r.region_id JOIN platforms p ON f.platform_id = p.platform_id
+  GROUP BY r.region_id, r.region, p.platform_id, p.platform_name)
+SELECT region, platform_name, jobs, CAST(s_earn AS DOUBLE) AS total_earnings,
+  jobs / sum(jobs) OVER (PARTITION BY region_id) AS job_share,
+  CASE WHEN CAST(sum(s_earn) OVER (PARTITION BY region_id) AS DOUBLE) <> 0
+       THEN CAST(s_earn AS DOUBLE) / CAST(sum(s_earn) OVER (PARTITION BY region_id) AS DOUBLE) END AS earnings_share
+FROM rp"""
+
 # Query name -> expected-result SQL.
 QUERIES = {
     "build_fact": BUILD_FACT,
@@ -583,5 +595,6 @@ QUERIES = {
     "stream_fact_ingest": BUILD_FACT,
     "late_arrivals": LATE_ARRIVALS,
     "calendar_dimension": CALENDAR_DIMENSION,
+    "platform_share_by_region": PLATFORM_SHARE_BY_REGION,
     "worker_monthly_earnings": WORKER_MONTHLY_EARNINGS,
 }

@@ -410,3 +410,33 @@ def worker_monthly_earnings(star: Star) -> DataFrame:
         F.when(is_previous, prev_total).alias("prev_month_earnings"),
     )
     return out.withColumn("earnings_change", F.col("total_earnings") - F.col("prev_month_earnings"))
+
+
+def platform_share_by_region(star: Star) -> DataFrame:
+    """Each platform's share of jobs and earnings within each client region.
+
+    The fact is reduced to one row per (region, platform) first; the region
+    totals are then a window over that small table. Shares are null when the
+    region total is 0 or missing. Fact rows without a region or platform key
+    are left out.
+    """
+    from pyspark.sql import Window
+
+    parts = (
+        star.fact.filter(F.col("region_id").isNotNull() & F.col("platform_id").isNotNull())
+        .groupBy("region_id", "platform_id")
+        .agg(F.count(F.lit(1)).alias("jobs"), _dec_sum("earnings_usd").alias("_s_earn"))
+        .join(F.broadcast(star.regions.select("region_id", "region")), "region_id")
+        .join(F.broadcast(star.platforms.select("platform_id", "platform_name")), "platform_id")
+    )
+    region = Window.partitionBy("region_id")
+    region_jobs = F.sum("jobs").over(region)
+    region_earn = F.sum("_s_earn").over(region).cast("double")
+    earn = F.col("_s_earn").cast("double")
+    return parts.select(
+        "region", "platform_name",
+        F.col("jobs").cast("long").alias("jobs"),
+        earn.alias("total_earnings"),
+        (F.col("jobs") / region_jobs).alias("job_share"),
+        F.when(region_earn != 0, earn / region_earn).alias("earnings_share"),
+    )

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gigstar import jobs
-from tests.test_expected_sql import RAW, _compare
+from tests.expected import RAW, compare_with_sql
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,7 @@ def skewed_dir(spark, odd_dir):
     "profile_duplicates", "unique_violations", "worker_monthly_earnings",
 ])
 def test_hot_keys(spark, skewed_dir, name):
-    _compare(spark, skewed_dir, name)
+    compare_with_sql(spark, skewed_dir, name)
 
 
 def test_hot_job_keeps_its_first_record(spark, skewed_dir):
