@@ -148,3 +148,33 @@ def ingest_available(
     if query.exception() is not None:
         raise query.exception()
     return refresh_fact(spark, out_dir, lookups)
+
+
+def start_ingest(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    lookups: Lookups,
+    interval: str = "1 minute",
+    max_files_per_trigger: int = 100,
+):
+    """Start a long-running ingest that keeps the fact current; returns the StreamingQuery.
+
+    Every ``interval`` the new files are processed as one micro-batch and the
+    fact is rebuilt from the kept-record store. Stop it with ``query.stop()``;
+    starting again with the same checkpoint resumes where it stopped.
+    """
+    ensure_store(spark, out_dir)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        keep_new_records(spark, batch, batch_id, out_dir)
+        refresh_fact(spark, out_dir, lookups)
+
+    return (
+        job_record_stream(spark, landing_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(processingTime=interval)
+        .start()
+    )

@@ -50,3 +50,24 @@ def test_earlier_record_arriving_later_wins(spark):
     _land(spark, [tuple(base)], landing)
     fact = ingest_available(spark, landing, out, ckpt, lookups)
     assert [r.earnings_usd for r in fact.collect()] == [100.0]
+
+
+def test_long_running_ingest_stops_and_resumes(spark):
+    from gigstar.streaming.fact_stream import start_ingest
+
+    t = edge_tables(spark)
+    root = tempfile.mkdtemp(prefix="gigstar-stream-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
+    lookups = Lookups(t.platforms, t.regions, t.projects)
+    ordered = sorted(JOBS, key=lambda r: r[16])
+    _land(spark, ordered[:6], landing)
+    q = start_ingest(spark, landing, out, ckpt, lookups, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    _land(spark, ordered[6:], landing)
+    q = start_ingest(spark, landing, out, ckpt, lookups, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    fact = spark.read.parquet(f"{out}/fact_job_earnings")
+    expected = factplan.build(t.jobs, t.platforms, t.regions, t.projects).fact
+    assert sorted(fact.select(*expected.columns).collect()) == sorted(expected.collect())
