@@ -137,3 +137,19 @@ def constraint_report(
             F.when(F.col("_total") == 0, F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("status"),
         )
     )
+
+
+class ConstraintViolation(RuntimeError):
+    """A constraint report found violations; nothing may be written."""
+
+
+def require_valid(report: DataFrame) -> None:
+    """Raise ``ConstraintViolation`` unless every row of a constraint report is SUCCESS.
+
+    The report has four rows, so collecting it is cheap; call this before
+    any write that must not let invalid rows in.
+    """
+    rows = report.collect()
+    bad = [f"{r['constraint']}={r['violations']}" for r in rows if r["status"] != "SUCCESS" and r["violations"]]
+    if not rows or any(r["status"] != "SUCCESS" for r in rows):
+        raise ConstraintViolation("constraint violations: " + ", ".join(bad))

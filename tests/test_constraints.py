@@ -73,3 +73,11 @@ def test_check_bounds_are_inclusive_and_null_passes(spark):
     got = {(r.row_key, r.rule) for r in check_violations({"f": (df, schemas.FACT_SPEC, "job_id")}).collect()}
     assert {k for k, _ in got} == {"3"}
     assert len(got) == 8
+
+
+def test_require_valid(clean_star):
+    from gigstar.operators.constraints import ConstraintViolation, require_valid
+
+    require_valid(quality.enforce_constraints(clean_star))
+    with pytest.raises(ConstraintViolation, match="unique=1"):
+        require_valid(quality.enforce_constraints(broken(clean_star)))
