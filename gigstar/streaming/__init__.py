@@ -1,0 +1 @@
+"""Structured Streaming ingest of job records into the earnings fact."""
