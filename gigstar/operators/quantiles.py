@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gigstar.operators.joins import broadcast_if_small
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -41,9 +43,11 @@ def exact_quantiles(
 
     Returns ``group_cols..., quantile, value`` with one row per group that has
     at least one non-null, non-NaN value and per requested quantile. Null
-    group values form their own group. ``broadcast_targets`` broadcasts the
-    per-group bracket table (groups x quantiles rows); pass False when the
-    number of groups is not known to be small.
+    group values form their own group. The per-group bracket table (groups x
+    quantiles rows) is joined to the values by broadcast, so the values are
+    never shuffled by group (a group may hold a large share of all rows).
+    With ``broadcast_targets`` False, for groups not known to be few, the
+    table is written and counted first and broadcast only below a row bound.
     """
     probs = [float(q) for q in probs]
     if not probs or any(q < 0.0 or q > 1.0 for q in probs):
@@ -80,8 +84,7 @@ def exact_quantiles(
         .withColumn("_r1", F.ceil(pos).cast("long"))
         .withColumn("_frac", pos - F.floor(pos))
     )
-    if broadcast_targets:
-        targets = F.broadcast(targets)
+    targets = F.broadcast(targets) if broadcast_targets else broadcast_if_small(targets)
     cond = [base[k].eqNullSafe(targets[f"_t_{k}"]) for k in keys]
     joined = base.join(targets, cond, "inner")
 
