@@ -36,18 +36,29 @@ def foreign_key_violations(
     """Rows whose non-null key has no match in its dimension.
 
     ``references`` maps a fact column to ``(dimension, dimension column,
-    fixed_size)``. Fixed-size lookup tables are broadcast; a dimension that
-    grows with the data is checked by its distinct keys first (see
-    ``rows_with_missing_key``). Returns ``<row_key>, key_column, key_value``.
-    Null keys are not violations here.
+    fixed_size)``. All fixed-size lookup tables are checked in one pass over
+    the fact: each is broadcast with a match marker and the missing keys of a
+    row are exploded. A dimension that grows with the data is checked by its
+    distinct keys first (see ``rows_with_missing_key``). Returns
+    ``<row_key>, key_column, key_value``. Null keys are not violations here.
     """
     parts = []
-    for col, (dim, dim_col, small) in references.items():
-        if small:
-            keys = F.broadcast(dim.select(F.col(dim_col).alias(col)).distinct())
-            bad = fact.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        else:
-            bad = rows_with_missing_key(fact, col, dim, dim_col)
+    small = {c: ref for c, ref in references.items() if ref[2]}
+    if small:
+        marked = fact.select(row_key, *small)
+        for col, (dim, dim_col, _) in small.items():
+            keys = dim.select(F.col(dim_col).alias(f"_fk_{col}")).distinct().withColumn(f"_hit_{col}", F.lit(True))
+            marked = marked.join(F.broadcast(keys), F.col(col) == F.col(f"_fk_{col}"), "left")
+        missing = F.array_compact(F.array(*[
+            F.when(F.col(col).isNotNull() & F.col(f"_hit_{col}").isNull(),
+                   F.struct(F.lit(col).alias("key_column"), key_text(F.col(col)).alias("key_value")))
+            for col in small
+        ]))
+        parts.append(marked.select(row_key, F.explode(missing).alias("_v")).select(row_key, "_v.key_column", "_v.key_value"))
+    for col, (dim, dim_col, _) in references.items():
+        if col in small:
+            continue
+        bad = rows_with_missing_key(fact, col, dim, dim_col)
         parts.append(bad.select(
             F.col(row_key), F.lit(col).alias("key_column"), key_text(F.col(col)).alias("key_value")
         ))
