@@ -208,6 +208,7 @@ seasonal_trends = _report(reports.seasonal_trends)
 experience_earnings = _report(reports.experience_earnings)
 worker_monthly_earnings = _report(reports.worker_monthly_earnings)
 platform_share_by_region = _report(reports.platform_share_by_region)
+worker_churn = _report(reports.worker_churn)
 orphan_counts = _report(quality.orphan_counts)
 foreign_key_violations = _report(quality.foreign_key_violations)
 unique_violations = _report(quality.unique_violations)

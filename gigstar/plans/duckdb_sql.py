@@ -532,6 +532,22 @@ SELECT region, platform_name, jobs, CAST(s_earn AS DOUBLE) AS total_earnings,
        THEN CAST(s_earn AS DOUBLE) / CAST(sum(s_earn) OVER (PARTITION BY region_id) AS DOUBLE) END AS earnings_share
 FROM rp"""
 
+WORKER_CHURN = STAR_PREFIX + """,
+a AS (SELECT DISTINCT platform_id, worker_id, CAST(floor(date_id / 100) AS INTEGER) AS month
+      FROM fact WHERE platform_id IS NOT NULL AND worker_id IS NOT NULL),
+ai AS (SELECT *, CAST(floor(month / 100) * 12 + month % 100 AS INTEGER) AS m FROM a),
+l AS (SELECT max(m) AS last FROM ai),
+pm AS (SELECT x.platform_id, x.month, x.m, count(*) AS active_workers, count(y.worker_id) AS retained
+       FROM ai x LEFT JOIN ai y ON y.platform_id = x.platform_id AND y.worker_id = x.worker_id AND y.m = x.m + 1
+       GROUP BY x.platform_id, x.month, x.m)
+SELECT p.platform_name, CAST(floor(pm.month / 100) AS INTEGER) AS year, CAST(pm.month % 100 AS INTEGER) AS month_number,
+  pm.active_workers,
+  CASE WHEN pm.m < l.last THEN pm.retained END AS retained_workers,
+  pm.active_workers - CASE WHEN pm.m < l.last THEN pm.retained END AS churned_workers,
+  (pm.active_workers - CASE WHEN pm.m < l.last THEN pm.retained END) / pm.active_workers AS churn_rate
+FROM pm CROSS JOIN l JOIN platforms p ON pm.platform_id = p.platform_id
+ORDER BY 1, 2, 3"""
+
 # Query name -> expected-result SQL.
 QUERIES = {
     "build_fact": BUILD_FACT,
@@ -596,5 +612,6 @@ QUERIES = {
     "late_arrivals": LATE_ARRIVALS,
     "calendar_dimension": CALENDAR_DIMENSION,
     "platform_share_by_region": PLATFORM_SHARE_BY_REGION,
+    "worker_churn": WORKER_CHURN,
     "worker_monthly_earnings": WORKER_MONTHLY_EARNINGS,
 }

@@ -440,3 +440,47 @@ def platform_share_by_region(star: Star) -> DataFrame:
         (F.col("jobs") / region_jobs).alias("job_share"),
         F.when(region_earn != 0, earn / region_earn).alias("earnings_share"),
     )
+
+
+def worker_churn(star: Star) -> DataFrame:
+    """Per platform and calendar month: active workers, those active again next month, and churn.
+
+    A worker is active on a platform in a month with at least one job there.
+    ``retained_workers`` counts those with a job on the same platform in the
+    following calendar month; for the last month of the data nothing can be
+    known yet, so ``retained_workers``, ``churned_workers`` and ``churn_rate``
+    are null there. The fact is first reduced to distinct (platform, worker,
+    month) triples, written once because the self-join and the last month
+    both read them; the self-join sees one row per active worker and month.
+    """
+    month_index = F.floor(F.col("month") / 100) * 12 + F.col("month") % 100
+    active = stage(
+        star.fact.filter(F.col("platform_id").isNotNull() & F.col("worker_id").isNotNull())
+        .select("platform_id", "worker_id", F.floor(F.col("date_id") / 100).cast("int").alias("month"))
+        .distinct()
+        .withColumn("_m", month_index.cast("int")),
+        "active-workers",
+    )
+    last = active.agg(F.max("_m").alias("_last"))
+    nxt = active.select("platform_id", "worker_id", (F.col("_m") - 1).alias("_m"), F.lit(1).alias("_back"))
+    flagged = active.join(nxt, ["platform_id", "worker_id", "_m"], "left")
+    per_month = flagged.groupBy("platform_id", "month", "_m").agg(
+        F.count(F.lit(1)).cast("long").alias("active_workers"),
+        F.count("_back").cast("long").alias("_retained"),
+    )
+    known = F.col("_m") < F.col("_last")
+    out = (
+        per_month.withColumn("_one", F.lit(1))
+        .join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
+        .join(F.broadcast(star.platforms.select("platform_id", "platform_name")), "platform_id")
+    )
+    retained = F.when(known, F.col("_retained"))
+    return out.select(
+        "platform_name",
+        F.floor(F.col("month") / 100).cast("int").alias("year"),
+        (F.col("month") % 100).cast("int").alias("month_number"),
+        "active_workers",
+        retained.alias("retained_workers"),
+        (F.col("active_workers") - retained).alias("churned_workers"),
+        ((F.col("active_workers") - retained) / F.col("active_workers")).alias("churn_rate"),
+    ).orderBy("platform_name", "year", "month_number")
