@@ -548,6 +548,20 @@ SELECT p.platform_name, CAST(floor(pm.month / 100) AS INTEGER) AS year, CAST(pm.
 FROM pm CROSS JOIN l JOIN platforms p ON pm.platform_id = p.platform_id
 ORDER BY 1, 2, 3"""
 
+AUDIT_COLUMNS = """SELECT DISTINCT worker_id, experience_level, primary_skill,
+  TIMESTAMP '2027-01-01 00:00:00' AS created_at, TIMESTAMP '2027-01-01 00:00:00' AS updated_at
+FROM workers"""
+
+LAYOUT_AND_STATS = _star("SELECT *, CAST(floor(date_id / 100) AS INTEGER) AS date_month FROM fact")
+
+LOAD_FACT = _star("SELECT 'fact_job_earnings' AS table_name, count(*) AS rows_loaded FROM fact")
+
+LOAD_DIMENSION = _star("""SELECT 'dim_worker' AS table_name, (SELECT count(*) FROM w) AS rows_loaded
+UNION ALL SELECT 'dim_platform', (SELECT count(*) FROM platforms)
+UNION ALL SELECT 'dim_region', (SELECT count(*) FROM market_regions)
+UNION ALL SELECT 'dim_project', (SELECT count(*) FROM projects)
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM calendar_days)""")
+
 # Query name -> expected-result SQL.
 QUERIES = {
     "build_fact": BUILD_FACT,
@@ -613,5 +627,10 @@ QUERIES = {
     "calendar_dimension": CALENDAR_DIMENSION,
     "platform_share_by_region": PLATFORM_SHARE_BY_REGION,
     "worker_churn": WORKER_CHURN,
+    "audit_columns": AUDIT_COLUMNS,
+    "layout_and_stats": LAYOUT_AND_STATS,
+    "load_fact": LOAD_FACT,
+    "load_dimension": LOAD_DIMENSION,
+    "export_cleaned_tables": TABLE_ROW_COUNTS,
     "worker_monthly_earnings": WORKER_MONTHLY_EARNINGS,
 }

@@ -12,7 +12,8 @@ from gigstar.plans.duckdb_sql import QUERIES
 RAW = ["job_transactions", "workers", "platforms", "market_regions", "projects", "calendar_days"]
 JOB_NAMES = {"standardize_aliases": "standardize_aliases_job", "trim_text": "trim_text_job"}
 # Jobs that write a whole warehouse or stream; they are exercised in their own tests.
-SLOW = {"stream_fact_ingest", "full_refresh", "read_cleaned_tables"}
+SLOW = {"stream_fact_ingest", "full_refresh", "read_cleaned_tables", "layout_and_stats", "load_fact",
+        "load_dimension", "export_cleaned_tables"}
 LAZY = sorted(n for n in QUERIES if n not in SLOW)
 
 
