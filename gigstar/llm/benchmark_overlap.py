@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigstar.llm.columns import with_text_columns
 from gigstar.llm.text_arrays import LOWER, byte_class, hash_runs, runs, utf8_bytes, windows
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -80,13 +81,14 @@ def without_hits(texts: pa.Array, words: Words, hit: np.ndarray, changed: set[in
     return rest
 
 
-def find_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 10, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", with_rest: bool = False) -> DataFrame:
-    """Per document: ``n_words``, ``n_hit`` words inside benchmark windows, ``items`` found, and ``contaminated``.
+def find_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 10, text_column: str = "text", item_column: str = "item_id", with_rest: bool = False, keep: Sequence[str] | None = None) -> DataFrame:
+    """Add ``n_words``, ``n_hit`` (words inside benchmark windows), ``items`` found and ``contaminated`` to the documents.
 
     A window is ``size`` consecutive words of an item, case ignored; an item
     with fewer words is one window. Windows are held as a set of hashes in
     every task and each hit is verified word by word, so documents are not
     shuffled. ``with_rest`` adds ``rest``, the text without the hit passages.
+    ``keep`` names the other columns to return, all by default.
 
     Null and empty texts have no words; items without words, text or id are
     ignored; an item that is repeated counts once; repeated documents are each
@@ -98,23 +100,16 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 10, id_colum
     if total > ITEM_BYTES:
         raise ValueError(f"the benchmark items have {total} bytes of text; at most {ITEM_BYTES} can be held in a task")
     rows = [(r["item"], r["text"]) for r in items.collect()]
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ItemWindows(rows, size)
-        for batch in batches:
-            for k in range(0, len(batch), 2000):
-                part = batch.slice(k, 2000)
-                words, hit, found = scan(part.column(1), known)
-                n_words = np.bincount(words.owner, minlength=len(part)).astype(np.int64)
-                n_hit = np.bincount(words.owner[hit], minlength=len(part)).astype(np.int64)
-                columns = [part.column(0), pa.array(n_words), pa.array(n_hit), pa.array([sorted(found.get(i, ())) for i in range(len(part))], pa.list_(pa.string())), pa.array(n_hit > 0)]
-                if with_rest:
-                    columns.append(pa.array(without_hits(part.column(1), words, hit, set(found)), pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    names = ["id", "n_words", "n_hit", "items", "contaminated", *["rest"] * with_rest]
-    kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {kind}, n_words long, n_hit long, items array<string>, contaminated boolean" + ", rest string" * with_rest
-    return docs.select(docs[id_column], docs[text_column]).mapInArrow(find, schema).withColumnRenamed("id", id_column)
-
-
+    known: list[ItemWindows] = []  # made once in each task
+
+    def find(texts: pa.Array) -> list[pa.Array]:
+        if not known:
+            known.append(ItemWindows(rows, size))
+        words, hit, found = scan(texts, known[0])
+        n_words = np.bincount(words.owner, minlength=len(texts)).astype(np.int64)
+        n_hit = np.bincount(words.owner[hit], minlength=len(texts)).astype(np.int64)
+        columns = [pa.array(n_words), pa.array(n_hit), pa.array([sorted(found.get(i, ())) for i in range(len(texts))], pa.list_(pa.string())), pa.array(n_hit > 0)]
+        return [*columns, pa.array(without_hits(texts, words, hit, set(found)), pa.string())] if with_rest else columns
+
+    schema = "n_words long, n_hit long, items array<string>, contaminated boolean" + ", rest string" * with_rest
+    return with_text_columns(docs, text_column, schema, find, keep)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterator
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +12,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from gigstar.llm.columns import with_text_columns
+
 #: How texts are split before encoding, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -110,39 +112,29 @@ def encoder(rank_lines: bytes, pattern: str = SPLIT_PATTERN) -> Encoder:
     return Encoder(rank_lines, pattern)
 
 
-def encode_texts(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Per document: its id, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers).
+def encode_texts(docs: DataFrame, rank_file: str, text_column: str = "text", pattern: str = SPLIT_PATTERN, keep: Sequence[str] | None = None) -> DataFrame:
+    """Add ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) to the documents.
 
     Ids equal those of the tiktoken library without special tokens. Null
-    texts are empty and have no ids; repeated rows are each encoded; other
-    columns are ignored. Nothing is shuffled.
+    texts are empty and have no ids; repeated rows are each encoded. ``keep``
+    names the other columns to return, all by default. Nothing is shuffled.
     """
     lines = Path(rank_file).read_bytes()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(texts: pa.Array) -> list[pa.Array]:
         own = encoder(lines, pattern)
-        for batch in batches:
-            for k in range(0, len(batch), 1000):
-                part = batch.slice(k, 1000)
-                ids = [own.encode(text.as_py() or "") for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+        ids = [own.encode(text.as_py() or "") for text in texts]
+        return [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(docs[id_column], docs[text_column]).mapInArrow(encode, f"id {kind}, n_tokens long, ids binary").withColumnRenamed("id", id_column)
+    return with_text_columns(docs, text_column, "n_tokens long, ids binary", encode, keep, rows=1000)
 
 
-def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """Add ``decoded``, the bytes that the ids of each row stand for; null ids give no bytes."""
+def decode_ids(encoded: DataFrame, rank_file: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """Add ``decoded``, the bytes that the ``ids`` of each row stand for; null ids give no bytes."""
     lines = Path(rank_file).read_bytes()
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(column: pa.Array) -> list[pa.Array]:
         own = encoder(lines)
-        for batch in batches:
-            at = batch.schema.get_field_index("ids")
-            texts = pa.array([own.decode(ids.as_py() or b"") for ids in batch.column(at)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{fields}, decoded binary")
-
+        return [pa.array([own.decode(ids.as_py() or b"") for ids in column], pa.binary())]
 
+    return with_text_columns(encoded, "ids", "decoded binary", decode, keep, rows=1000)

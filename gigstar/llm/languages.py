@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigstar.llm.columns import with_text_columns
 from gigstar.llm.text_arrays import LOWER, byte_class, utf8_bytes
 
 #: Hashed byte trigrams are counted in this many bins.
@@ -111,25 +112,22 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
     return LanguageModel(names, (rates / rates.sum(0)).astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document: its main language ``lang_pred``, that language's share ``score``, and all shares as ``mixture``.
+def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+    """Add the main language ``lang_pred``, its share ``score`` and all shares as ``mixture`` to the documents.
 
     Null texts and texts without letters are ``und`` with score 0, and so is
-    every text if no language was learned. Of equal shares the first language by name wins. Repeated
-    rows are each labelled; other columns are ignored. Nothing is shuffled.
+    every text if no language was learned. Of equal shares the first language
+    by name wins. Repeated rows are each labelled. ``keep`` names the other
+    columns to return, all by default. Nothing is shuffled.
     """
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, len(batch), 64):
-                part = batch.slice(k, 64)
-                known = np.array([bool(model.names) and has_letter(text.as_py()) for text in part.column(1)], bool)
-                shares = model.mixtures(ngram_counts(part.column(1))) if model.names else np.zeros((len(part), 1))
-                top = shares.argmax(1)
-                labels = [model.names[i] if ok else UNDETERMINED for i, ok in zip(top.tolist(), known.tolist())]
-                scores = np.where(known, np.clip(shares[np.arange(len(part)), top], 0, 1), 0).astype(float)
-                mixture = [[(model.names[i], float(row[i])) for i in np.flatnonzero(row)] if ok else [] for row, ok in zip(shares, known)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(labels, pa.string()), pa.array(scores), pa.array(mixture, pa.map_(pa.string(), pa.float64()))], ["id", "lang_pred", "score", "mixture"])
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(docs[id_column], docs[text_column]).mapInArrow(identify, f"id {kind}, lang_pred string, score double, mixture map<string, double>").withColumnRenamed("id", id_column)
+    def identify(texts: pa.Array) -> list[pa.Array]:
+        known = np.array([bool(model.names) and has_letter(text.as_py()) for text in texts], bool)
+        shares = model.mixtures(ngram_counts(texts)) if model.names else np.zeros((len(texts), 1))
+        top = shares.argmax(1)
+        labels = [model.names[i] if ok else UNDETERMINED for i, ok in zip(top.tolist(), known.tolist())]
+        scores = np.where(known, np.clip(shares[np.arange(len(texts)), top], 0, 1), 0).astype(float)
+        mixture = [[(model.names[i], float(row[i])) for i in np.flatnonzero(row)] if ok else [] for row, ok in zip(shares, known)]
+        return [pa.array(labels, pa.string()), pa.array(scores), pa.array(mixture, pa.map_(pa.string(), pa.float64()))]
+
+    return with_text_columns(docs, text_column, "lang_pred string, score double, mixture map<string, double>", identify, keep, rows=64)

@@ -21,7 +21,7 @@ def _tokenizer(name: str) -> str:
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, to plan context lengths and token budgets."""
-    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"), keep=["doc_id"])
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
-    found = benchmark_overlap.find_overlap(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    found = benchmark_overlap.find_overlap(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), keep=["doc_id"])
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 
 
@@ -48,7 +48,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = languages.learn_languages(docs.filter(~held_out))
-    return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture")
+    return languages.identify_languages(docs, model, keep=["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture")
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
@@ -66,7 +66,7 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> Da
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and what they decode to, as digests."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    encoded = byte_pairs.encode_texts(_table(spark, tables_dir, "documents"), ranks)
+    encoded = byte_pairs.encode_texts(_table(spark, tables_dir, "documents"), ranks, keep=["doc_id"])
     return byte_pairs.decode_ids(encoded, ranks).select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from gigstar.llm.columns import with_text_columns
 from gigstar.llm.text_arrays import hash_runs, utf8_bytes
 
 SPACE_MARK = "▁"
@@ -64,24 +65,20 @@ def count_batch(model: bytes, texts: pa.Array) -> np.ndarray:
     return np.bincount(owner, weights=pieces[of], minlength=len(texts)).astype(np.int64)
 
 
-def count_tokens(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", limit: int = 4096) -> DataFrame:
-    """Per document: its id, ``n_bytes``, ``n_tokens`` and whether it has over ``limit`` tokens.
+def count_tokens(docs: DataFrame, model_file: str, text_column: str = "text", limit: int = 4096, keep: Sequence[str] | None = None) -> DataFrame:
+    """Add ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) to the documents.
 
     Counts equal those of the sentencepiece library for the whole text,
     without begin, end or added special tokens. The pieces of each distinct
     pre-token are counted once per batch of documents, joined to the batch's
     pre-tokens by hash and summed per document, so nothing is shuffled and no
     text is held as ids. Null texts are empty and have 0 tokens; repeated
-    rows are each counted; other columns are ignored.
+    rows are each counted. ``keep`` names the other columns to return, all by default.
     """
     model = Path(model_file).read_bytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = count_batch(model, batch.column(1))
-            sizes = np.diff(utf8_bytes(batch.column(1))[1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(n), pa.array(n > limit)], ["id", "n_bytes", "n_tokens", "over_limit"])
+    def count(texts: pa.Array) -> list[pa.Array]:
+        n = count_batch(model, texts)
+        return [pa.array(np.diff(utf8_bytes(texts)[1])), pa.array(n), pa.array(n > limit)]
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    counted = docs.select(docs[id_column], docs[text_column]).mapInArrow(count, f"id {kind}, n_bytes long, n_tokens long, over_limit boolean")
-    return counted.withColumnRenamed("id", id_column)
+    return with_text_columns(docs, text_column, "n_bytes long, n_tokens long, over_limit boolean", count, keep, rows=10_000)
