@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigstar.llm import benchmark_overlap, byte_pairs, languages, near_duplicates, repeated_lines, repeated_passages, sharding, token_counts, web_archives
+from gigstar.llm import benchmark_overlap, byte_pairs, languages, near_duplicates, repeated_lines, repeated_passages, search, sharding, token_counts, web_archives
 from gigstar.session import work_dir
 
 
@@ -79,3 +79,9 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without the passages that an earlier document has."""
     kept = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches in all documents for every document whose id is divisible by 100."""
+    docs = _table(spark, tables_dir, "documents")
+    return search.search(search.build_index(docs), docs.filter("doc_id % 100 = 0"))
