@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gigstar.llm.components import connected_components
 from gigstar.llm.repeat_filter import find_repeated
 from gigstar.llm.storage import written
-from gigstar.llm.text_arrays import LOWER, byte_class, hash_runs, mix, runs, utf8_bytes, windows
+from gigstar.llm.text_arrays import LOWER, byte_class, distinct, hash_runs, mix, runs, utf8_bytes, windows
 
 BETWEEN_WORDS = byte_class((0x20, 0x20), (0x09, 0x0D))
 SHINGLE_WORDS = 5
@@ -44,7 +44,7 @@ class ShingleSets:
             whole = words[owner[at]] == size
             owners.append(owner[at][whole])
             values.append(shingles[whole])
-        keys = np.unique(np.concatenate(owners).astype(np.uint64) << _U(53) | np.concatenate(values) >> _U(11))
+        keys = distinct(np.concatenate(owners).astype(np.uint64) << _U(53) | np.concatenate(values) >> _U(11))
         self.values = keys << _U(11)
         self.owner = (keys >> _U(53)).astype(np.int64)
         self.sizes = np.bincount(self.owner, minlength=len(texts))
@@ -124,6 +124,20 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
+def _values(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The shingles of each slice of texts, those of equal sets once."""
+    for part in _slices(iter([batch])):
+        sets = ShingleSets(part.column(1))
+        yield sets.values[np.isin(sets.owner, sets.distinct())]
+
+
+def _stored_values(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The shingles of stored sets, scrambled so that other values share their bits than before."""
+    for k in range(0, len(batch), 1000):
+        stored = b"".join(x.as_py() for x in batch.column(1).slice(k, 1000))
+        yield mix(np.frombuffer(stored, np.uint64))
+
+
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: its id, ``n_shingles`` (the size of its set) and ``component_id``.
 
@@ -131,74 +145,79 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     shingles (ASCII case ignored; a shorter text is one shingle) is at least
     0.8. ``component_id`` is the smallest id that can be reached over links.
 
-    Documents with equal sets are treated as one. Others meet by their
-    ``signatures`` and are verified. In each group of sets that share a signature,
-    all are first compared with the smallest and largest id only. Pairs that
-    this leaves in different components are then compared too, so no
-    link between components is missed, and large groups of copies never form all pairs.
+    Documents with equal sets are treated as one. Sets with too many shingles
+    of their own cannot link and are left out early. Others meet by their
+    ``signatures`` and are verified. In each group of sets that share a
+    signature, all are first compared only with a center, one of those with
+    the fewest shingles of their own, which are the closest to the original of a
+    group of copies. Only sets that this leaves in different components are
+    then compared with each other, unless their sizes and own shingles rule a link out. So no link
+    between components is missed, and groups of copies do not form all pairs.
 
     Null texts and texts without words have empty sets and link with nothing.
     Ids are integers; rows with equal ids and different texts each keep their own
     ``n_shingles``; rows without an id are left out. Other columns are ignored.
     """
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
+    context = docs.sparkSession.sparkContext
+    repeats = context.broadcast(find_repeated(source, _values))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             sets = ShingleSets(part.column(1))
-            use = np.isin(sets.owner, sets.distinct())
-            values, counts = np.unique(sets.values[use], return_counts=True)
-            common = [np.zeros(0, np.int64)] * len(part)
-            often = [np.zeros(0, np.int64)] * len(part)
-            common[0], often[0] = values[counts > 1].view(np.int64), counts[counts > 1]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets.sizes), pa.array(sets.ids), pa.array(common, pa.list_(pa.int64())), pa.array(often, pa.list_(pa.int64()))], ["id", "n", "set", "common", "often"])
-
-    described = written(source.mapInArrow(describe, "id long, n long, set long, common array<long>, often array<long>"), "shingle-sets")
-    counted = described.select(F.explode(F.arrays_zip("common", "often")).alias("c")).groupBy("c.common").agg(F.sum("c.often").alias("n"))
-    top = counted.filter(F.col("n") >= FREQUENT_AT_LEAST).orderBy(F.desc("n"), "common").limit(FREQUENT).toPandas()
-    spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(np.sort(top["common"].to_numpy(np.int64).view(np.uint64)))
-
-    def values_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in _slices(iter([batch])):
-            sets = ShingleSets(part.column(1))
-            yield sets.values[np.isin(sets.owner, sets.distinct())]
+            own = np.bincount(sets.owner[~repeats.value(sets.values)], minlength=len(part))
+            stored: list[bytes | None] = [None] * len(part)
+            for k in sets.distinct():
+                if own[k] <= may_differ(int(sets.sizes[k])):
+                    stored[k] = sets.of(k).tobytes()
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets.sizes), pa.array(sets.ids), pa.array(stored, pa.binary())], ["id", "n", "set", "shingles"])
+
+    described = written(source.mapInArrow(describe, "id long, n long, set long, shingles binary"), "shingle-sets")
+    candidates = written(described.filter("shingles is not null").groupBy("set").agg(F.first("shingles").alias("shingles")), "candidate-sets")
+    repeats_here = context.broadcast(find_repeated(candidates, _stored_values))
+
+    def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in _stored_values(batch):
+                common, n = np.unique(values, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(common[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
-    repeats = spark.sparkContext.broadcast(find_repeated(source, values_of))
+    counted = candidates.mapInArrow(count_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = counted.filter(F.col("n") >= FREQUENT_AT_LEAST).orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toPandas()
+    frequent = context.broadcast(np.append(np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64)), _U(2**64 - 1)))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            sets = ShingleSets(part.column(1))
-            repeated = repeats.value(sets.values)
-            at = np.minimum(np.searchsorted(frequent.value, sets.values), max(len(frequent.value) - 1, 0))
-            often = repeated & (frequent.value[at] == sets.values) if len(frequent.value) else np.zeros(len(repeated), bool)
-            single = np.bincount(sets.owner[~repeated], minlength=len(part))
+        for batch in batches:
             rows = []
-            for k in sets.distinct():
-                if single[k] <= may_differ(int(sets.sizes[k])):
-                    own = slice(sets.ends[k] - sets.sizes[k], sets.ends[k])
-                    if len(found := signatures(sets.values[own], repeated[own], often[own])):
-                        rows.append((sets.ids[k], found.view(np.int64), sets.values[own].tobytes()))
-            ids, found, shingles = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int64())), pa.array(shingles, pa.binary())], ["set", "signatures", "shingles"])
-
-    signed = written(source.mapInArrow(sign, "set long, signatures array<long>, shingles binary"), "signatures")
-    sets = signed.groupBy("set").agg(F.first("shingles").alias("shingles"))
-    members = signed.select("set", F.octet_length("shingles").alias("size"), F.explode("signatures").alias("signature")).distinct()
-    groups = members.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low < high")
-    met = written(members.join(groups, "signature"), "signature-groups")
-    to_ends = met.select(F.col("set").alias("a"), F.explode(F.array("low", "high")).alias("b")).filter("a != b")
-    first_pairs = written(to_ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    links = written(similar_pairs(first_pairs, sets), "similar-pairs")
-
+            for name, stored in zip(batch.column(0).to_pylist(), batch.column(1)):
+                shingles = np.frombuffer(stored.as_buffer(), np.uint64)
+                mixed = mix(shingles)
+                repeated = repeats.value(shingles) & repeats_here.value(mixed)
+                often = repeated & (frequent.value[np.searchsorted(frequent.value, mixed)] == mixed)
+                if len(found := signatures(shingles, repeated, often)):
+                    rows.append((name, len(shingles), int((~repeated).sum()), found.view(np.int64), stored.as_py()))
+            columns = zip(*rows) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()))], ["set", "size", "own", "signatures", "shingles"])
+
+    signed = written(candidates.mapInArrow(sign, "set long, size long, own long, signatures array<long>, shingles binary"), "signatures")
+    sets = signed.select("set", "shingles")
+    members = signed.select("set", "size", "own", F.explode("signatures").alias("signature"))
+    center = F.min(F.struct(F.floor(25 * F.col("own") / F.col("size")).alias("level"), "set"))["set"].alias("center")
+    groups = members.groupBy("signature").agg(center, F.count("*").alias("n"), F.min("size").alias("smallest")).filter("n > 1")
+    met = members.join(groups, "signature").filter(_can_link("size", "greatest(smallest, size - own)", "size - own"))
+    met = written(met.select(*members.columns, "center"), "signature-groups")
+    pairs = met.filter("set != center").select(F.least("set", "center").alias("a"), F.greatest("set", "center").alias("b")).distinct()
+    links = written(similar_pairs(pairs, sets), "similar-pairs")
     roots = connected_components(links)
-    placed = met.join(roots.withColumnRenamed("node", "set"), "set", "left").select("signature", "set", "size", F.coalesce("root", "set").alias("root"))
+
+    placed = met.join(roots.withColumnRenamed("node", "set"), "set", "left").select(*members.columns, F.coalesce("root", "set").alias("root"))
     open_groups = placed.groupBy("signature").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 < r2").select("signature")
-    still = written(placed.join(open_groups, "signature"), "open-groups")
-    x, y = still.alias("x"), still.alias("y")
-    similar_sizes = (100 * F.least("x.size", "y.size") >= SIMILARITY * F.greatest("x.size", "y.size"))
-    apart = x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.root") != F.col("y.root")) & similar_sizes)
-    more_pairs = apart.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct().join(first_pairs, ["a", "b"], "left_anti")
+    placed = written(placed.join(open_groups, "signature").join(signed.select("set", "signatures"), "set"), "open-groups")
+    x, y = placed.alias("x"), placed.alias("y")
+    possible = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.root") != F.col("y.root"))
+    possible &= F.expr(_can_link("x.size", "y.size", "least(x.size - x.own, y.size - y.own)"))
+    possible &= F.expr("array_intersect(x.signatures, y.signatures)[0] = x.signature")  # each pair once, whatever it shares
+    more_pairs = x.join(y, possible).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
     more = written(similar_pairs(more_pairs, sets), "similar-pairs")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
@@ -207,3 +226,9 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     smallest = classes.filter("n > 0").groupBy("root").agg(F.min("id").alias("smallest"))
     found = classes.join(smallest, "root", "left")
     return found.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
+
+
+def _can_link(one: str, other: str, shared: str) -> str:
+    """Whether sets of two sizes can be similar if they share ``shared`` shingles at most."""
+    most = f"least({shared}, {one}, {other})"
+    return f"100 * {most} >= {SIMILARITY} * ({one} + {other} - {most})"

@@ -46,13 +46,15 @@ def find_repeated(docs: DataFrame, values_of: Callable[[pa.RecordBatch], Iterato
                 b = np.concatenate([b[:2], b[2:][b[2:] != b[:-2]]])
                 cuts = np.searchsorted(b, np.arange(_PARTS + 1, dtype=np.uint64) * _PART_SIZE)
                 parts = [k for k in range(_PARTS) if cuts[k] < cuts[k + 1]]
-                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array([b[cuts[k] : cuts[k + 1]].tobytes() for k in parts], pa.binary())], ["part", "buckets"])
+                low = b.view(np.uint8).reshape(-1, 4)[:, :3]  # the part tells the rest
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array([low[cuts[k] : cuts[k + 1]].tobytes() for k in parts], pa.binary())], ["part", "buckets"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                b = np.frombuffer(packed.as_buffer(), np.uint32) - np.uint32(part * _PART_SIZE)
+                low = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 3)
+                b = np.pad(low, ((0, 0), (0, 1))).view(np.uint32).ravel() % np.uint32(_PART_SIZE)
                 once, twice = seen.setdefault(part, np.zeros((2, _PART_SIZE), bool))
                 twice[b[1:][b[1:] == b[:-1]]] = True
                 twice[b[once[b]]] = True

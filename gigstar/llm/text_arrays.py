@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 1 << 20
+#: Bytes hashed at a time; the arrays for them stay in the processor's cache.
+SLICE_BYTES = 1 << 16
 
 _U = np.uint64
 
@@ -48,6 +49,12 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted; for many values this is much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
     """A table of 256 booleans, true for bytes in any of the inclusive ranges."""
     table = np.zeros(256, bool)
