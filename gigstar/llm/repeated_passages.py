@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigstar.llm.packing import packed, unpacked
 from gigstar.llm.repeat_filter import find_repeated
-from gigstar.llm.text_arrays import hash_runs, mix, utf8_bytes
+from gigstar.llm.text_arrays import distinct, hash_runs, mix, utf8_bytes
 
 #: Anchors are the smallest hash of 16 bytes within a string of the least length.
 ANCHOR_BYTES = 16
 
 #: Text handled at a time, and text whose candidates share one suffix array.
-SLICE_BYTES = 2 << 20
-PART_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+PART_BYTES = 8 << 20
+_CACHED = 1 << 15
 
 _U = np.uint64
 _RATIO = _U(0x9E3779B97F4A7C15)
@@ -35,6 +37,21 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         first = past
 
 
+def _lowest(data: np.ndarray, whole: int) -> np.ndarray:
+    """For each place, the lowest hash of ``ANCHOR_BYTES`` bytes that starts at it or one of the next ``whole`` - 1."""
+    hashes = (data.astype(np.uint64) + _U(1)) * _RATIO
+    width = 1
+    while width < ANCHOR_BYTES:
+        hashes = hashes[:-width] * _U(0xD6E8FEB86659FD93) + (hashes[width:] ^ (hashes[width:] >> _U(32)))
+        width *= 2
+    lowest, width = mix(hashes), 1
+    count = len(lowest) - whole + 1
+    while 2 * width <= whole:
+        lowest = np.minimum(lowest[:-width], lowest[width:])
+        width *= 2
+    return np.minimum(lowest[:count], lowest[whole - width : whole - width + count])
+
+
 class Anchors:
     """The texts' strings of ``least`` bytes, in runs of neighbours with one anchor.
 
@@ -46,20 +63,12 @@ class Anchors:
     def __init__(self, texts: pa.Array, least: int):
         self.data, self.offsets = utf8_bytes(texts)
         count = len(self.data) - least + 1
+        whole = least - ANCHOR_BYTES + 1
         none = np.zeros(0, np.int64)
         self.starts, self.ends, self.owner, self.values = none, none, none, none.astype(np.uint64)
         if count <= 0:
             return
-        hashes = (self.data.astype(np.uint64) + _U(1)) * _RATIO
-        width = 1
-        while width < ANCHOR_BYTES:
-            hashes = hashes[:-width] * _U(0xD6E8FEB86659FD93) + (hashes[width:] ^ (hashes[width:] >> _U(32)))
-            width *= 2
-        lowest, width, whole = mix(hashes), 1, least - ANCHOR_BYTES + 1
-        while 2 * width <= whole:
-            lowest = np.minimum(lowest[:-width], lowest[width:])
-            width *= 2
-        lowest = np.minimum(lowest[:count], lowest[whole - width : whole - width + count])
+        lowest = np.concatenate([_lowest(self.data[k : k + _CACHED + least - 1], whole) for k in range(0, count, _CACHED)])
         sizes = np.diff(self.offsets)
         use = np.ones(count, bool)
         for k in np.flatnonzero(sizes):  # strings that would run into the next text
@@ -79,7 +88,7 @@ class Anchors:
         self.owner = np.searchsorted(self.offsets, self.starts, side="right") - 1
 
     def once_per_text(self) -> np.ndarray:
-        return np.unique(self.owner.astype(np.uint64) << _U(53) | self.values >> _U(11)) << _U(11)
+        return distinct(self.owner.astype(np.uint64) << _U(53) | self.values >> _U(11)) << _U(11)
 
 
 def intervals(shared: np.ndarray, left: np.ndarray, first_doc: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int, int, int]]:
@@ -147,29 +156,24 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, firs
     return np.repeat(np.arange(len(low)), size), run[order][member], offset[order][member], np.repeat(length, size), np.repeat(doc, size)
 
 
-def _packed(*arrays: np.ndarray) -> bytes:
-    sizes = np.array([len(arrays), *(a.nbytes for a in arrays)], np.int64)
-    return zstandard.compress(b"".join([sizes.tobytes(), *(a.tobytes() for a in arrays)]), 1)
-
-
-def _unpacked(raw: bytes, *kinds: type) -> list[np.ndarray]:
-    raw = zstandard.decompress(raw)
-    sizes = np.frombuffer(raw, np.int64, len(kinds), 8)
-    ends = np.cumsum(sizes) + 8 * (len(kinds) + 1)
-    return [np.frombuffer(raw[e - s : e], kind) for s, e, kind in zip(sizes.tolist(), ends.tolist(), kinds)]
-
-
 class SharedRuns:
-    """The candidate runs of one part of the anchors, and for each what it shares with other documents."""
+    """The candidate runs of one part of the anchors, and for each what it shares with other documents.
+
+    ``blobs`` hold the runs of each slice of documents: the slice's name, then for
+    each run its anchor, length, text, first place, and how far the ids of its documents reach.
+    """
 
     def __init__(self, blobs: list[bytes], least: int):
-        parts = zip(*(_unpacked(b, np.uint64, np.uint64, np.int64, np.int64, np.int64, np.uint8) for b in blobs))
-        ids, anchors, first, last, sizes, data = (np.concatenate(p) for p in parts)
-        ends = np.cumsum(sizes)
-        self.ids, kept, of = np.unique(ids, return_index=True, return_inverse=True)
+        slices_of, anchors, sizes, reach, first, place, data = zip(*(unpacked(b, np.int64, np.uint32, np.uint16, np.int64, np.int64, np.int64, np.uint8) for b in blobs))
+        self.base = dict(zip((int(s[0]) for s in slices_of), np.cumsum([0, *map(len, sizes)]).tolist()))
+        anchors, sizes, reach, first, self.place, data = (np.concatenate(p) for p in (anchors, sizes, reach, first, place, data))
+        self.first = first
+        ends = np.cumsum(sizes, dtype=np.int64)
+        ids = hash_runs(data, ends - sizes, ends)
+        _, kept, self.of = np.unique(ids, return_index=True, return_inverse=True)
         low, high = np.full(len(kept), np.iinfo(np.int64).max), np.full(len(kept), np.iinfo(np.int64).min)
-        np.minimum.at(low, of, first)
-        np.maximum.at(high, of, last)
+        np.minimum.at(low, self.of, first)
+        np.maximum.at(high, self.of, first + reach)
         starts, ends, anchors = (ends - sizes)[kept], ends[kept], anchors[kept]
         whole = np.flatnonzero(low < high)  # runs that several documents have as they are
         _, group, members = np.unique(anchors, return_inverse=True, return_counts=True)
@@ -185,9 +189,17 @@ class SharedRuns:
         order = np.argsort(columns[0], kind="stable")
         self.run, *self.rows = (c[order] for c in columns)
 
-    def occurrences(self, ids: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        """Number of the repeat, document, start, length and first document of all repeats in the given runs."""
-        run = np.searchsorted(self.ids, ids)
+    def first_occurrences(self) -> list[np.ndarray]:
+        """The repeats at the first place of each run in each slice."""
+        return self._repeats(self.of, self.first, self.place)
+
+    def more_occurrences(self, blob: bytes) -> list[np.ndarray]:
+        """The repeats at the other places of a slice's runs."""
+        name, run, docs, places = unpacked(blob, np.int64, np.int64, np.int64, np.int64)
+        return self._repeats(self.of[self.base[int(name[0])] + run], docs, places)
+
+    def _repeats(self, run: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        """Number of the repeat, document, start, length and first document."""
         low, high = np.searchsorted(self.run, run), np.searchsorted(self.run, run, side="right")
         count = high - low
         row = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -195,13 +207,29 @@ class SharedRuns:
         return [repeat, np.repeat(docs, count), np.repeat(starts, count) + offset, length, first]
 
 
-def find_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def later_spans(found: list[np.ndarray]) -> list[np.ndarray]:
+    """Document, start and end of the bytes that an earlier document has, overlapping ones joined."""
+    _, docs, starts, lengths, first = found
+    later = docs > first
+    docs, starts, ends = docs[later], starts[later], (starts + lengths)[later]
+    order = np.lexsort((starts, docs))
+    docs, starts, ends = docs[order], starts[order], ends[order]
+    new = np.concatenate([[True], docs[1:] != docs[:-1]]) if len(docs) else np.zeros(0, bool)
+    shift = np.cumsum(new) * (int(ends.max(initial=0)) + 1)  # documents one after the other on one line
+    reached = np.maximum.accumulate(ends + shift)
+    new[1:] |= (starts + shift)[1:] > reached[:-1]
+    last = np.append(np.flatnonzero(new)[1:], len(docs)) - 1 if len(docs) else np.flatnonzero(new)
+    return [docs[new], starts[new], (reached - shift)[last]]
+
+
+def find_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", text_column: str = "text", removable: bool = False) -> DataFrame:
     """Occurrences of maximal repeats of at least ``least`` bytes that different documents share.
 
     Each row is one occurrence: ``repeat`` (equal for all occurrences of one
     repeat), ``id``, ``start`` and ``length`` in bytes, and ``first``, the smallest
     document that has it. A repeat is followed as far as its strings of ``least``
     bytes share an anchor; longer passages appear as overlapping repeats.
+    ``removable`` gives only ``id``, ``start`` and ``end`` of what an earlier document has.
 
     Only runs whose anchor occurs in several documents leave their task. The
     text of equal runs is sent once per slice of documents, with the smallest id;
@@ -216,46 +244,62 @@ def find_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", te
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            data, offsets = utf8_bytes(batch.column(1))
+            rows, pieces = 0, []
             for part in slices(batch):
                 found = Anchors(part.column(1), least)
-                use = np.flatnonzero(repeated.value(found.values >> _U(11) << _U(11)))
-                if not len(use):
-                    continue
-                starts, ends, values = found.starts[use], found.ends[use], found.values[use]
-                docs_of = part.column(0).to_numpy()[found.owner[use]]
-                ids = mix(hash_runs(found.data, starts, ends) + values)
-                place = starts - found.offsets[found.owner[use]]
+                use = repeated.value(found.values >> _U(11) << _U(11))
+                pieces.append((found.starts[use] + offsets[rows], found.ends[use] + offsets[rows], found.values[use], found.owner[use] + rows))
+                rows += len(part)
+            starts, ends, values, owner = (np.concatenate(p) for p in zip(*pieces)) if pieces else [np.zeros(0, np.int64)] * 4
+            if len(starts):
+                docs_of = batch.column(0).to_numpy()[owner]
+                places = starts - offsets[owner]
+                ids = hash_runs(data, starts, ends)
                 target = (mix(values) % _U(n_parts)).astype(np.int64)
                 order = np.lexsort((docs_of, ids, target))
+                name = np.array([uuid.uuid4().int >> 65], np.int64)
                 cuts = np.append(np.flatnonzero(np.diff(target[order], prepend=-1)), len(order))
                 rows = []
                 for low, high in zip(cuts[:-1], cuts[1:]):
                     own = order[low:high]
-                    new = np.flatnonzero(np.concatenate([[True], ids[own][1:] != ids[own][:-1]]))
-                    one, last = own[new], own[np.append(new[1:], len(own)) - 1]
-                    text = np.frombuffer(b"".join([found.data[s:e].tobytes() for s, e in zip(starts[one].tolist(), ends[one].tolist())]), np.uint8)
+                    new = np.concatenate([[True], ids[own][1:] != ids[own][:-1]])
+                    at = np.flatnonzero(new)
+                    one, last = own[at], own[np.append(at[1:], len(own)) - 1]
+                    text = np.frombuffer(b"".join([data[s:e].tobytes() for s, e in zip(starts[one].tolist(), ends[one].tolist())]), np.uint8)
                     number = int(target[own[0]])
-                    rows.append((number, 0, _packed(ids[one], values[one], docs_of[one], docs_of[last], ends[one] - starts[one], text)))
-                    rows.append((number, 1, _packed(ids[own], docs_of[own], place[own])))
+                    sizes = (ends - starts)[one].astype(np.uint16)
+                    rows.append((number, 0, packed(name, (values[one] >> _U(32)).astype(np.uint32), sizes, docs_of[last] - docs_of[one], docs_of[one], places[one], text)))
+                    if not new.all():
+                        rows.append((number, 1, packed(name, (np.cumsum(new) - 1)[~new], docs_of[own][~new], places[own][~new])))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["part", "kind", "packed"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, texts, shared = None, [], None
+
+        def rows(found: list[np.ndarray]) -> pa.RecordBatch:
+            columns = later_spans(found) if removable else [found[0] + (part << 32), *found[1:]]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
         for batch in batches:
-            for number, kind, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            for number, kind, blob in zip(*(c.to_pylist() for c in batch.columns)):
                 if number != part:
+                    if texts:
+                        yield rows(SharedRuns(texts, least).first_occurrences())
                     part, texts, shared = number, [], None
                 if kind == 0:
-                    texts.append(packed)
+                    texts.append(blob)
                     continue
-                if shared is None:
+                if texts:
                     shared, texts = SharedRuns(texts, least), []
-                repeat, *rest = shared.occurrences(*_unpacked(packed, np.uint64, np.int64, np.int64))
-                if len(repeat):
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (repeat + (part << 32), *rest)], ["repeat", "id", "start", "length", "first"])
+                    yield rows(shared.first_occurrences())
+                yield rows(shared.more_occurrences(blob))
+        if texts:
+            yield rows(SharedRuns(texts, least).first_occurrences())
 
     sent = source.mapInArrow(send, "part long, kind int, packed binary").repartition("part").sortWithinPartitions("part", "kind")
-    return sent.mapInArrow(match, "repeat long, id long, start long, length long, first long")
+    names = ["id", "start", "end"] if removable else ["repeat", "id", "start", "length", "first"]
+    return sent.mapInArrow(match, ", ".join(f"{name} long" for name in names))
 
 
 def remove_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -267,8 +311,8 @@ def remove_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id",
     with equal ids count as one document, and each loses what any of them loses;
     rows without an id are returned whole. Other columns are ignored.
     """
-    later = find_repeats(docs, least, id_column, text_column).filter("id > first").select("id", "start", (F.col("start") + F.col("length")).alias("end"))
-    spans = later.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")).select("id", "spans.start", "spans.end")
+    later = find_repeats(docs, least, id_column, text_column, removable=True).select("id", F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end")).alias("span"))
+    spans = later.groupBy("id").agg(F.array_sort(F.collect_list("span")).alias("spans")).select("id", "spans.start", "spans.end")
     joined = docs.select(F.col(id_column).alias("own"), F.col(text_column).alias("text")).join(spans, F.col("own") == F.col("id"), "left").select("own", "text", "start", "end")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
