@@ -19,7 +19,7 @@ ANCHOR_BYTES = 16
 
 #: Text handled at a time, and text whose candidates share one suffix array.
 SLICE_BYTES = 1 << 20
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 _CACHED = 1 << 15
 
 _U = np.uint64
@@ -129,8 +129,9 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, firs
     offset = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
     rest = (ends - starts)[run] - offset
     words = -(-int(rest.max(initial=0)) // 8)
-    at = (starts[run] + offset)[:, None] + np.arange(words * 8)
-    text = np.where(np.arange(words * 8) < rest[:, None], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8)
+    padded = np.append(data, np.zeros(words * 8 + 1, np.uint8))
+    text = np.lib.stride_tricks.sliding_window_view(padded, max(words * 8, 1))[starts[run] + offset][:, : words * 8]
+    text[np.arange(words * 8) >= rest[:, None]] = 0
     keys = text.view(">u8").astype(np.uint64)
     order = np.lexsort(keys.T[::-1])
     differ = text[order[1:]] != text[order[:-1]]
