@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import struct
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from gigstar.llm.columns import with_text_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded parts that a worker remembers; when there are more, it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -30,10 +31,10 @@ def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
     bytes takes O(n log n) steps, whatever its length.
     """
     size = len(part)
-    width = 1 << max(0, size - 1).bit_length()
+    width = 1 << max(0, size - 2).bit_length()
     none = 1 << 62
-    tree = [none] * (2 * width)
     find = ranks.get
+    tree = [none] * (2 * width)
     for i in range(size - 1):
         rank = find(part[i : i + 2])
         if rank is not None:
@@ -43,32 +44,27 @@ def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
         tree[k] = a if a < b else b
     after = list(range(1, size + 2))
     before = list(range(-1, size))
-    while tree[1] < none:
-        at = tree[1] % width
+    while (low := tree[1]) < none:
+        at = low % width
         gone = after[at]
-        end = after[gone]
-        after[at] = end
+        end = after[at] = after[gone]
         before[end] = at
-        changed = [(gone, none), (at, none)]
-        if end < size:
-            rank = find(part[at : after[end]])
-            if rank is not None:
-                changed[1] = (at, rank * width + at)
-        left = before[at]
-        if left >= 0:
-            rank = find(part[left:end])
-            changed.append((left, none if rank is None else rank * width + left))
-        for leaf, value in changed:
+        leaves = [(at, find(part[at : after[end]]) if end < size else None)]
+        if gone < width:
+            leaves.append((gone, None))
+        if at:
+            leaves.append((before[at], find(part[before[at] : end])))
+        for leaf, rank in leaves:
+            value = none if rank is None else rank * width + leaf
             k = width + leaf
-            tree[k] = value
-            while k > 1:
+            while tree[k] != value:
+                tree[k] = value
+                if k == 1:
+                    break
                 other = tree[k ^ 1]
                 if other < value:
                     value = other
                 k >>= 1
-                if tree[k] == value:
-                    break
-                tree[k] = value
     ids, at = [], 0
     while at < size:
         ids.append(ranks[part[at : after[at]]])
@@ -92,7 +88,7 @@ class Encoder(dict):
         raw = part.encode()
         whole = self.ranks.get(raw)
         ids = [whole] if whole is not None else merge(raw, self.ranks)
-        packed = np.array(ids, "<u4").tobytes()
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(raw) < 64:
             if len(self) >= REMEMBERED:
                 self.clear()
