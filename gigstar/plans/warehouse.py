@@ -219,7 +219,7 @@ def load_warehouse(wh: Warehouse, star: Star, at: dt.datetime | None = None,
             wh.register_views()
             status, records = "SUCCESS", int(sum(counts.values()))
     except Exception as exc:
-        error = f"{type(exc).__name__}: {exc}"[:2000]
+        error = f"{type(exc).__name__}: {exc}"
     run_id = wh.append_run(started, records, status, error, time.monotonic() - t0)
     result = LoadResult(run_id, status, records, error)
     if status != "SUCCESS" and raise_on_failure:
