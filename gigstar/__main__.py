@@ -13,7 +13,7 @@ JOBS = {
     name: fn for name, fn in vars(jobs).items()
     if callable(fn) and not name.startswith("_") and name not in HELPERS
     and getattr(fn, "__module__", "") == jobs.__name__
-    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+    and list(inspect.signature(fn).parameters)[:2] in (["spark", "tables_dir"], ["spark", "files_dir"])
 }
 JOBS.update({"standardize_aliases": jobs.standardize_aliases_job, "trim_text": jobs.trim_text_job})
 

@@ -8,6 +8,9 @@ Jobs that write take their output location from ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,9 +162,8 @@ def derive_date_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_gap_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-day flag of every kept, median-filled job record."""
-    raw = raw_tables(spark, tables_dir)
-    _, built = star_from_raw(raw)
-    return built.filled.select("job_id", factplan.gap_flag().alias("is_gap_day"))
+    kept = kept_jobs(raw_tables(spark, tables_dir))
+    return _impute(kept, ["earnings_usd"], exact=True).select("job_id", factplan.gap_flag().alias("is_gap_day"))
 
 
 def quarantine_invalid_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +171,22 @@ def quarantine_invalid_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factplan.quarantine(dedup_keep_first(spark, tables_dir))
 
 
+def job_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each job record with the period in which it was the latest."""
+    from gigstar.operators.history import record_versions
+
+    jobs = read_job_transactions(spark, tables_dir)
+    return record_versions(jobs, "job_id", "load_seq", "ingested_at")
+
+
+def earnings_prediction(spark: SparkSession, tables_dir: str, cutoff: str = "2026-10-01") -> DataFrame:
+    """Predicted beside actual earnings of the jobs from ``cutoff`` on, learned from the earlier ones."""
+    from gigstar.plans.prediction import predict_later_jobs
+
+    raw = raw_tables(spark, tables_dir)
+    return predict_later_jobs(raw, kept_jobs(raw), cutoff)
+
+
 # --- the fact and its reports ---------------------------------------------------------
 
 def build_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,6 +227,8 @@ experience_earnings = _report(reports.experience_earnings)
 worker_monthly_earnings = _report(reports.worker_monthly_earnings)
 platform_share_by_region = _report(reports.platform_share_by_region)
 worker_churn = _report(reports.worker_churn)
+worker_income_gaps = _report(reports.worker_income_gaps)
+client_region_mix_by_worker = _report(reports.client_region_mix_by_worker)
 orphan_counts = _report(quality.orphan_counts)
 foreign_key_violations = _report(quality.foreign_key_violations)
 unique_violations = _report(quality.unique_violations)
@@ -321,6 +341,17 @@ def etl_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return etl_run(spark, tables_dir, out_dir).star.fact
 
 
+def etl_from_files(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaning run on raw CSV and JSON files, one subfolder per table; return the written fact."""
+    from gigstar.plans.etl import run_etl
+    from gigstar.sources.raw_files import read_raw_files
+
+    # The files are parsed once; every later step reads the parsed rows.
+    read = read_raw_files(spark, files_dir)
+    raw = RawTables(**{name: stage(df, f"parsed-{name}") for name, df in vars(read).items()})
+    return run_etl(spark, raw, _out(spark, out_dir, "etl")).star.fact
+
+
 def export_cleaned_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the six cleaned tables as header CSV folders; rows written per table."""
     from gigstar.sources.csv_tables import export_csv_tables
@@ -376,9 +407,12 @@ def audit_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layout_and_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact partitioned by month and sorted, with statistics; return it read back."""
-    wh = _warehouse(spark, out_dir, "layout")
-    wh.write_fact_clustered(build_fact(spark, tables_dir), stamp=False)
-    return wh.table("fact_job_earnings").select(*[f.name for f in schemas.FACT.fields], "date_month")
+    from gigstar.plans.warehouse import TableSet
+
+    tables = TableSet(spark, f"{_out(spark, out_dir, 'layout')}/layout-{uuid.uuid4().hex[:12]}")
+    tables.load_fact(build_fact(spark, tables_dir))
+    tables.analyze("fact_job_earnings")
+    return tables.table("fact_job_earnings").select(*schemas.FACT.fieldNames(), "date_month")
 
 
 def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -412,30 +446,51 @@ def run_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     return wh.run_log()
 
 
+def warehouse_reopen(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a warehouse, try a validated load on it, then open it by location in another session.
+
+    Returns ``relation_name, relation_type, record_count`` of the six tables
+    and five report views as that session counts them by SQL.
+    """
+    from gigstar.plans.warehouse import Warehouse, load_warehouse
+
+    result = etl_run(spark, tables_dir, out_dir)
+    wh = _warehouse(spark, result.out_dir, "reopen")
+    wh.full_refresh(result.star)
+    load_warehouse(wh, result.star, raise_on_failure=False)
+    later = Warehouse(spark.newSession(), wh.location)
+    return spark.createDataFrame(later.relation_counts(), "relation_name string, relation_type string, record_count bigint")
+
+
 def refresh_and_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Scheduled run: validated load, then the view reports and report queries.
+    """Scheduled run: set bad rows aside, load the rest as the warehouse, publish all reports.
 
-    Reports are written under ``<out>/reports_published/<name>`` from the
-    warehouse when this load succeeded. When the gate refused the load, the
-    warehouse keeps its earlier contents; if there are none, nothing is
-    published. Returns ``etl_run_id, status, report_name, record_count``
-    (record_count null when the report was not published).
+    The rows set aside (table, key, broken rules) and the reports are written
+    under ``<out>/published-<id>``. Returns ``report, row_count, status,
+    records_loaded, records_set_aside``. A load that fails is logged and raised.
     """
+    from gigstar.plans.set_aside import split_star
     from gigstar.plans.warehouse import load_warehouse
 
     result = etl_run(spark, tables_dir, out_dir)
+    published = f"{result.out_dir}/published-{uuid.uuid4().hex[:12]}"
+    split = split_star(result.star)
+    split.set_aside.write.parquet(f"{published}/set_aside")
+    aside = spark.read.parquet(f"{published}/set_aside").count()
     wh = _warehouse(spark, result.out_dir, "load")
-    run = load_warehouse(wh, result.star, raise_on_failure=False)
-    names = list(PUBLISHED_REPORTS)
-    counts: dict[str, int | None] = {n: None for n in names}
-    if wh.exists("fact_job_earnings"):
-        stored = wh.star()
-        for name, fn in PUBLISHED_REPORTS.items():
-            path = f"{result.out_dir}/reports_published/{name}"
-            fn(stored).write.mode("overwrite").parquet(path)
-            counts[name] = spark.read.parquet(path).count()
-    rows = [(run.run_id, run.status, n, counts[n]) for n in names]
-    return spark.createDataFrame(rows, "etl_run_id bigint, status string, report_name string, record_count bigint")
+    run = load_warehouse(wh, split.star)
+    stored = wh.star()
+
+    def publish(name: str) -> int:
+        path = f"{published}/{name}"
+        PUBLISHED_REPORTS[name](stored).write.parquet(path)
+        return spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(publish, PUBLISHED_REPORTS))
+    rows = [(name, n, run.status, run.records_processed, aside) for name, n in zip(PUBLISHED_REPORTS, counts)]
+    return spark.createDataFrame(
+        rows, "report string, row_count bigint, status string, records_loaded bigint, records_set_aside bigint")
 
 
 PUBLISHED_REPORTS = {
@@ -444,6 +499,9 @@ PUBLISHED_REPORTS = {
     "regional_analysis": reports.regional_analysis,
     "monthly_trends": reports.monthly_trends,
     "job_earnings_detailed": reports.job_earnings_detailed,
+    "avg_earnings_by_platform": reports.avg_earnings_by_platform,
+    "region_earnings_vs_cost": reports.region_earnings_vs_cost,
+    "top_workers": reports.top_workers,
     "platform_comparison": reports.platform_comparison,
     "platform_yearly_earnings": reports.platform_yearly_earnings,
     "worker_retention": reports.worker_retention,

@@ -1,4 +1,4 @@
-"""Join helpers for sides whose size is only known at run time."""
+"""Joins with tables whose size is not known beforehand."""
 
 from __future__ import annotations
 
@@ -7,30 +7,24 @@ from pyspark.sql import functions as F
 
 from gigstar.session import stage
 
-# About 20 MB for a narrow key table: small enough to ship to every executor.
-DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
+def sized_side(df: DataFrame) -> DataFrame:
+    """The table written once and read back, so that Spark plans the join by its size in bytes.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """The table marked for broadcast only when its measured row count is at most ``max_rows``.
-
-    The table is written once and counted from the written copy, so the
-    check and the join read the same rows; above the bound it is returned
-    unmarked and Spark plans a shuffle join.
+    It is broadcast below ``spark.sql.autoBroadcastJoinThreshold`` and
+    shuffled above it.
     """
-    staged = stage(df, "join-side")
-    return F.broadcast(staged) if staged.count() <= max_rows else staged
+    return stage(df, "join-side")
 
 
-def rows_with_missing_key(fact: DataFrame, col: str, dim: DataFrame, dim_col: str,
-                          max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def rows_with_missing_key(fact: DataFrame, col: str, dim: DataFrame, dim_col: str) -> DataFrame:
     """Rows of ``fact`` whose non-null ``col`` has no match in ``dim[dim_col]``.
 
     For a dimension that grows with the data: the distinct keys of the fact
     are found first (a partial aggregation, so a hot key costs one row per
     map task), compared with the dimension, and only the missing keys are
-    joined back to the fact rows, broadcast when few.
+    joined back to the fact rows.
     """
     keys = fact.select(col).filter(F.col(col).isNotNull()).distinct()
     missing = keys.join(dim.select(F.col(dim_col).alias(col)).distinct(), col, "left_anti")
-    return fact.join(broadcast_if_small(missing, max_broadcast_rows), col, "left_semi")
+    return fact.join(sized_side(missing), col, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gigstar.functions.numeric import SUM_DECIMAL, exact_avg
+from gigstar.functions.numeric import exact_avg
 from gigstar.functions.text import is_padded
 from gigstar.operators.quantiles import (
     DEFAULT_ACCURACY,
@@ -98,24 +98,12 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def _moments(long: DataFrame) -> DataFrame:
-    """count, exact mean, sample deviation, min and max per measure of a long table.
-
-    Sums of values and of squares are exact decimals, so the figures do not
-    depend on how rows are partitioned.
-    """
+    """count, exact mean, sample deviation, min and max per measure of a long table."""
     v = F.col("value")
-    dec = v.cast(SUM_DECIMAL)
-    n = F.count(v)
-    s1 = F.sum(dec).cast("double")
-    s2 = F.sum(dec * dec).cast("double")
-    var = (s2 - (s1 * s1) / n) / (n - 1)
     return long.groupBy("measure").agg(
-        n.cast("long").alias("count"),
+        F.count(v).alias("count"),
         exact_avg(v).alias("mean"),
-        F.when(n < 2, F.lit(None).cast("double"))
-        .when(F.min(v) == F.max(v), F.lit(0.0))
-        .otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
-        .alias("std"),
+        F.when(F.count(v) > 1, F.stddev_samp(v)).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
@@ -146,11 +134,11 @@ def describe(df: DataFrame, columns: Sequence[str], exact: bool = True,
                 for c in columns
             ])).alias("_r")
         ).select("_r.*")
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("measure"))
+    measures = df.sparkSession.createDataFrame(list(enumerate(columns)), "_order int, measure string")
     return (
-        moments.join(F.broadcast(quart), "measure", "left")
-        .orderBy(order)
-        .select("measure", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+        measures.join(moments, "measure", "left").join(F.broadcast(quart), "measure", "left")
+        .orderBy("_order")
+        .select("measure", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max")
     )
 
 

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigstar.operators.joins import broadcast_if_small
+from gigstar.operators.joins import sized_side
 
 DEFAULT_ACCURACY = 10_000
 
@@ -47,7 +47,7 @@ def exact_quantiles(
     quantiles rows) is joined to the values by broadcast, so the values are
     never shuffled by group (a group may hold a large share of all rows).
     With ``broadcast_targets`` False, for groups not known to be few, the
-    table is written and counted first and broadcast only below a row bound.
+    table is written first and Spark broadcasts it only if its size allows.
     """
     probs = [float(q) for q in probs]
     if not probs or any(q < 0.0 or q > 1.0 for q in probs):
@@ -84,7 +84,7 @@ def exact_quantiles(
         .withColumn("_r1", F.ceil(pos).cast("long"))
         .withColumn("_frac", pos - F.floor(pos))
     )
-    targets = F.broadcast(targets) if broadcast_targets else broadcast_if_small(targets)
+    targets = F.broadcast(targets) if broadcast_targets else sized_side(targets)
     cond = [base[k].eqNullSafe(targets[f"_t_{k}"]) for k in keys]
     joined = base.join(targets, cond, "inner")
 

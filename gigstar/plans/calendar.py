@@ -44,16 +44,14 @@ def calendar_from_dates(days: DataFrame, holidays=HOLIDAYS) -> DataFrame:
 
 
 def calendar_for_jobs(jobs: DataFrame, holidays=HOLIDAYS) -> DataFrame:
-    """The calendar covering every whole year in which a job record has a valid work day.
+    """The calendar of every whole year in which a job record has a valid work day.
 
-    The year range comes from one aggregation; the days are generated on the
-    executors, one row per day.
+    Years without jobs are left out, so one mistyped year adds one year only.
+    The days are generated on the executors, one row per day.
     """
     from gigstar.functions.dates import parse_date_text
 
-    years = jobs.select(F.year(parse_date_text("work_date")).alias("y")).agg(
-        F.min("y").alias("lo"), F.max("y").alias("hi")
-    ).filter(F.col("lo").isNotNull())
-    days = years.select(F.explode(F.sequence(F.make_date("lo", F.lit(1), F.lit(1)),
-                                             F.make_date("hi", F.lit(12), F.lit(31)))).alias("full_date"))
+    years = jobs.select(F.year(parse_date_text("work_date")).alias("y")).filter("y is not null").distinct()
+    days = years.select(F.explode(F.sequence(F.make_date("y", F.lit(1), F.lit(1)),
+                                             F.make_date("y", F.lit(12), F.lit(31)))).alias("full_date"))
     return calendar_from_dates(days, holidays)

@@ -407,6 +407,22 @@ SELECT f.job_id, f.earnings_usd,
     AS is_outlier
 FROM fact f CROSS JOIN q"""
 
+WORKER_INCOME_GAPS = _star("""
+, days AS (SELECT DISTINCT worker_id, strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE AS day FROM fact WHERE is_gap_day = 0),
+spaced AS (SELECT *, lag(day) OVER (PARTITION BY worker_id ORDER BY day) + 1 AS start FROM days),
+gaps AS (SELECT *, CASE WHEN day > start THEN day - start END AS gap FROM spaced)
+SELECT worker_id, min(day) AS first_income_day, max(day) AS last_income_day, count(*) AS income_days,
+  count(gap) AS gap_count, coalesce(sum(gap), 0)::BIGINT AS gap_days, coalesce(max(gap), 0) AS longest_gap_days,
+  min(start) FILTER (gap = longest) AS longest_gap_start
+FROM (SELECT *, max(gap) OVER (PARTITION BY worker_id) AS longest FROM gaps) GROUP BY worker_id""")
+
+CLIENT_REGION_MIX = _star("""
+, n AS (SELECT worker_id, region_id, count(*) AS job_count FROM fact WHERE region_id IS NOT NULL GROUP BY ALL)
+SELECT worker_id, region_id, region, job_count,
+  job_count / sum(job_count) OVER (PARTITION BY worker_id) AS job_share,
+  max(job_count) OVER (PARTITION BY worker_id) / sum(job_count) OVER (PARTITION BY worker_id) AS top_share
+FROM n JOIN market_regions USING (region_id)""")
+
 VALUE_COUNTS = _star("""SELECT is_gap_day, count(*) AS count FROM fact WHERE is_gap_day IS NOT NULL
 GROUP BY is_gap_day ORDER BY count DESC, is_gap_day""")
 
@@ -417,11 +433,9 @@ _FM = ["earnings_usd", "job_completed", "job_duration_days", "hourly_rate", "job
 def _describe_one(c: str) -> str:
     d = f"CAST({c} AS DECIMAL(28,4))"
     s1 = f"CAST(SUM({d}) AS DOUBLE)"
-    s2 = f"CAST(SUM({d} * {d}) AS DOUBLE)"
     n = f"COUNT({c})"
-    var = f"(({s2} - ({s1} * {s1}) / {n}) / ({n} - 1))"
     return (f"SELECT '{c}' AS measure, {n} AS count, {s1} / NULLIF({n}, 0) AS mean, "
-            f"CASE WHEN {n} < 2 THEN NULL WHEN min({c}) = max({c}) THEN 0.0 ELSE sqrt(greatest({var}, 0.0)) END AS std, "
+            f"stddev_samp({c}) AS std, "
             f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
             f"quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM fact")
 
@@ -591,6 +605,8 @@ QUERIES = {
     "profile_whitespace": PROFILE_WHITESPACE,
     "value_counts": VALUE_COUNTS,
     "describe_measures": DESCRIBE_MEASURES,
+    "worker_income_gaps": WORKER_INCOME_GAPS,
+    "client_region_mix_by_worker": CLIENT_REGION_MIX,
     "table_row_counts": TABLE_ROW_COUNTS,
     "full_refresh": TABLE_ROW_COUNTS,
     "platform_yearly_earnings": PLATFORM_YEARLY_EARNINGS,

@@ -10,6 +10,7 @@ from gigstar.functions.text import is_padded
 from gigstar.operators import constraints, profile
 from gigstar.operators.quantiles import exact_quantiles_wide
 from gigstar.plans.reports import Star
+from gigstar.session import stage
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -88,10 +89,19 @@ def orphan_counts(star: Star) -> DataFrame:
     )
 
 
+def missing_workers(fact: DataFrame, workers: DataFrame) -> DataFrame:
+    """Distinct worker ids of the fact that the dimension lacks.
+
+    The ids are made distinct before the join, so a worker that holds a large
+    share of the fact reaches it as one row.
+    """
+    ids = fact.select("worker_id").filter(F.col("worker_id").isNotNull()).distinct()
+    return ids.join(workers.select("worker_id"), "worker_id", "left_anti")
+
+
 def orphan_workers(fact: DataFrame, workers: DataFrame, sample: int = 5) -> DataFrame:
     """Distinct fact worker ids absent from the worker dimension: the first few and how many."""
-    ids = fact.select("worker_id").filter(F.col("worker_id").isNotNull())
-    orphans = ids.subtract(workers.select("worker_id"))
+    orphans = stage(missing_workers(fact, workers), "orphan-workers")
     total = _one(orphans.agg(F.count(F.lit(1)).cast("long").alias("orphan_count")))
     first = _one(orphans.orderBy("worker_id").limit(sample))
     return first.join(F.broadcast(total), "_one").select("worker_id", "orphan_count").orderBy("worker_id")
@@ -176,8 +186,7 @@ def data_quality_report(raw: DataFrame, fact: DataFrame, workers: DataFrame,
     unmapped = unmapped_keys(fact).select(
         F.lit("unmapped").alias("metric"), F.col("key_column").alias("subject"), F.col("unmapped_count").alias("value")
     )
-    orphans = fact.select("worker_id").filter(F.col("worker_id").isNotNull()).subtract(workers.select("worker_id"))
-    orphan = orphans.agg(F.count(F.lit(1)).alias("value")).select(
+    orphan = missing_workers(fact, workers).agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("orphan_workers").alias("metric"), F.lit("worker_id").alias("subject"), "value"
     )
     reasons = raw.sparkSession.createDataFrame([("null_worker_id",), ("invalid_work_date",)], "subject string")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigstar.functions.numeric import SUM_DECIMAL, exact_avg, exact_sum
-from gigstar.operators.joins import broadcast_if_small
+from gigstar.operators.joins import sized_side
 from gigstar.operators.quantiles import exact_quantiles
 from gigstar.session import stage
 
@@ -63,7 +63,7 @@ def job_earnings_detailed(star: Star) -> DataFrame:
     f = star.fact.alias("f")
     d = F.broadcast(star.calendar.select("date_id", "full_date", "year", "quarter", "month_name",
                                          "day_of_week", "is_weekend")).alias("d")
-    w = broadcast_if_small(star.workers).alias("w")
+    w = sized_side(star.workers).alias("w")
     p = F.broadcast(star.platforms).alias("p")
     r = F.broadcast(star.regions).alias("r")
     j = F.broadcast(star.projects).alias("j")
@@ -364,7 +364,7 @@ def experience_earnings(star: Star) -> DataFrame:
     """
     joined = stage(
         star.fact.select("worker_id", "earnings_usd")
-        .join(broadcast_if_small(star.workers.select("worker_id", "experience_level")), "worker_id")
+        .join(sized_side(star.workers.select("worker_id", "experience_level")), "worker_id")
         .select("experience_level", "earnings_usd"),
         "fact-by-experience",
     )
@@ -484,3 +484,55 @@ def worker_churn(star: Star) -> DataFrame:
         (F.col("active_workers") - retained).alias("churned_workers"),
         ((F.col("active_workers") - retained) / F.col("active_workers")).alias("churn_rate"),
     ).orderBy("platform_name", "year", "month_number")
+
+
+def worker_income_gaps(star: Star) -> DataFrame:
+    """Per worker, the stretches of calendar days without income between paid days.
+
+    A paid day has at least one job that is no gap day. The fact is reduced to
+    distinct (worker, day) pairs before the window, so a worker's window holds
+    at most one row per calendar day however many jobs it has.
+    """
+    from pyspark.sql import Window
+
+    days = (
+        star.fact.filter((F.col("is_gap_day") == 0) & F.col("worker_id").isNotNull())
+        .select("worker_id", "date_id").distinct()
+        .select("worker_id", F.expr("make_date(date_id div 10000, date_id div 100 % 100, date_id % 100)").alias("day"))
+    )
+    previous = F.lag("day").over(Window.partitionBy("worker_id").orderBy("day"))
+    spaced = days.withColumn("_start", F.date_add(previous, 1)).withColumn("_gap", F.datediff("day", "_start"))
+    # The longest gap, and of equal ones the earliest.
+    longest = F.max(F.when(F.col("_gap") > 0, F.struct("_gap", -F.unix_date("_start"), "_start")))
+    return spaced.groupBy("worker_id").agg(
+        F.min("day").alias("first_income_day"),
+        F.max("day").alias("last_income_day"),
+        F.count(F.lit(1)).alias("income_days"),
+        F.count_if(F.col("_gap") > 0).alias("gap_count"),
+        F.coalesce(F.sum("_gap"), F.lit(0)).cast("long").alias("gap_days"),
+        longest.alias("_longest"),
+    ).select(
+        "worker_id", "first_income_day", "last_income_day", "income_days", "gap_count", "gap_days",
+        F.coalesce("_longest._gap", F.lit(0)).cast("long").alias("longest_gap_days"),
+        F.col("_longest._start").alias("longest_gap_start"),
+    )
+
+
+def client_region_mix_by_worker(star: Star) -> DataFrame:
+    """Each worker's jobs per client region, with the region's share and the worker's largest share.
+
+    Jobs without a known region are left out. The windows run over one row per
+    worker and region, of which a worker has only as many as there are regions.
+    """
+    from pyspark.sql import Window
+
+    counts = star.fact.filter(F.col("region_id").isNotNull()).groupBy("worker_id", "region_id").agg(
+        F.count(F.lit(1)).alias("job_count"))
+    worker = Window.partitionBy("worker_id")
+    share = F.col("job_count") / F.sum("job_count").over(worker)
+    return (
+        counts.withColumn("job_share", share)
+        .withColumn("top_share", F.max("job_share").over(worker))
+        .join(F.broadcast(star.regions.select("region_id", "region")), "region_id")
+        .select("worker_id", "region_id", "region", "job_count", "job_share", "top_share")
+    )

@@ -1,19 +1,21 @@
-"""The queryable warehouse: validated, repeatable replacement of the star.
+"""The queryable warehouse: validated, all-or-nothing replacement of the star.
 
-Tables live in a catalog database whose files sit under one location. A load
-is validated first (``quality.enforce_constraints``); only a valid star
-replaces the six tables. Every run, failed or not, appends one row to the
-append-only run log. Report views are registered again on every refresh, so a
-second run never trips over views that already exist.
+Every load writes its six tables to a new folder under the warehouse location.
+Only when all six are complete is the folder recorded as the current release,
+so a load that fails half-way leaves the earlier tables as they were. The run
+log and the list of releases are append-only Parquet tables in the same
+location, which is all that a later session needs to open the warehouse.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,21 @@ VIEWS = {
 # the calendar and the fact only ``created_at``.
 UPDATED_AT = {"dim_worker", "dim_platform", "dim_region", "dim_project"}
 
+FACT_TABLE = "fact_job_earnings"
+RELEASES = "release bigint, folder string"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def with_audit_columns(df: DataFrame, at: dt.datetime | None = None, updated: bool = True) -> DataFrame:
     """Drop any incoming audit columns and stamp the load time.
 
-    ``at`` fixes the stamp (a UTC time); without it the query's current
-    timestamp is used, the same value on every row of one load.
+    ``at`` fixes the stamp (UTC if it names no zone); without it the query's
+    current timestamp is used, the same value on every row of one load.
     """
-    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    stamp = F.current_timestamp()
+    if at is not None:
+        aware = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+        stamp = F.timestamp_micros(F.lit((aware - EPOCH) // dt.timedelta(microseconds=1)).cast("long"))
     base = df.drop("created_at", "updated_at").withColumn("created_at", stamp)
     return base.withColumn("updated_at", stamp) if updated else base
 
@@ -50,19 +59,28 @@ def month_key(date_id: str = "date_id"):
     return F.floor(F.col(date_id) / 100).cast("int")
 
 
-@dataclass
-class Warehouse:
-    """A catalog database of star tables and the run log under one location."""
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
 
-    spark: SparkSession
-    location: str
-    database: str = ""
+class TableSet:
+    """Star tables stored in one folder, named by a catalog database of their own.
 
-    def __post_init__(self) -> None:
-        self.location = self.location.rstrip("/")
-        if not self.database:
-            self.database = "gigstar_" + uuid.uuid4().hex[:12]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
+    The files are the truth and the catalog only names them: a session whose
+    catalog does not know the folder yet registers what lies in it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.database = "gigstar_" + hashlib.sha256(self.folder.encode()).hexdigest()[:16]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -73,81 +91,110 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    # --- writing -------------------------------------------------------------------
-
-    def _save(self, df: DataFrame, table: str, mode: str, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as ``table``; returns the rows written, counted during the write."""
-        if mode == "append" and self.exists(table):
-            # Bind by column name to the stored table's columns.
+    def register(self) -> None:
+        """Name the folder's tables in this session's catalog; the files are only read."""
+        for table in schemas.STAR_TABLES:
+            path = f"{self.folder}/{table}"
+            if self.exists(table) or _stored(self.spark, path, schemas.SPEC_BY_TABLE[table].schema) is None:
+                continue
+            self.spark.catalog.createTable(f"{self.database}.{table}", path=path, source="parquet")
+            if table == FACT_TABLE:
+                self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
+
+    def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> int:
+        """Append ``df`` to ``table`` by column name; returns the rows written, counted during the write."""
+        if self.exists(table):
             df = df.select(*self.table(table).columns)
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).format("parquet")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
+        writer.option("path", f"{self.folder}/{table}").saveAsTable(self.name(table))
         return int(obs.get["n"])
 
     def load_dimension(self, table: str, df: DataFrame, at: dt.datetime | None = None) -> int:
         """Append a dimension by column name with audit stamps; returns rows stored."""
-        stamped = with_audit_columns(df, at, updated=table in UPDATED_AT)
-        return self._save(stamped, table, "append")
+        return self.append(with_audit_columns(df, at, updated=table in UPDATED_AT), table)
 
     def load_fact(self, fact: DataFrame, at: dt.datetime | None = None) -> int:
-        """Append the fact (unmatched keys stay null) laid out by month; returns rows stored."""
-        return self._save(self._laid_out(with_audit_columns(fact, at, updated=False)), "fact_job_earnings",
-                          "append", ["date_month"])
-
-    @staticmethod
-    def _laid_out(fact: DataFrame) -> DataFrame:
-        """Range-partition on (date_id, worker_id, job_id) and sort each partition.
-
-        Each task then holds a contiguous key range, so it writes files for
-        one or two months, sorted by day and worker for min/max skipping. The
-        job id makes every key distinct, so even one worker's busiest day can
-        be split between tasks.
-        """
-        return (
-            fact.withColumn("date_month", month_key())
-            .repartitionByRange("date_id", "worker_id", "job_id")
-            .sortWithinPartitions("date_id", "worker_id", "job_id")
-        )
+        """Append the fact (unmatched keys stay null) laid out by month; returns rows stored.
 
-    def write_fact_clustered(self, fact: DataFrame, at: dt.datetime | None = None, table: str = "fact_job_earnings",
-                             stamp: bool = True) -> int:
-        """Replace a fact table partitioned by month and sorted, then compute its statistics."""
-        df = with_audit_columns(fact, at, updated=False) if stamp else fact
-        n = self._save(self._laid_out(df), table, "overwrite", ["date_month"])
-        self.analyze(table)
-        return n
+        Rows are range-partitioned on (date_id, worker_id, job_id) and each
+        partition is sorted, so a task writes files for one or two months
+        with narrow value ranges. The job id makes every key distinct, so
+        even one worker's busiest day can be split between tasks.
+        """
+        order = ["date_id", "worker_id", "job_id"]
+        stamped = with_audit_columns(fact, at, updated=False).withColumn("date_month", month_key())
+        return self.append(stamped.repartitionByRange(*order).sortWithinPartitions(*order), FACT_TABLE, ["date_month"])
 
     def analyze(self, table: str) -> None:
         """Record the table's row count and per-column statistics for the optimizer."""
         self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
+
+class Warehouse:
+    """The current release of the star, its report views and the run log, under one location.
+
+    Opening a location changes nothing there. One writer at a time is assumed;
+    readers keep the release that they opened until they open it again.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location.rstrip("/")
+        releases = _stored(spark, f"{self.location}/releases", RELEASES)
+        last = releases.orderBy(F.desc("release")).first() if releases is not None else None
+        self.release = last.release if last else 0
+        # Appends to a warehouse without a release go to a folder of their own.
+        self.tables = TableSet(spark, f"{self.location}/{last.folder if last else 'appended'}")
+        self.tables.register()
+        if all(self.exists(t) for t in schemas.STAR_TABLES):
+            self.register_views()
+
+    def name(self, table: str) -> str:
+        return self.tables.name(table)
+
+    def exists(self, table: str) -> bool:
+        return self.tables.exists(table)
+
+    def table(self, table: str) -> DataFrame:
+        return self.tables.table(table)
+
+    def load_dimension(self, table: str, df: DataFrame, at: dt.datetime | None = None) -> int:
+        """Append a dimension to the current tables; returns rows stored."""
+        return self.tables.load_dimension(table, df, at)
+
+    def load_fact(self, fact: DataFrame, at: dt.datetime | None = None) -> int:
+        """Append the fact to the current tables; returns rows stored."""
+        return self.tables.load_fact(fact, at)
+
     def replace_star(self, star: Star, at: dt.datetime | None = None) -> dict[str, int]:
-        """Replace the six tables with a new star; returns rows stored per table."""
+        """Replace the six tables with a new star; returns rows stored per table.
+
+        The tables go to a new folder with their statistics; the last step
+        records it as the current release. An error before that step leaves
+        the warehouse as it was.
+        """
+        folder = f"release-{uuid.uuid4().hex}"
+        new = TableSet(self.spark, f"{self.location}/{folder}")
         counts = {}
         for table, df in star.tables().items():
-            if table == "fact_job_earnings":
-                counts[table] = self.write_fact_clustered(df, at)
-            else:
-                counts[table] = self._save(with_audit_columns(df, at, updated=table in UPDATED_AT), table,
-                                           "overwrite")
+            counts[table] = new.load_fact(df, at) if table == FACT_TABLE else new.load_dimension(table, df, at)
+            new.analyze(table)
+        release = self.release + 1
+        self.spark.createDataFrame([(release, folder)], RELEASES).coalesce(1).write.mode("append").parquet(
+            f"{self.location}/releases")
+        self.release, self.tables = release, new
         return counts
 
     def star(self) -> Star:
         """The star as stored, without audit columns."""
-        def t(name: str, schema) -> DataFrame:
-            return self.table(name).select(*[f.name for f in schema.fields])
-
-        return Star(
-            fact=t("fact_job_earnings", schemas.FACT),
-            workers=t("dim_worker", schemas.RAW_WORKERS),
-            platforms=t("dim_platform", schemas.PLATFORMS),
-            regions=t("dim_region", schemas.REGIONS),
-            projects=t("dim_project", schemas.PROJECTS),
-            calendar=t("dim_date", schemas.CALENDAR),
-        )
+        def t(name: str) -> DataFrame:
+            return self.table(name).select(*schemas.SPEC_BY_TABLE[name].columns)
+
+        return Star(fact=t(FACT_TABLE), workers=t("dim_worker"), platforms=t("dim_platform"),
+                    regions=t("dim_region"), projects=t("dim_project"), calendar=t("dim_date"))
 
     def register_views(self) -> list[str]:
         """(Re)register the five report views over the stored tables."""
@@ -163,22 +210,28 @@ class Warehouse:
         rows = [(t, counts[t]) for t in schemas.STAR_TABLES]
         return self.spark.createDataFrame(rows, "table_name string, record_count bigint")
 
+    def relation_counts(self) -> list[tuple[str, str, int]]:
+        """Name, type (table or view) and row count, by SQL, of the six tables and five views."""
+        names = [(t, "table", self.name(t)) for t in schemas.STAR_TABLES] + [(v, "view", v) for v in VIEWS]
+        return [(n, kind, self.spark.sql(f"SELECT count(*) AS n FROM {sql_name}").first().n)
+                for n, kind, sql_name in names]
+
     # --- run log ------------------------------------------------------------------------
 
     def run_log(self) -> DataFrame:
-        if not self.exists("etl_metadata"):
-            return self.spark.createDataFrame([], schemas.RUN_LOG)
-        return self.table("etl_metadata").select(*[f.name for f in schemas.RUN_LOG.fields])
+        """Every load run so far, failed ones included."""
+        log = _stored(self.spark, f"{self.location}/etl_metadata", schemas.RUN_LOG)
+        return self.spark.createDataFrame([], schemas.RUN_LOG) if log is None else log
 
     def append_run(self, started: dt.datetime, records: int, status: str, error: str | None,
                    duration: float) -> int:
-        """Append one run row with id ``max + 1`` (a single writer is assumed)."""
+        """Append one run row with id ``max + 1``; ``started`` names its zone."""
         last = self.run_log().agg(F.max("etl_run_id")).first()[0]
         run_id = (last or 0) + 1
         row = self.spark.createDataFrame(
             [(run_id, started, records, status, error, max(duration, 0.0))], schemas.RUN_LOG
         )
-        self._save(row, "etl_metadata", "append")
+        row.coalesce(1).write.mode("append").parquet(f"{self.location}/etl_metadata")
         return run_id
 
 
@@ -207,7 +260,7 @@ def load_warehouse(wh: Warehouse, star: Star, at: dt.datetime | None = None,
     in all six tables, or FAILED with 0 rows and the reason. A failure is
     raised after logging unless ``raise_on_failure`` is False.
     """
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     t0 = time.monotonic()
     status, records, error = "FAILED", 0, None
     try:

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from gigstar import schemas
 from gigstar.functions.numeric import nan_to_null
 from gigstar.operators.dedup import keep_first
-from gigstar.operators.joins import broadcast_if_small
+from gigstar.operators.joins import sized_side
 from gigstar.plans import fact as factplan
 from gigstar.sources.tables import conform_to_schema
 
@@ -81,9 +81,9 @@ def keep_new_records(spark: SparkSession, batch: DataFrame, batch_id: int, out_d
     held = read_store(spark, out_dir, before_batch=batch_id)
     if held is not None:
         # Only the store rows of this batch's jobs matter: the batch keys are
-        # broadcast (when measured small) so the growing store is filtered
+        # broadcast (when small) so the growing store is filtered
         # where it lies instead of being shuffled.
-        keys = broadcast_if_small(first.select("job_id").distinct())
+        keys = sized_side(first.select("job_id").distinct())
         held = held.join(keys, "job_id", "left_semi").select(
             F.col("job_id").alias("_h_job"), F.col("load_seq").alias("_h_seq")
         )

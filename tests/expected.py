@@ -45,4 +45,9 @@ def compare_with_sql(spark, tables_dir: str, name: str) -> None:
     want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
     assert df.columns == [d[0] for d in rel.description]
     assert len(got) == len(want)
+    if "std" in df.columns:
+        # Deviations are merged from partial results, so their last digits depend on the partitions.
+        at = df.columns.index("std")
+        assert all(math.isclose(g[at] or 0.0, w[at] or 0.0, rel_tol=1e-11) for g, w in zip(got, want))
+        got, want = ([(*r[:at], r[at] is None, *r[at + 1:]) for r in rows] for rows in (got, want))
     assert got == want

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import subprocess
+import sys
 import tempfile
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from gigstar import schemas
 from gigstar.plans import fact as factplan
+from gigstar.plans import quality
 from gigstar.plans.reports import Star
-from gigstar.plans.warehouse import LoadRefused, Warehouse, load_warehouse, with_audit_columns
+from gigstar.plans.set_aside import split_star
+from gigstar.plans.warehouse import LoadRefused, TableSet, Warehouse, load_warehouse, with_audit_columns
 from tests.edge_rows import edge_tables
 
 AT = dt.datetime(2027, 1, 1)
@@ -87,10 +93,11 @@ def test_full_refresh_is_repeatable(spark, valid_star):
 
 
 def test_layout_partitions_and_stats(spark, valid_star):
-    wh = new_wh(spark)
-    wh.write_fact_clustered(valid_star.fact, stamp=False)
+    wh = TableSet(spark, tempfile.mkdtemp(prefix="gigstar-wh-") + "/layout")
+    wh.load_fact(valid_star.fact)
+    wh.analyze("fact_job_earnings")
     t = wh.table("fact_job_earnings")
-    assert sorted(t.drop("date_month").collect()) == sorted(valid_star.fact.collect())
+    assert sorted(t.drop("date_month", "created_at").collect()) == sorted(valid_star.fact.collect())
     assert {r.date_month for r in t.select("date_month").distinct().collect()} == {202501, 202502}
     pruned = t.filter("date_month = 202501")
     plan = pruned._jdf.queryExecution().executedPlan().toString()
@@ -109,3 +116,82 @@ def test_load_dimension_and_fact_by_name(spark, valid_star):
     assert wh.load_fact(valid_star.fact, AT) == valid_star.fact.count()
     nulls = wh.table("fact_job_earnings").filter("platform_id is null").count()
     assert nulls == valid_star.fact.filter("platform_id is null").count()
+
+
+def test_stamps_do_not_depend_on_time_zone(spark, valid_star):
+    # A zone-less time means UTC; text formatted by Spark cannot be shifted by the machine's zone.
+    tokyo = dt.datetime(2027, 1, 1, 9, tzinfo=dt.timezone(dt.timedelta(hours=9)))
+    for at in (AT, tokyo):
+        stamped = with_audit_columns(valid_star.workers, at).select(F.date_format("created_at", "yyyy-MM-dd HH:mm"))
+        assert {r[0] for r in stamped.collect()} == {"2027-01-01 00:00"}
+    wh = new_wh(spark)
+    before = dt.datetime.now(dt.timezone.utc).timestamp()
+    load_warehouse(wh, valid_star)
+    logged = wh.run_log().select(F.unix_micros("etl_timestamp")).first()[0] / 1e6
+    assert before - 1 <= logged <= dt.datetime.now(dt.timezone.utc).timestamp()
+
+
+def test_error_while_writing_leaves_all_tables(spark, valid_star):
+    wh = new_wh(spark)
+    load_warehouse(wh, valid_star, AT)
+    before = {t: sorted(wh.table(t).collect(), key=str) for t in schemas.STAR_TABLES}
+    # Valid by every rule, but the fact cannot be written completely.
+    breaks = F.when(F.col("marketing_spend").isNull() | F.lit(True), F.raise_error(F.lit("disk gone")).cast("double"))
+    rules_hold = replace(valid_star, fact=valid_star.fact.withColumn("marketing_spend", F.lit(1.0)))
+    broken = replace(rules_hold, fact=rules_hold.fact.withColumn("marketing_spend", breaks))
+    with pytest.raises(Exception, match="disk gone"):
+        wh.replace_star(broken, AT)
+    later = Warehouse(spark, wh.location)
+    for w in (wh, later):
+        assert {t: sorted(w.table(t).collect(), key=str) for t in schemas.STAR_TABLES} == before
+    with pytest.raises(LoadRefused):
+        load_warehouse(later, broken, AT)
+    last = later.run_log().orderBy(F.desc("etl_run_id")).first()
+    assert (last.etl_run_id, last.status, last.records_processed) == (2, "FAILED", 0)
+    assert "disk gone" in last.error_message
+
+
+def test_open_by_location_in_another_process(spark, valid_star):
+    wh = new_wh(spark)
+    wh.full_refresh(valid_star, AT)
+    expected = wh.relation_counts()
+    assert len(expected) == 11 and dict((n, c) for n, _, c in expected)["fact_job_earnings"] == valid_star.fact.count()
+    code = (
+        "import sys\n"
+        "from gigstar.session import build_session\n"
+        "from gigstar.plans.warehouse import Warehouse\n"
+        "spark = build_session(master='local[2]', conf={'spark.sql.warehouse.dir': sys.argv[2]})\n"
+        "for _ in range(2):\n"
+        "    print('COUNTS', Warehouse(spark, sys.argv[1]).relation_counts())\n"
+    )
+    run = subprocess.run([sys.executable, "-c", code, wh.location, tempfile.mkdtemp(prefix="gigstar-other-")],
+                         cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert [line for line in run.stdout.splitlines() if line.startswith("COUNTS")] == [f"COUNTS {expected}"] * 2, run.stderr[-2000:]
+
+
+def test_second_load_of_a_location_gets_the_next_id(spark, valid_star):
+    location = new_wh(spark).location
+    ids = [load_warehouse(Warehouse(spark, location), valid_star, AT).run_id for _ in range(2)]
+    assert ids == [1, 2]
+    assert Warehouse(spark, location).run_log().count() == 2
+
+
+def test_set_aside_rows_and_the_rest_make_up_the_star(spark):
+    t = edge_tables(spark)
+    built = factplan.build(t.jobs, t.platforms, t.regions, t.projects)
+    workers = factplan.worker_dimension(t.workers).unionByName(spark.createDataFrame(
+        [("F1", None, None), ("F1", "A", None), ("F1", "A", "a"), (None, "A", "a")], schemas.RAW_WORKERS))
+    star = Star(fact=built.fact, workers=workers, platforms=t.platforms, regions=t.regions,
+                projects=t.projects, calendar=t.calendar)
+    split = split_star(star)
+    assert all(r.status == "SUCCESS" for r in quality.enforce_constraints(split.star).collect())
+    total = sum(df.count() for df in star.tables().values())
+    assert sum(df.count() for df in split.star.tables().values()) + split.set_aside.count() == total
+    # Of the profiles of F1, the first by level and skill stays; nulls sort last.
+    first = split.star.workers.filter("worker_id = 'F1'").collect()
+    assert [tuple(r) for r in first] == [("F1", "A", "a")]
+    reasons = {(r.table_name, r.row_key): r.rules for r in split.set_aside.filter("table_name = 'dim_worker'").collect()}
+    assert reasons["dim_worker", ""] == "worker_id is null" and reasons["dim_worker", "F1"] == "repeated worker_id"
+    known = {r.worker_id for r in split.star.workers.collect()}
+    lost = {str(r.job_id) for r in star.fact.collect() if r.worker_id not in known}
+    assert lost <= {r.row_key for r in split.set_aside.filter("table_name = 'fact_job_earnings'").collect()}
