@@ -212,11 +212,11 @@ def platform_yearly_earnings(star: Star) -> DataFrame:
 
 def platform_yoy_growth(star: Star) -> DataFrame:
     """Yearly platform earnings with growth over the previous calendar year (only year - 1)."""
-    yearly = platform_yearly_earnings(star)
-    prev = yearly.select(
-        "platform_name", (F.col("year") + 1).alias("year"), F.col("total_earnings").alias("prev_year_earnings")
-    )
-    out = yearly.join(prev, ["platform_name", "year"], "left")
+    from pyspark.sql import Window
+
+    by_year = Window.partitionBy("platform_name").orderBy("year")
+    last_year = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("total_earnings").over(by_year))
+    out = platform_yearly_earnings(star).withColumn("prev_year_earnings", last_year)
     growth = F.when(
         F.col("prev_year_earnings") != 0,
         (F.col("total_earnings") - F.col("prev_year_earnings")) / F.col("prev_year_earnings"),
