@@ -23,8 +23,9 @@ def column_medians(df: DataFrame, columns: Sequence[str], exact: bool = True,
     found without gathering a column into one task; the approximate variant
     is a single pass with rank error at most n/accuracy.
     """
-    fn = exact_quantiles_wide if exact else approx_quantiles_wide
-    return fn(df, columns, [0.5], ["median"], accuracy)
+    if exact:
+        return exact_quantiles_wide(df, columns, [0.5], ["median"])
+    return approx_quantiles_wide(df, columns, [0.5], ["median"], accuracy)
 
 
 def impute_median(df: DataFrame, columns: Sequence[str], exact: bool = True,

@@ -121,7 +121,7 @@ def describe(df: DataFrame, columns: Sequence[str], exact: bool = True,
     moments = _moments(long)
     probs = [0.25, 0.5, 0.75]
     if exact:
-        q = exact_quantiles(long, "value", probs, ["measure"], accuracy)
+        q = exact_quantiles(long, "value", probs, ["measure"])
         quart = q.groupBy("measure").agg(
             *[F.max(F.when(F.col("quantile") == p, F.col("value"))).alias(name)
               for p, name in zip(probs, ["p25", "p50", "p75"])]

@@ -2,21 +2,18 @@
 
 Spark's built-in exact ``percentile``/``median`` keeps every distinct value of
 a group in one aggregation buffer; for a global median over billions of rows
-that is one task holding the whole column. This module finds exact order
-statistics in two distributed passes instead:
-
-1. ``percentile_approx`` gives, per group and requested quantile, a narrow
-   value bracket that contains the wanted order statistics, and the count n.
-2. One aggregation counts the values below the bracket and the rows of each
-   distinct value inside it. A running count over the (small) bracket then
-   picks the exact values at ranks floor(q*(n-1)) and ceil(q*(n-1)), which
-   are interpolated linearly.
-
-Only the bracket (about 6n/accuracy rows per quantile, fewer once equal
-values collapse) is ever ordered inside one window partition. Groups with at
-most ``8 * accuracy`` values use their whole range as the bracket. If a
-bracket ever missed its rank the query fails loudly instead of returning a
-wrong value.
+that is one task holding the whole column. This module counts instead, in
+three distributed passes that close in on the values at the wanted ranks
+floor(q*(n-1)) and ceil(q*(n-1)):
+
+1. rows per magnitude (1024 steps between a number and its double),
+2. rows per slice (2^20 equal ones) of each magnitude that holds a wanted rank,
+3. rows per distinct value of each slice that holds a wanted rank.
+
+Only these counts are ever ordered in a window. Their number is bounded by the
+DOUBLE type and not by the data: about 4 million magnitudes, 1 million slices
+and 8 million values that a slice can hold. Each pass finds its ranks for
+certain, whatever the distribution.
 """
 
 from __future__ import annotations
@@ -28,7 +25,23 @@ from pyspark.sql import functions as F
 
 from gigstar.operators.joins import sized_side
 
-DEFAULT_ACCURACY = 10_000
+DEFAULT_ACCURACY = 10_000  # of approximate quantiles
+
+_STEPS = 1024
+_SLICES = 1 << 20
+
+
+def _magnitude(v: Column) -> Column:
+    """A whole number that never decreases as ``v`` grows; 0 only for zero."""
+    return F.coalesce(F.signum(v) * F.floor((F.log2(F.abs(v)) + 1075) * _STEPS), F.lit(0.0))
+
+
+def _holding_ranks(counts: DataFrame, part: Sequence[str], order: str) -> DataFrame:
+    """The rows of ``counts`` in which ranks of ``_ranks`` fall, with those ranks counted from the row's start."""
+    upto = F.sum("_c").over(Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    inside = F.filter("_ranks", lambda r: (r["rank"] >= F.col("_before")) & (r["rank"] < F.col("_before") + F.col("_c")))
+    moved = F.transform(inside, lambda r: r.withField("rank", r["rank"] - F.col("_before")))
+    return counts.withColumn("_before", upto - F.col("_c")).withColumn("_ranks", moved).filter(F.size("_ranks") > 0)
 
 
 def exact_quantiles(
@@ -36,17 +49,16 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
     broadcast_targets: bool = True,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` with linear interpolation (position q*(n-1)).
 
     Returns ``group_cols..., quantile, value`` with one row per group that has
     at least one non-null, non-NaN value and per requested quantile. Null
-    group values form their own group. The per-group bracket table (groups x
-    quantiles rows) is joined to the values by broadcast, so the values are
+    group values form their own group. What a pass found (at most two rows per
+    group and quantile) is joined to the values by broadcast, so the values are
     never shuffled by group (a group may hold a large share of all rows).
-    With ``broadcast_targets`` False, for groups not known to be few, the
+    With ``broadcast_targets`` False, for groups not known to be few, that
     table is written first and Spark broadcasts it only if its size allows.
     """
     probs = [float(q) for q in probs]
@@ -57,65 +69,37 @@ def exact_quantiles(
     base = df.select(*[F.col(c) for c in groups], F.col(value_col).cast("double").alias("_v"))
     if not groups:
         base = base.withColumn("_all", F.lit(0))
-    base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-
-    margin = 3.0 / accuracy
-    lo_p = [max(q - margin, 0.0) for q in probs]
-    hi_p = [min(q + margin, 1.0) for q in probs]
-    stats = base.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", lo_p, accuracy).alias("_lo"),
-        F.percentile_approx("_v", hi_p, accuracy).alias("_hi"),
-    )
-    wide = F.col("_n") <= 8 * accuracy
-    per_q = F.array(*[
-        F.struct(
-            F.lit(i).alias("_qi"),
-            F.lit(q).alias("_q"),
-            F.when(~wide, F.col("_lo")[i]).alias("_blo"),
-            F.when(~wide, F.col("_hi")[i]).alias("_bhi"),
-        )
-        for i, q in enumerate(probs)
-    ])
-    pos = F.col("_q") * (F.col("_n") - 1)
-    targets = (
-        stats.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "_n", F.inline(per_q))
-        .withColumn("_r0", F.floor(pos).cast("long"))
-        .withColumn("_r1", F.ceil(pos).cast("long"))
-        .withColumn("_frac", pos - F.floor(pos))
+    base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v")).withColumn("_m", _magnitude(F.col("_v")))
+
+    def values_in(found: DataFrame) -> DataFrame:
+        found = found.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_m").alias("_t_m"), "_ranks", "_lo", "_hi")
+        found = F.broadcast(found) if broadcast_targets else sized_side(found)
+        same = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys]
+        inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+        return base.join(found, [*same, F.col("_m") == F.col("_t_m"), inside])
+
+    sizes = [F.count("*").alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")]
+    magnitudes = base.groupBy(*keys, "_m").agg(*sizes).withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+    ranks = []
+    for q in probs:
+        at = F.lit(q) * (F.col("_n") - 1)
+        for upper, rank in ((False, F.floor(at)), (True, F.ceil(at))):
+            ranks.append(F.struct(F.lit(q).alias("q"), (at - F.floor(at)).alias("part"), F.lit(upper).alias("upper"), rank.alias("rank")))
+    found = _holding_ranks(magnitudes.withColumn("_ranks", F.array(*ranks)), keys, "_m")
+
+    width = F.col("_hi") - F.col("_lo")
+    piece = F.when(width > 0, F.floor((F.col("_v") - F.col("_lo")) / width * _SLICES)).otherwise(0)
+    slices = values_in(found).groupBy(*keys, "_m", "_ranks", piece.alias("_slice")).agg(*sizes)
+    found = _holding_ranks(slices, [*keys, "_m"], "_slice")
+
+    values = values_in(found).groupBy(*keys, "_lo", "_ranks", "_v").agg(F.count("*").alias("_c"))
+    found = _holding_ranks(values, [*keys, "_lo"], "_v").select(*keys, "_v", F.inline("_ranks"))
+    ends = found.groupBy(*keys, "q", "part").agg(
+        F.max(F.when(~F.col("upper"), F.col("_v"))).alias("_v0"), F.max(F.when(F.col("upper"), F.col("_v"))).alias("_v1")
     )
-    targets = F.broadcast(targets) if broadcast_targets else sized_side(targets)
-    cond = [base[k].eqNullSafe(targets[f"_t_{k}"]) for k in keys]
-    joined = base.join(targets, cond, "inner")
-
-    below = F.col("_blo").isNotNull() & (F.col("_v") < F.col("_blo"))
-    above = F.col("_bhi").isNotNull() & (F.col("_v") > F.col("_bhi"))
-    # One aggregation: rows below or above the bracket collapse to one count
-    # each, rows inside collapse to one count per distinct value.
-    side = F.when(below, F.lit(-1)).when(above, F.lit(1)).otherwise(F.lit(0))
-    tally = joined.groupBy(
-        *keys, "_qi", "_q", "_r0", "_r1", "_frac",
-        side.alias("_side"), F.when(~below & ~above, F.col("_v")).alias("_key"),
-    ).agg(F.count(F.lit(1)).alias("_c"))
-    part = Window.partitionBy(*keys, "_qi")
-    running = part.orderBy("_side", "_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tally = tally.withColumn(
-        "_below", F.coalesce(F.sum(F.when(F.col("_side") == -1, F.col("_c"))).over(part), F.lit(0))
-    ).withColumn("_upto", F.sum("_c").over(running))
-    picked = (
-        tally.filter(F.col("_side") == 0)
-        .groupBy(*keys, "_qi", "_q", "_r0", "_r1", "_frac", "_below")
-        .agg(
-            F.min(F.when(F.col("_upto") > F.col("_r0"), F.col("_key"))).alias("_v0"),
-            F.min(F.when(F.col("_upto") > F.col("_r1"), F.col("_key"))).alias("_v1"),
-        )
-    )
-    missed = (F.col("_below") > F.col("_r0")) | F.col("_v0").isNull() | F.col("_v1").isNull()
-    value = F.when(
-        ~missed, F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))
-    ).otherwise(F.raise_error(F.lit("exact quantile: value bracket missed its rank")))
-    out = picked.select(*keys, F.col("_q").alias("quantile"), value.cast("double").alias("value"))
-    return out.drop("_all") if not groups else out
+    value = F.when(F.col("_v0") == F.col("_v1"), F.col("_v0")).otherwise(F.col("_v0") + F.col("part") * (F.col("_v1") - F.col("_v0")))
+    out = ends.select(*keys, F.col("q").alias("quantile"), value.alias("value"))
+    return out if groups else out.drop("_all")
 
 
 def exact_quantiles_wide(
@@ -123,17 +107,16 @@ def exact_quantiles_wide(
     columns: Sequence[str],
     probs: Sequence[float],
     names: Sequence[str] | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """One row holding exact quantiles of several numeric columns.
 
     Output column ``<col>_<name>`` per column and quantile (names default to
     ``p<percent>``); a column without values gives nulls. The columns are
-    stacked into one long column first, so all of them share the two passes.
+    stacked into one long column first, so all of them share the passes.
     """
     names = list(names) if names else [f"p{int(round(q * 100))}" for q in probs]
     long = stack_columns(df, columns)
-    q = exact_quantiles(long, "value", probs, ["measure"], accuracy)
+    q = exact_quantiles(long, "value", probs, ["measure"])
     aggs = [
         F.max(F.when((F.col("measure") == c) & (F.col("quantile") == float(p)), F.col("value"))).alias(f"{c}_{n}")
         for c in columns
