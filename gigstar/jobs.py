@@ -30,23 +30,27 @@ def raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
     return read_raw_tables(spark, tables_dir)
 
 
-def kept_jobs(raw: RawTables) -> DataFrame:
-    """First record per job, written once and read back: every branch of a job reuses it."""
-    return stage(factplan.kept_records(raw.jobs), "kept-jobs")
+def kept_jobs(raw: RawTables, *columns: str) -> DataFrame:
+    """First record per job, all or some columns, written once and read back: every branch of a job reuses it."""
+    return stage(factplan.kept_records(raw.jobs).select(*columns or "*"), "kept-jobs")
 
 
-def star_from_raw(raw: RawTables) -> tuple[Star, factplan.FactBuild]:
-    """The star with its fact written once: reports read the fact several times."""
-    built = factplan.build(raw.jobs, raw.platforms, raw.regions, raw.projects, kept=kept_jobs(raw))
+def star_from_raw(raw: RawTables) -> tuple[Star, DataFrame]:
+    """The star, and per job record that cannot enter its fact ``job_id`` and ``reason``.
+
+    The fact is written once: reports read it several times.
+    """
+    keyed = stage(factplan.keyed_records(raw.jobs, raw.platforms, raw.regions, raw.projects), "keyed-jobs")
     star = Star(
-        fact=stage(built.fact, "fact"),
+        fact=stage(factplan.fact_from_keyed(factplan.fill_measures(keyed)), "fact"),
         workers=factplan.worker_dimension(raw.workers),
         platforms=raw.platforms,
         regions=raw.regions,
         projects=raw.projects,
         calendar=raw.calendar,
     )
-    return star, built
+    set_aside = keyed.select("job_id", factplan.quarantine_reason(F.col("date_id")).alias("reason"))
+    return star, set_aside.filter("reason is not null")
 
 
 def star(spark: SparkSession, tables_dir: str) -> Star:
@@ -74,18 +78,16 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept records with the five measures filled by their exact median."""
-    kept = kept_jobs(raw_tables(spark, tables_dir))
-    return _impute(kept, schemas.IMPUTED_MEASURES, exact=True).select(
-        "job_id", *schemas.IMPUTED_MEASURES, "job_completed", "job_duration_days", "marketing_spend"
-    )
+    columns = ["job_id", *schemas.IMPUTED_MEASURES, "job_completed", "job_duration_days", "marketing_spend"]
+    kept = kept_jobs(raw_tables(spark, tables_dir), *columns)
+    return _impute(kept, schemas.IMPUTED_MEASURES, exact=True).select(*columns)
 
 
 def impute_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As impute_median with single-pass approximate medians, for very large inputs."""
-    kept = kept_jobs(raw_tables(spark, tables_dir))
-    return _impute(kept, schemas.IMPUTED_MEASURES, exact=False).select(
-        "job_id", *schemas.IMPUTED_MEASURES, "job_completed", "job_duration_days", "marketing_spend"
-    )
+    columns = ["job_id", *schemas.IMPUTED_MEASURES, "job_completed", "job_duration_days", "marketing_spend"]
+    kept = kept_jobs(raw_tables(spark, tables_dir), *columns)
+    return _impute(kept, schemas.IMPUTED_MEASURES, exact=False).select(*columns)
 
 
 def standardize_aliases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +164,7 @@ def derive_date_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_gap_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-day flag of every kept, median-filled job record."""
-    kept = kept_jobs(raw_tables(spark, tables_dir))
+    kept = kept_jobs(raw_tables(spark, tables_dir), "job_id", "earnings_usd", "job_completed")
     return _impute(kept, ["earnings_usd"], exact=True).select("job_id", factplan.gap_flag().alias("is_gap_day"))
 
 
@@ -317,8 +319,8 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidated quality metrics over raw and cleaned job data."""
     raw = raw_tables(spark, tables_dir)
-    s, built = star_from_raw(raw)
-    return quality.data_quality_report(raw.jobs, s.fact, s.workers, built.quarantined)
+    s, set_aside = star_from_raw(raw)
+    return quality.data_quality_report(raw.jobs, s.fact, s.workers, set_aside)
 
 
 # --- jobs that write ------------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigstar import schemas
@@ -24,13 +24,26 @@ from gigstar.operators.text_cleaning import case_alias_map, standardize_aliases,
 
 RAW_COLUMNS = [f.name for f in schemas.RAW_JOBS.fields]
 FACT_COLUMNS = [f.name for f in schemas.FACT.fields]
+KEYED_COLUMNS = [c for c in FACT_COLUMNS if c != "is_gap_day"]
+
+
+def _without_nan(jobs: DataFrame) -> DataFrame:
+    return jobs.withColumns({f.name: nan_to_null(f.name) for f in schemas.RAW_JOBS.fields if f.dataType == schemas.D})
 
 
 def kept_records(jobs: DataFrame) -> DataFrame:
     """The first received record (smallest ``load_seq``) of each ``job_id``, all raw columns."""
-    doubles = [f.name for f in schemas.RAW_JOBS.fields if f.dataType == schemas.D]
-    clean = jobs.withColumns({c: nan_to_null(c) for c in doubles})
-    return keep_first(clean, ["job_id"], ["load_seq"]).select(*RAW_COLUMNS)
+    return keep_first(_without_nan(jobs), ["job_id"], ["load_seq"]).select(*RAW_COLUMNS)
+
+
+def keyed_records(jobs: DataFrame, platforms: DataFrame, regions: DataFrame, projects: DataFrame) -> DataFrame:
+    """The first received record of each ``job_id`` with dimension keys and measures only.
+
+    Keys are looked up where the records are scanned, so that numbers and not
+    the raw texts (up to kilobytes each) are shuffled to find the first record.
+    """
+    keyed = with_date_key(with_dimension_keys(_without_nan(jobs), platforms, regions, projects))
+    return keep_first(keyed.select(*KEYED_COLUMNS, "load_seq"), ["job_id"], ["load_seq"]).drop("load_seq")
 
 
 def clean_text(jobs: DataFrame, platforms: DataFrame, regions: DataFrame) -> DataFrame:
@@ -65,17 +78,14 @@ def gap_flag(earnings: str = "earnings_usd", completed: str = "job_completed"):
     return F.when(e.isNull() | (e == 0) | (c == 0), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def quarantine_reason():
-    """Why a kept record cannot enter the fact, or null when it can."""
-    return (
-        F.when(F.col("worker_id").isNull(), F.lit("null_worker_id"))
-        .when(parse_date_text("work_date").isNull(), F.lit("invalid_work_date"))
-    )
+def quarantine_reason(day: Column):
+    """Why a record with this work day cannot enter the fact, or null when it can."""
+    return F.when(F.col("worker_id").isNull(), F.lit("null_worker_id")).when(day.isNull(), F.lit("invalid_work_date"))
 
 
 def quarantine(kept: DataFrame) -> DataFrame:
     """Kept records with a null worker or an invalid work date, all raw columns plus ``reason``."""
-    return kept.withColumn("reason", quarantine_reason()).filter(F.col("reason").isNotNull())
+    return kept.withColumn("reason", quarantine_reason(parse_date_text("work_date"))).filter(F.col("reason").isNotNull())
 
 
 @dataclass(frozen=True)
@@ -91,9 +101,12 @@ class FactBuild:
 def fact_from_filled(filled: DataFrame, platforms: DataFrame, regions: DataFrame,
                      projects: DataFrame) -> DataFrame:
     """Fact rows from kept, median-filled records."""
-    keyed = with_dimension_keys(filled, platforms, regions, projects)
-    dated = with_date_key(keyed)
-    valid = dated.filter(F.col("worker_id").isNotNull() & F.col("date_id").isNotNull())
+    return fact_from_keyed(with_date_key(with_dimension_keys(filled, platforms, regions, projects)))
+
+
+def fact_from_keyed(filled: DataFrame) -> DataFrame:
+    """Fact rows from median-filled records that have their dimension keys."""
+    valid = filled.filter(F.col("worker_id").isNotNull() & F.col("date_id").isNotNull())
     return valid.withColumn("is_gap_day", gap_flag()).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FACT.fields]
     )

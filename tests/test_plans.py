@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from gigstar import jobs
@@ -32,6 +34,20 @@ def test_keep_first_limits_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_fact_shuffles_no_raw_text(spark, small_dir, capsys):
+    raw = jobs.raw_tables(spark, small_dir)
+    from gigstar.plans import fact as factplan
+
+    kept = factplan.keyed_records(raw.jobs, raw.platforms, raw.regions, raw.projects)
+    kept.explain("formatted")
+    shuffled = [
+        re.sub(r"#\d+L?", "", columns).split(", ")
+        for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    ]
+    assert [set(c) for c in shuffled if "job_id" in c] == [{*factplan.KEYED_COLUMNS, "load_seq"}]
+    assert "WindowGroupLimit" in _plan(kept)
+
+
 def test_top_k_is_not_a_full_sort(star):
     from gigstar.plans import reports
 
