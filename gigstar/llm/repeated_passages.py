@@ -22,6 +22,12 @@ SLICE_BYTES = 1 << 20
 PART_BYTES = 4 << 20
 _CACHED = 1 << 15
 
+#: Strings around anchors with more occurrences than this are compared one by one, each in the task of its own hash.
+FREQUENT = 1 << 12
+
+#: Such strings are combined in their first task up to this many at a time.
+STRINGS = 1 << 21
+
 _U = np.uint64
 _RATIO = _U(0x9E3779B97F4A7C15)
 
@@ -37,14 +43,20 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         first = past
 
 
-def _lowest(data: np.ndarray, whole: int) -> np.ndarray:
-    """For each place, the lowest hash of ``ANCHOR_BYTES`` bytes that starts at it or one of the next ``whole`` - 1."""
+def _hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each place on."""
     hashes = (data.astype(np.uint64) + _U(1)) * _RATIO
     width = 1
-    while width < ANCHOR_BYTES:
-        hashes = hashes[:-width] * _U(0xD6E8FEB86659FD93) + (hashes[width:] ^ (hashes[width:] >> _U(32)))
-        width *= 2
-    lowest, width = mix(hashes), 1
+    while width < size:
+        step = min(width, size - width)
+        hashes = hashes[:-step] * _U(0xD6E8FEB86659FD93) + (hashes[step:] ^ (hashes[step:] >> _U(32)))
+        width += step
+    return mix(hashes)
+
+
+def _lowest(data: np.ndarray, whole: int) -> np.ndarray:
+    """For each place, the lowest hash of ``ANCHOR_BYTES`` bytes that starts at it or one of the next ``whole`` - 1."""
+    lowest, width = _hashes(data, ANCHOR_BYTES), 1
     count = len(lowest) - whole + 1
     while 2 * width <= whole:
         lowest = np.minimum(lowest[:-width], lowest[width:])
@@ -223,6 +235,25 @@ def later_spans(found: list[np.ndarray]) -> list[np.ndarray]:
     return [docs[new], starts[new], (reached - shift)[last]]
 
 
+def strings_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the strings of ``least`` bytes in the given runs, the number of each one's run, and its place in the data."""
+    sizes = ends - starts
+    run = np.repeat(np.arange(len(starts)), sizes)
+    at = np.arange(len(run)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    whole = np.flatnonzero(at + least <= ends[run])
+    return _hashes(data[at], least)[whole] if len(whole) else np.zeros(0, np.uint64), run[whole], at[whole]
+
+
+def first_documents(strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each string the smallest document that has an equal one."""
+    order = np.argsort(strings)
+    new = np.diff(strings[order], prepend=~strings[order[:1]]) != 0
+    first = np.empty_like(docs)
+    if len(docs):
+        first[order] = np.minimum.reduceat(docs[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return first
+
+
 def find_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", text_column: str = "text", removable: bool = False) -> DataFrame:
     """Occurrences of maximal repeats of at least ``least`` bytes that different documents share.
 
@@ -234,22 +265,66 @@ def find_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", te
 
     Only runs whose anchor occurs in several documents leave their task. The
     text of equal runs is sent once per slice of documents, with the smallest id;
-    where runs occur is streamed past the finished suffix array. So a passage that a
-    third of all documents share needs no more memory than another.
+    where runs occur is streamed past the finished suffix array.
+
+    A frequent anchor can have other text around it in every document. With
+    ``removable``, its strings are therefore spread by their own hashes. Each task
+    first combines equal strings: only the smallest document's are sent on, as the
+    others are known to be later. So a passage that a third of all documents share
+    needs no more memory than another. Without ``removable``, all different runs of
+    an anchor meet in one task, which must hold them.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = max(1, total // PART_BYTES)
-    repeated = spark.sparkContext.broadcast(find_repeated(source, lambda batch: (Anchors(part.column(1), least).once_per_text() for part in slices(batch))))
+
+    def anchors(batch: pa.RecordBatch) -> Iterator:
+        for part in slices(batch):
+            found = Anchors(part.column(1), least)
+            yield (found.once_per_text(), found.values) if removable else found.once_per_text()
+
+    repeated = spark.sparkContext.broadcast(find_repeated(source, anchors, FREQUENT if removable else None))
+
+    def sent_rows(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["part", "kind", "packed"])
+
+    def combined(pieces: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        """Strings of each one's smallest document, and the spans of the other documents' strings."""
+        strings, docs_of, places = (np.concatenate(p) for p in zip(*pieces))
+        first = first_documents(strings, docs_of)
+        own = docs_of == first
+        return (strings[own], docs_of[own], places[own]), later_spans([strings, docs_of, places, np.full(len(places), least), first])
+
+    def strings_sent(pieces: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        (strings, docs_of, places), spans = combined(pieces)
+        target = (strings % _U(n_parts)).astype(np.int64)
+        order = np.argsort(target, kind="stable")
+        cuts = np.append(np.flatnonzero(np.diff(target[order], prepend=-1)), len(order))
+        rows = [(n_parts + int(target[order[low]]), 2, packed(*(c[order[low:high]] for c in (strings, docs_of, places)))) for low, high in zip(cuts[:-1], cuts[1:])]
+        if len(spans[0]):
+            rows.append((n_parts + int(strings[0] % _U(n_parts)), 3, packed(*spans)))
+        return sent_rows(rows)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             data, offsets = utf8_bytes(batch.column(1))
             rows, pieces = 0, []
             for part in slices(batch):
                 found = Anchors(part.column(1), least)
                 use = repeated.value(found.values >> _U(11) << _U(11))
+                if removable:
+                    frequent = use & repeated.value.frequent(found.values)
+                    use &= ~frequent
+                    chosen = np.flatnonzero(frequent)
+                    for own in np.split(chosen, range(_CACHED, len(chosen), _CACHED)):
+                        strings, run, at = strings_of(found.data, found.starts[own], found.ends[own], least)
+                        owner = found.owner[own][run]
+                        held.append((strings, part.column(0).to_numpy()[owner], at - found.offsets[owner]))
+                        if sum(len(h[0]) for h in held) > STRINGS:
+                            yield strings_sent(held)
+                            held = []
                 pieces.append((found.starts[use] + offsets[rows], found.ends[use] + offsets[rows], found.values[use], found.owner[use] + rows))
                 rows += len(part)
             starts, ends, values, owner = (np.concatenate(p) for p in zip(*pieces)) if pieces else [np.zeros(0, np.int64)] * 4
@@ -273,13 +348,17 @@ def find_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", te
                     rows.append((number, 0, packed(name, (values[one] >> _U(32)).astype(np.uint32), sizes, docs_of[last] - docs_of[one], docs_of[one], places[one], text)))
                     if not new.all():
                         rows.append((number, 1, packed(name, (np.cumsum(new) - 1)[~new], docs_of[own][~new], places[own][~new])))
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["part", "kind", "packed"])
+                yield sent_rows(rows)
+        if any(len(h[0]) for h in held):
+            yield strings_sent(held)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, texts, shared = None, [], None
+        part, texts, shared, strings = None, [], None, []
 
         def rows(found: list[np.ndarray]) -> pa.RecordBatch:
-            columns = later_spans(found) if removable else [found[0] + (part << 32), *found[1:]]
+            return batch_of(later_spans(found) if removable else [found[0] + (part << 32), *found[1:]])
+
+        def batch_of(columns: list[np.ndarray]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
         for batch in batches:
@@ -287,16 +366,26 @@ def find_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", te
                 if number != part:
                     if texts:
                         yield rows(SharedRuns(texts, least).first_occurrences())
-                    part, texts, shared = number, [], None
+                    if strings:
+                        yield batch_of(combined(strings)[1])
+                    part, texts, shared, strings = number, [], None, []
                 if kind == 0:
                     texts.append(blob)
                     continue
+                if kind == 2:
+                    strings.append(tuple(unpacked(blob, np.uint64, np.int64, np.int64)))
+                    continue
+                if kind == 3:
+                    yield batch_of(unpacked(blob, np.int64, np.int64, np.int64))
+                    continue
                 if texts:
                     shared, texts = SharedRuns(texts, least), []
                     yield rows(shared.first_occurrences())
                 yield rows(shared.more_occurrences(blob))
         if texts:
             yield rows(SharedRuns(texts, least).first_occurrences())
+        if strings:
+            yield batch_of(combined(strings)[1])
 
     sent = source.mapInArrow(send, "part long, kind int, packed binary").repartition("part").sortWithinPartitions("part", "kind")
     names = ["id", "start", "end"] if removable else ["repeat", "id", "start", "length", "first"]

@@ -6,6 +6,7 @@ import random
 import pytest
 from corpus_rows import rows
 
+from gigstar.llm import repeated_passages
 from gigstar.llm.repeated_passages import find_repeats, remove_repeats
 
 
@@ -65,3 +66,38 @@ def test_all_occurrences_of_a_repeat_are_given(spark):
             assert {(i, s - offset) for i, s, *_ in found} == places
             covered.update(range(offset, offset + next(n for *_, n, _ in found) - 49))
     assert covered == set(range(len(passage) - 49))  # every string of 50 bytes is in a group with all its places
+
+
+def test_no_task_receives_all_texts_beside_a_common_passage(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 100, raising=False)
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 1 << 13)
+    rng = random.Random(3)
+    passage = "a made-up passage that stands in every one of the documents, with other text on both sides"
+    held = [(k, "".join(rng.choices("abcdefgh ", k=60)) + passage + "".join(rng.choices("abcdefgh ", k=60))) for k in range(1200)]
+    docs = spark.createDataFrame(held, "doc_id long, text string").repartition(4)
+    apply, folder = type(docs).mapInArrow, str(tmp_path)
+
+    def watched(df, function, schema):
+        if "packed" not in df.columns:
+            return apply(df, function, schema)
+
+        def noted(batches):
+            sizes = {}
+
+            def passing():
+                for batch in batches:
+                    for part, blob in zip(batch.column("part").to_pylist(), batch.column("packed").to_pylist()):
+                        sizes[part] = sizes.get(part, 0) + len(blob)
+                    yield batch
+
+            yield from function(passing())
+            for part, size in sizes.items():
+                with open(f"{folder}/{part}", "w") as file:
+                    file.write(str(size))
+
+        return apply(df, noted, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    assert removed(docs) == plain_removal(held, 50)
+    sizes = [int(file.read_text()) for file in tmp_path.iterdir()]
+    assert max(sizes) < sum(sizes) / 8
