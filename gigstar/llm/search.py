@@ -92,7 +92,7 @@ class Shard:
 
         The sum of the words' largest scores bounds every document of a
         block. The most promising block is scored first, which raises the threshold;
-        blocks whose bound stays below it are never read.
+        blocks whose bound stays below it are not summed.
         """
         low = self.first[query]
         entries = expand(low, self.first[query + 1] - low)
