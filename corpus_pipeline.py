@@ -19,8 +19,13 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled documents teach; texts without letters go."""
+    """Keep documents in a language that the labelled documents teach; texts without letters go.
+
+    If no document has a label, there is no language to judge by, and every text with letters stays.
+    """
     model = languages.learn_languages(docs)
+    if not model.names:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return languages.identify_languages(docs, model).filter(F.col("lang_pred") != languages.UNDETERMINED).select(*docs.columns)
 
 

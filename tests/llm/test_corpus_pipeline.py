@@ -22,3 +22,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     kept = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(kept) == {1, 2, 3, 4, 12}  # 13 is a copy of 2 once the shared line is gone
     assert all(r["n_chars"] == len(r["text"]) and r["n_tokens"] == len(r["ids"]) // 4 > 0 for r in kept.values())
+
+
+def test_texts_stay_if_no_document_has_a_language_label(spark):
+    texts = {1: "some words", 2: "12 34 !!", 3: None, 4: "\u00e9"}
+    docs = spark.createDataFrame([(k, t, None) for k, t in texts.items()], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
