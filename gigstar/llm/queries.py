@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigstar.llm import benchmark_overlap, byte_pairs, languages, near_duplicates, repeated_lines, repeated_passages, search, sharding, token_counts, web_archives
+from gigstar.llm import benchmark_overlap, byte_pairs, languages, near_duplicates, repeated_lines, repeated_passages, search, sentence_pieces, sharding, token_alignment, token_counts, web_archives
 from gigstar.session import work_dir
 
 
@@ -85,3 +85,19 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches in all documents for every document whose id is divisible by 100."""
     docs = _table(spark, tables_dir, "documents")
     return search.search(search.build_index(docs), docs.filter("doc_id % 100 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies fit together in every document, and how usual their links are in the corpus."""
+    aligned = token_alignment.align_tokens(
+        _table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), keep=["doc_id"])
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"), "n_overlaps")
+
+
+def sentence_piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentence-piece ids of every document and what they decode to, as digests."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_texts(_table(spark, tables_dir, "documents"), model, keep=["doc_id"])
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return sentence_pieces.decode_ids(encoded, model).select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
