@@ -233,7 +233,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_column: str = "text", ke
         ids = encode_batch(piece_model(model), texts)
         return [pc.list_value_length(ids).cast(pa.int64()), ids]
 
-    return with_text_columns(docs, text_column, "n_tokens long, ids array<int>", encode, keep)
+    return with_text_columns(docs, text_column, "n_tokens long, ids array<int>", encode, keep, rows=1000)
 
 
 def decode_ids(encoded: DataFrame, model_file: str, keep: Sequence[str] | None = None) -> DataFrame:

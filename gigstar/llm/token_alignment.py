@@ -149,7 +149,8 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, piece_file: str, text_co
     def align(texts: pa.Array) -> list[pa.Array]:
         return align_batch(byte_level_model(vocabulary), model, texts)
 
-    aligned = written(with_text_columns(docs, text_column, ALIGNED, align, keep), "aligned")
+    # Tables of all tokens take much memory, so few texts are aligned at a time.
+    aligned = written(with_text_columns(docs, text_column, ALIGNED, align, keep, rows=200), "aligned")
     found = aligned.select(F.explode("links").alias("link")).groupBy("link").count().orderBy("link").toArrow()
     link, count = (found[c].to_numpy() for c in ("link", "count"))
     highest = np.zeros(int((link & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
