@@ -2,15 +2,16 @@
 
 Spark's built-in exact ``percentile``/``median`` keeps every distinct value of
 a group in one aggregation buffer; for a global median over billions of rows
-that is one task holding the whole column. This module counts instead, in
-three distributed passes that close in on the values at the wanted ranks
+that is one task holding the whole column. This module counts instead. The
+rows are read once, to count and write each group's distinct values. Three
+passes over these counts close in on the values at the wanted ranks
 floor(q*(n-1)) and ceil(q*(n-1)):
 
 1. rows per magnitude (1024 steps between a number and its double),
 2. rows per slice (2^20 equal ones) of each magnitude that holds a wanted rank,
 3. rows per distinct value of each slice that holds a wanted rank.
 
-Only these counts are ever ordered in a window. Their number is bounded by the
+Only the counts of a pass are ever ordered in a window. Their number is bounded by the
 DOUBLE type and not by the data: about 4 million magnitudes, 1 million slices
 and 8 million values that a slice can hold. Each pass finds its ranks for
 certain, whatever the distribution.
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigstar.operators.joins import sized_side
+from gigstar.session import stage
 
 DEFAULT_ACCURACY = 10_000  # of approximate quantiles
 
@@ -50,6 +52,7 @@ def exact_quantiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     broadcast_targets: bool = True,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` with linear interpolation (position q*(n-1)).
 
@@ -60,16 +63,22 @@ def exact_quantiles(
     never shuffled by group (a group may hold a large share of all rows).
     With ``broadcast_targets`` False, for groups not known to be few, that
     table is written first and Spark broadcasts it only if its size allows.
+    With ``weight_col``, each row stands for that many equal rows; ``df`` is
+    then read by every pass, so it should be a written table.
     """
     probs = [float(q) for q in probs]
     if not probs or any(q < 0.0 or q > 1.0 for q in probs):
         raise ValueError("quantiles must lie in [0, 1]")
     groups = list(group_cols)
     keys = groups or ["_all"]
-    base = df.select(*[F.col(c) for c in groups], F.col(value_col).cast("double").alias("_v"))
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    base = df.select(*[F.col(c) for c in groups], F.col(value_col).cast("double").alias("_v"), weight.cast("long").alias("_w"))
     if not groups:
         base = base.withColumn("_all", F.lit(0))
-    base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v")).withColumn("_m", _magnitude(F.col("_v")))
+    base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    if not weight_col:
+        base = stage(base.groupBy(*keys, "_v").agg(F.sum("_w").alias("_w")), "value-counts")
+    base = base.withColumn("_m", _magnitude(F.col("_v")))
 
     def values_in(found: DataFrame) -> DataFrame:
         found = found.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_m").alias("_t_m"), "_ranks", "_lo", "_hi")
@@ -78,7 +87,7 @@ def exact_quantiles(
         inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
         return base.join(found, [*same, F.col("_m") == F.col("_t_m"), inside])
 
-    sizes = [F.count("*").alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")]
+    sizes = [F.sum("_w").alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")]
     magnitudes = base.groupBy(*keys, "_m").agg(*sizes).withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
     ranks = []
     for q in probs:
@@ -92,7 +101,7 @@ def exact_quantiles(
     slices = values_in(found).groupBy(*keys, "_m", "_ranks", piece.alias("_slice")).agg(*sizes)
     found = _holding_ranks(slices, [*keys, "_m"], "_slice")
 
-    values = values_in(found).groupBy(*keys, "_lo", "_ranks", "_v").agg(F.count("*").alias("_c"))
+    values = values_in(found).groupBy(*keys, "_lo", "_ranks", "_v").agg(F.sum("_w").alias("_c"))
     found = _holding_ranks(values, [*keys, "_lo"], "_v").select(*keys, "_v", F.inline("_ranks"))
     ends = found.groupBy(*keys, "q", "part").agg(
         F.max(F.when(~F.col("upper"), F.col("_v"))).alias("_v0"), F.max(F.when(F.col("upper"), F.col("_v"))).alias("_v1")

@@ -356,23 +356,19 @@ def seasonal_trends(star: Star) -> DataFrame:
 def experience_earnings(star: Star) -> DataFrame:
     """Mean and exact median job earnings by worker experience level.
 
-    The fact rows are joined to the profiles once (broadcast when the
-    profiles are measured small, else a shuffle join in which adaptive
-    execution splits the hot worker's partition) and written, since the
-    counts and both median passes read them; the exact median is then found
-    per level without gathering a level into one task.
+    Jobs are counted per worker and amount before the join to the profiles,
+    so a worker with very many jobs sends few rows. The counts per level and
+    amount are written once; mean and median both follow from them.
     """
-    joined = stage(
-        star.fact.select("worker_id", "earnings_usd")
-        .join(sized_side(star.workers.select("worker_id", "experience_level")), "worker_id")
-        .select("experience_level", "earnings_usd"),
-        "fact-by-experience",
+    amounts = star.fact.filter(F.col("worker_id").isNotNull()).groupBy("worker_id", "earnings_usd").agg(F.count(F.lit(1)).alias("jobs"))
+    joined = amounts.join(star.workers.select("worker_id", "experience_level"), "worker_id")
+    counts = stage(joined.groupBy("experience_level", "earnings_usd").agg(F.sum("jobs").alias("jobs")), "earnings-by-experience")
+    known = F.when(F.col("earnings_usd").isNotNull(), F.col("jobs"))
+    stats = counts.groupBy("experience_level").agg(
+        F.sum("jobs").cast("long").alias("job_count"),
+        F.try_divide(F.sum(F.col("earnings_usd").cast(SUM_DECIMAL) * F.col("jobs")).cast("double"), F.sum(known).cast("double")).alias("avg_earnings"),
     )
-    stats = joined.groupBy("experience_level").agg(
-        F.count(F.lit(1)).cast("long").alias("job_count"),
-        exact_avg("earnings_usd").alias("avg_earnings"),
-    )
-    med = exact_quantiles(joined, "earnings_usd", [0.5], ["experience_level"], broadcast_targets=False)
+    med = exact_quantiles(counts, "earnings_usd", [0.5], ["experience_level"], broadcast_targets=False, weight_col="jobs")
     med = med.select(F.col("experience_level").alias("_lvl"), F.col("value").alias("median_earnings"))
     return stats.join(med, stats["experience_level"].eqNullSafe(med["_lvl"]), "left").select(
         "experience_level", "job_count", "avg_earnings", "median_earnings"
