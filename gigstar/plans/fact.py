@@ -36,14 +36,18 @@ def kept_records(jobs: DataFrame) -> DataFrame:
     return keep_first(_without_nan(jobs), ["job_id"], ["load_seq"]).select(*RAW_COLUMNS)
 
 
-def keyed_records(jobs: DataFrame, platforms: DataFrame, regions: DataFrame, projects: DataFrame) -> DataFrame:
+def keyed_records(jobs: DataFrame, platforms: DataFrame, regions: DataFrame, projects: DataFrame,
+                  with_order: bool = False) -> DataFrame:
     """The first received record of each ``job_id`` with dimension keys and measures only.
 
+    ``with_order`` keeps ``load_seq`` as well.
+
     Keys are looked up where the records are scanned, so that numbers and not
     the raw texts (up to kilobytes each) are shuffled to find the first record.
     """
     keyed = with_date_key(with_dimension_keys(_without_nan(jobs), platforms, regions, projects))
-    return keep_first(keyed.select(*KEYED_COLUMNS, "load_seq"), ["job_id"], ["load_seq"]).drop("load_seq")
+    first = keep_first(keyed.select(*KEYED_COLUMNS, "load_seq"), ["job_id"], ["load_seq"])
+    return first if with_order else first.drop("load_seq")
 
 
 def clean_text(jobs: DataFrame, platforms: DataFrame, regions: DataFrame) -> DataFrame:

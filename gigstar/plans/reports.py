@@ -97,8 +97,12 @@ def _platform_parts(fact: DataFrame) -> DataFrame:
 
 def platform_summary(star: Star) -> DataFrame:
     """Per platform with jobs: counts, earnings, average rate, rating, success and completions."""
-    parts = _platform_parts(star.fact).join(F.broadcast(star.platforms), "platform_id")
-    return parts.select(
+    return platform_summary_of(_platform_parts(star.fact), star.platforms)
+
+
+def platform_summary_of(parts: DataFrame, platforms: DataFrame) -> DataFrame:
+    """The platform summary from sums per ``platform_id``."""
+    return parts.join(F.broadcast(platforms), "platform_id").select(
         "platform_name",
         F.col("total_jobs").cast("long").alias("total_jobs"),
         F.col("_s_earn").cast("double").alias("total_earnings"),
@@ -126,8 +130,12 @@ def _worker_parts(fact: DataFrame) -> DataFrame:
 
 def worker_performance(star: Star) -> DataFrame:
     """Per worker profile with jobs: counts, earnings, averages, completions and gap-day rows."""
-    joined = _worker_parts(star.fact).join(star.workers, "worker_id")
-    return joined.select(
+    return worker_performance_of(_worker_parts(star.fact), star.workers)
+
+
+def worker_performance_of(parts: DataFrame, workers: DataFrame) -> DataFrame:
+    """Worker performance from sums per ``worker_id``."""
+    return parts.join(workers, "worker_id").select(
         "worker_id", "experience_level", "primary_skill",
         F.col("total_jobs").cast("long").alias("total_jobs"),
         F.col("_s_earn").cast("double").alias("total_earnings"),
@@ -147,10 +155,15 @@ def regional_analysis(star: Star) -> DataFrame:
         _dec_sum("earnings_usd").alias("_s_earn"), F.count("earnings_usd").alias("_n_earn"),
         _dec_sum("hourly_rate").alias("_s_rate"), F.count("hourly_rate").alias("_n_rate"),
         _dec_sum("client_rating").alias("_s_rating"), F.count("client_rating").alias("_n_rating"),
-    ).join(F.broadcast(star.regions), "region_id")
+    )
+    return regional_analysis_of(parts, star.regions)
+
+
+def regional_analysis_of(parts: DataFrame, regions: DataFrame) -> DataFrame:
+    """The regional analysis from sums per ``region_id``."""
     avg = _from_parts("_s_earn", "_n_earn")
     idx = F.col("cost_of_living_index")
-    return parts.select(
+    return parts.join(F.broadcast(regions), "region_id").select(
         "region", "cost_of_living_index",
         F.col("total_jobs").cast("long").alias("total_jobs"),
         F.col("_s_earn").cast("double").alias("total_earnings"),
