@@ -31,3 +31,14 @@ def date_key(d: str | Column) -> Column:
     """Integer ``yyyyMMdd`` key of a date column (null stays null)."""
     d = _col(d)
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / 86_400_000_000).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def key_to_day(date_id: str | Column) -> Column:
+    """The date named by an integer ``yyyyMMdd`` key of a real day."""
+    return F.to_date(_col(date_id).cast("string"), "yyyyMMdd")

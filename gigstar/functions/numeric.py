@@ -25,7 +25,10 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Sum that skips nulls, computed exactly in decimal and returned as DOUBLE."""
+    """Sum that skips nulls, computed exactly in decimal and returned as DOUBLE.
+
+    Each value is rounded to four decimals first; an infinite value makes the sum null.
+    """
     return F.sum(_col(c).cast(SUM_DECIMAL)).cast("double")
 
 

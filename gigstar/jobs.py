@@ -189,6 +189,27 @@ def earnings_prediction(spark: SparkSession, tables_dir: str, cutoff: str = "202
     return predict_later_jobs(raw, kept_jobs(raw), cutoff)
 
 
+def suggest_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored name that each unmatched platform, region or project text probably means."""
+    from gigstar.plans.suggestions import suggest_names
+
+    return suggest_names(raw_tables(spark, tables_dir))
+
+
+def reports_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly report as it stood at each past month end."""
+    from gigstar.plans.as_known import reports_as_known
+
+    return reports_as_known(raw_tables(spark, tables_dir))
+
+
+def same_worker_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What platforms pay the same worker for the same kind of work, relative to each other."""
+    from gigstar.plans.fair_pay import same_worker_pay
+
+    return same_worker_pay(spark, raw_tables(spark, tables_dir))
+
+
 # --- the fact and its reports ---------------------------------------------------------
 
 def build_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,6 +260,30 @@ check_violations = _report(quality.check_violations)
 enforce_constraints = _report(quality.enforce_constraints)
 
 
+def worker_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long workers stay, per experience level, with those still active taken into account."""
+    from gigstar.plans.activity import worker_survival
+
+    return worker_survival(star(spark, tables_dir))
+
+
+def active_workers_by_period(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a small summary of each month's workers, then answer every run of months from the summaries."""
+    from gigstar.plans.activity import active_workers_by_period, monthly_worker_summaries
+
+    path = f"{_out(spark, out_dir, 'activity')}/monthly_workers-{uuid.uuid4().hex[:12]}"
+    monthly_worker_summaries(star(spark, tables_dir)).coalesce(1).write.parquet(path)
+    return active_workers_by_period(spark.read.parquet(path))
+
+
+def fact_layout_by_day_and_worker(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fact for lookups by day and by worker; the files that each lookup reads."""
+    from gigstar.plans.fact_layout import files_to_read, write_by_day_and_worker
+
+    path = f"{_out(spark, out_dir, 'layout')}/by-day-and-worker-{uuid.uuid4().hex[:12]}"
+    return files_to_read(write_by_day_and_worker(build_fact(spark, tables_dir), path))
+
+
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five fact rows with the smallest job_id."""
     return reports.preview_rows(build_fact(spark, tables_dir), "job_id", 5)

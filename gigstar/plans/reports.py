@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigstar.functions.numeric import SUM_DECIMAL, exact_avg, exact_sum
-from gigstar.operators.joins import sized_side
 from gigstar.operators.quantiles import exact_quantiles
 from gigstar.session import stage
 
@@ -56,14 +55,14 @@ def job_earnings_detailed(star: Star) -> DataFrame:
 
     All joins keep unmatched fact rows; dimension ids come from the dimension
     side, so they are null when unmatched. The fixed lookup tables are
-    broadcast; the worker dimension grows with the data, so it is broadcast
-    only when its measured size allows, else joined by shuffle with adaptive
-    skew splitting for a hot worker.
+    broadcast; the worker dimension grows with the data, so Spark broadcasts
+    it only if its size allows, else it is joined by shuffle with adaptive
+    skew splitting for a hot worker. Nothing is written.
     """
     f = star.fact.alias("f")
     d = F.broadcast(star.calendar.select("date_id", "full_date", "year", "quarter", "month_name",
                                          "day_of_week", "is_weekend")).alias("d")
-    w = sized_side(star.workers).alias("w")
+    w = star.workers.alias("w")
     p = F.broadcast(star.platforms).alias("p")
     r = F.broadcast(star.regions).alias("r")
     j = F.broadcast(star.projects).alias("j")

@@ -16,7 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gigstar import schemas
@@ -121,12 +121,19 @@ class TableSet:
 
         Rows are range-partitioned on (date_id, worker_id, job_id) and each
         partition is sorted, so a task writes files for one or two months
-        with narrow value ranges. The job id makes every key distinct, so
+        with narrow value ranges. The month leads the order, so that the
+        writer needs no sort of its own, which would undo this one. The job id makes every key distinct, so
         even one worker's busiest day can be split between tasks.
         """
         order = ["date_id", "worker_id", "job_id"]
         stamped = with_audit_columns(fact, at, updated=False).withColumn("date_month", month_key())
-        return self.append(stamped.repartitionByRange(*order).sortWithinPartitions(*order), FACT_TABLE, ["date_month"])
+        return self.append(stamped.repartitionByRange(*order).sortWithinPartitions("date_month", *order), FACT_TABLE, ["date_month"])
+
+    def remove(self) -> None:
+        """Delete the folder and forget its tables."""
+        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def analyze(self, table: str) -> None:
         """Record the table's row count and per-column statistics for the optimizer."""
@@ -136,15 +143,19 @@ class TableSet:
 class Warehouse:
     """The current release of the star, its report views and the run log, under one location.
 
-    Opening a location changes nothing there. One writer at a time is assumed;
-    readers keep the release that they opened until they open it again.
+    Opening a location changes nothing there. ``release`` opens an earlier
+    load that has not expired. One writer at a time is assumed; readers keep
+    the release that they opened until they open it again.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, release: int | None = None) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        releases = _stored(spark, f"{self.location}/releases", RELEASES)
-        last = releases.orderBy(F.desc("release")).first() if releases is not None else None
+        self._made: dict[int, TableSet] = {}
+        opened = [r for r in self.releases() if release in (None, r.release)]
+        if release is not None and not opened:
+            raise ValueError(f"release {release} does not exist or has expired")
+        last = opened[-1] if opened else None
         self.release = last.release if last else 0
         # Appends to a warehouse without a release go to a folder of their own.
         self.tables = TableSet(spark, f"{self.location}/{last.folder if last else 'appended'}")
@@ -152,6 +163,31 @@ class Warehouse:
         if all(self.exists(t) for t in schemas.STAR_TABLES):
             self.register_views()
 
+    def releases(self) -> list[Row]:
+        """Number and folder of every load that can be opened, oldest first."""
+        made, gone = (_stored(self.spark, f"{self.location}/{name}", RELEASES) for name in ("releases", "expired"))
+        if made is None:
+            return []
+        return (made if gone is None else made.join(gone, "release", "left_anti")).orderBy("release").collect()
+
+    def expire_releases(self, keep: int) -> list[int]:
+        """Remove all but the newest ``keep`` releases; returns the numbers of those removed.
+
+        Only releases that this object has loaded are removed, as in a service
+        that refreshes the warehouse again and again. Those of earlier sessions
+        stay; ``releases`` names their folders. No release shares files with
+        another. A release is entered as expired before its files go, so
+        nobody opens it half removed. The run log stays whole.
+        """
+        if keep < 1:
+            raise ValueError("at least one release must stay")
+        old = [r for r in self.releases()[:-keep] if r.release in self._made]
+        if old:
+            self.spark.createDataFrame(old, RELEASES).coalesce(1).write.mode("append").parquet(f"{self.location}/expired")
+        for r in old:
+            self._made.pop(r.release).remove()
+        return [r.release for r in old]
+
     def name(self, table: str) -> str:
         return self.tables.name(table)
 
@@ -182,10 +218,11 @@ class Warehouse:
         for table, df in star.tables().items():
             counts[table] = new.load_fact(df, at) if table == FACT_TABLE else new.load_dimension(table, df, at)
             new.analyze(table)
-        release = self.release + 1
+        release = max((r.release for r in self.releases()), default=0) + 1
         self.spark.createDataFrame([(release, folder)], RELEASES).coalesce(1).write.mode("append").parquet(
             f"{self.location}/releases")
         self.release, self.tables = release, new
+        self._made[release] = new
         return counts
 
     def star(self) -> Star:
@@ -203,10 +240,15 @@ class Warehouse:
             fn(stored).createOrReplaceTempView(name)
         return list(VIEWS)
 
-    def full_refresh(self, star: Star, at: dt.datetime | None = None) -> DataFrame:
-        """Replace the six tables, register the views; returns ``table_name, record_count``."""
+    def full_refresh(self, star: Star, at: dt.datetime | None = None, keep: int | None = None) -> DataFrame:
+        """Replace the six tables, register the views; returns ``table_name, record_count``.
+
+        With ``keep``, older releases then expire (see ``expire_releases``).
+        """
         counts = self.replace_star(star, at)
         self.register_views()
+        if keep is not None:
+            self.expire_releases(keep)
         rows = [(t, counts[t]) for t in schemas.STAR_TABLES]
         return self.spark.createDataFrame(rows, "table_name string, record_count bigint")
 

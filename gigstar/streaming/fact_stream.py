@@ -66,7 +66,9 @@ def read_store(spark: SparkSession, out_dir: str, before_batch: int | None = Non
     """Kept-record candidates written so far (optionally only by earlier batches)."""
     try:
         store = spark.read.schema(STORE_SCHEMA).parquet(_store_path(out_dir))
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before_batch is not None:
         store = store.filter(F.col("batch") < before_batch)
