@@ -35,6 +35,7 @@ from gigstar.functions.numeric import nan_to_null
 from gigstar.operators.dedup import keep_first
 from gigstar.operators.joins import sized_side
 from gigstar.plans import fact as factplan
+from gigstar.plans.incremental import FactStore
 from gigstar.sources.tables import conform_to_schema
 
 RAW_COLUMNS = [f.name for f in schemas.RAW_JOBS.fields]
@@ -165,7 +166,8 @@ def start_ingest(
 
     Every ``interval`` the new files are processed as one micro-batch and the
     fact is rebuilt from the kept-record store. Stop it with ``query.stop()``;
-    starting again with the same checkpoint resumes where it stopped.
+    starting again with the same checkpoint resumes where it stopped. For
+    large stores use ``extend_store``, which does not rebuild anything.
     """
     ensure_store(spark, out_dir)
 
@@ -180,3 +182,28 @@ def start_ingest(
         .trigger(processingTime=interval)
         .start()
     )
+
+
+def extend_store(
+    spark: SparkSession,
+    landing_dir: str,
+    store: FactStore,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    max_files_per_trigger: int = 100,
+):
+    """Start a query that takes each micro-batch into an incremental store; returns the StreamingQuery.
+
+    Only the new records and the totals of the store are read, so a batch
+    costs about the same however large the fact has become. A batch that is
+    replayed after a stop changes nothing. Without ``interval``, the query ends once
+    all records that have landed are in.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        store.load(batch, f"batch {batch_id}")
+        batch.unpersist()
+
+    writer = job_record_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(on_batch)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()

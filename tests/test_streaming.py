@@ -71,3 +71,44 @@ def test_long_running_ingest_stops_and_resumes(spark):
     fact = spark.read.parquet(f"{out}/fact_job_earnings")
     expected = factplan.build(t.jobs, t.platforms, t.regions, t.projects).fact
     assert sorted(fact.select(*expected.columns).collect()) == sorted(expected.collect())
+
+
+def test_incremental_store_follows_the_stream(spark, tmp_path):
+    from gigstar.plans.incremental import FactStore
+    from gigstar.streaming.fact_stream import extend_store
+
+    t = edge_tables(spark)
+    landing, store = str(tmp_path / "landing"), FactStore(spark, str(tmp_path / "store"), t)
+    for rows in (JOBS[:6], JOBS[6:]):
+        _land(spark, rows, landing)
+        for _ in range(2):  # the second run finds nothing new
+            extend_store(spark, landing, store, str(tmp_path / "checkpoint")).awaitTermination()
+    expected = factplan.build(t.jobs, t.platforms, t.regions, t.projects).fact
+    assert sorted(store.fact().collect()) == sorted(expected.collect())
+    assert store.loads().count() == 2
+
+
+def test_alerts_come_once_after_the_day(spark, tmp_path):
+    from gigstar.streaming.quality_alerts import end_day, watch_available
+
+    # Made-up records: on day 1, two of three lack a worker (one is sent twice); day 2 has no fault but a late work day.
+    t = edge_tables(spark)
+    base = list(JOBS[1])
+
+    def record(seq, day, hour, worker="F1"):
+        row = base.copy()
+        row[0], row[1], row[16], row[17] = seq, worker, seq, dt.datetime(2025, 5, day, hour, tzinfo=dt.timezone.utc)
+        return tuple(row)
+
+    places = [str(tmp_path / n) for n in ("landing", "alerts", "checkpoint")]
+    lookups = Lookups(t.platforms, t.regions, t.projects)
+    seen = []
+    for rows in ([record(1, 1, 0), record(2, 1, 9, None), record(2, 1, 9, None)], [record(3, 1, 23, None)], [record(4, 2, 12)], [record(5, 3, 12, None)]):
+        _land(spark, rows, places[0])
+        seen.append(sorted(map(tuple, watch_available(spark, *places, lookups).collect())))
+    first = (dt.date(2025, 5, 1), "null_worker_id", 2, 3)
+    assert seen == [[], [], [first], [first]]
+    end_day(spark, places[0], dt.datetime(2025, 5, 4, 2, tzinfo=dt.timezone.utc))
+    last = (dt.date(2025, 5, 3), "null_worker_id", 1, 1)
+    for _ in range(2):
+        assert sorted(map(tuple, watch_available(spark, *places, lookups).collect())) == [first, last]

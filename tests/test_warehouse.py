@@ -195,3 +195,59 @@ def test_set_aside_rows_and_the_rest_make_up_the_star(spark):
     known = {r.worker_id for r in split.star.workers.collect()}
     lost = {str(r.job_id) for r in star.fact.collect() if r.worker_id not in known}
     assert lost <= {r.row_key for r in split.set_aside.filter("table_name = 'fact_job_earnings'").collect()}
+
+
+def files_below(folder: str) -> set[Path]:
+    return {p for p in Path(folder).rglob("*") if p.is_file()}
+
+
+def test_old_releases_expire(spark, valid_star):
+    wh = new_wh(spark)
+    for n in range(1, 5):
+        star = replace(valid_star, fact=valid_star.fact.filter(F.col("job_id") <= n))
+        load_warehouse(wh, star, AT)
+        if n == 2:
+            reader = Warehouse(spark, wh.location)
+            expected = sorted(reader.table("fact_job_earnings").collect())
+        if n > 1:
+            assert wh.expire_releases(2) == ([n - 2] if n > 2 else [])
+        if n == 3:  # release 2 is no longer the current one, but still open
+            assert sorted(reader.table("fact_job_earnings").collect()) == expected
+    assert [r.release for r in wh.releases()] == [3, 4] and wh.expire_releases(2) == []
+    folders = {p.name for p in Path(wh.location).iterdir() if p.name.startswith("release-")}
+    assert folders == {r.folder for r in wh.releases()} and wh.run_log().count() == 4
+    assert [Warehouse(spark, wh.location, n).table("fact_job_earnings").agg(F.max("job_id")).first()[0] for n in (3, 4)] == [3, 4]
+    with pytest.raises(ValueError, match="expired"):
+        Warehouse(spark, wh.location, 1)
+    # Another session did not load them, so it removes nothing.
+    assert Warehouse(spark, wh.location).expire_releases(1) == []
+
+
+def test_opening_writes_nothing(spark, valid_star):
+    wh = new_wh(spark)
+    wh.full_refresh(valid_star, AT)
+    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = files_below(wh.location), files_below(shared)
+    Warehouse(spark, wh.location).relation_counts()
+    assert (files_below(wh.location), files_below(shared)) == before
+
+
+def test_files_stay_sorted_when_tasks_spill(tmp_path):
+    code = (
+        "import sys, glob\n"
+        "import pyarrow.parquet as pq\n"
+        "from pyspark.sql import functions as F\n"
+        "from gigstar import schemas\n"
+        "from gigstar.session import build_session\n"
+        "from gigstar.plans.warehouse import TableSet\n"
+        "spark = build_session(master='local[2]', conf={'spark.sql.warehouse.dir': sys.argv[1] + '/catalog', 'spark.sql.shuffle.partitions': '2',\n"
+        "                                               'spark.shuffle.spill.numElementsForceSpillThreshold': '50'})\n"
+        "fact = spark.range(6000).select('id', F.concat(F.lit('F'), F.pmod(F.hash('id'), F.lit(50))).alias('w'), (20250101 + F.pmod(F.hash('id', F.lit(1)), F.lit(3)) * 100 + F.pmod(F.xxhash64('id'), F.lit(28))).cast('int').alias('d'))\n"
+        "fact = fact.select(*[{'job_id': F.col('id'), 'worker_id': F.col('w'), 'date_id': F.col('d')}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.FACT.fields])\n"
+        "TableSet(spark, sys.argv[1] + '/tables').load_fact(fact)\n"
+        "files = glob.glob(sys.argv[1] + '/tables/fact_job_earnings/*/*.parquet')\n"
+        "held = [list(zip(*pq.ParquetFile(f).read(['date_id', 'worker_id']).to_pydict().values())) for f in files]\n"
+        "print('ROWS', sum(map(len, held)), 'UNSORTED', sum(h != sorted(h) for h in held))\n"
+    )
+    run = subprocess.run([sys.executable, "-c", code, str(tmp_path)], cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert "ROWS 6000 UNSORTED 0" in run.stdout, run.stderr[-2000:]
