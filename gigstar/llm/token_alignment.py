@@ -119,6 +119,7 @@ def align_batch(own: ByteLevelModel, piece_file: bytes, texts: pa.Array) -> list
     links = a["id"].to_numpy()[of_a] << 32 | b["id"].to_numpy()[of_b]
     bounds = np.searchsorted(doc[of_a], np.arange(len(held) + 1))
     counts = [np.array([len(x) for x in ids], np.int64) for ids in (a_ids, b_ids)]
+    pa.default_memory_pool().release_unused()
     return [*map(pa.array, (*counts, np.diff(bounds), shared)), pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(links))]
 
 
@@ -150,7 +151,7 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, piece_file: str, text_co
         return align_batch(byte_level_model(vocabulary), model, texts)
 
     # Tables of all tokens take much memory, so few texts are aligned at a time.
-    aligned = written(with_text_columns(docs, text_column, ALIGNED, align, keep, rows=200), "aligned")
+    aligned = written(with_text_columns(docs, text_column, ALIGNED, align, keep, rows=40), "aligned", block_mb=16)
     found = aligned.select(F.explode("links").alias("link")).groupBy("link").count().orderBy("link").toArrow()
     link, count = (found[c].to_numpy() for c in ("link", "count"))
     highest = np.zeros(int((link & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
