@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gigstar.llm.byte_pairs import SPLIT_PATTERN
 from gigstar.llm.columns import with_text_columns
-from gigstar.llm.sentence_pieces import encode_batch, piece_model
+from gigstar.llm.sentence_pieces import PieceModel, encode_batch, piece_model
 from gigstar.llm.storage import written
 
 ALIGNED = "n_a long, n_b long, n_groups long, n_overlaps long, groups string, links array<long>"
@@ -52,6 +52,12 @@ def byte_level_model(vocabulary: bytes) -> ByteLevelModel:
     return ByteLevelModel(vocabulary)
 
 
+@functools.lru_cache(maxsize=4)
+def token_sizes(model: ByteLevelModel | PieceModel) -> np.ndarray:
+    """Bytes of each token."""
+    return np.array([len(token) for token in model.surface], np.int64)
+
+
 def token_table(ids: list[np.ndarray], sizes: np.ndarray) -> pd.DataFrame:
     """All tokens of a batch: document, id, first byte and the byte after the last one, counted over the batch."""
     flat = np.concatenate([np.zeros(0, np.int64), *ids])
@@ -107,7 +113,7 @@ def align_batch(own: ByteLevelModel, piece_file: bytes, texts: pa.Array) -> list
         raw = f" {text}".encode()
         if any(b"".join(model.surface[ids[k]].tolist()) != raw for model, ids in ((own, a_ids), (pieces, b_ids))):
             a_ids[k] = b_ids[k] = np.zeros(0, np.int64)
-    a, b = (token_table(ids, np.array([len(x) for x in model.surface], np.int64)) for model, ids in ((own, a_ids), (pieces, b_ids)))
+    a, b = (token_table(ids, token_sizes(model)) for model, ids in ((own, a_ids), (pieces, b_ids)))
     of_a, of_b = overlaps(a, b)
     doc, a_end, b_end = (t[c].to_numpy() for t, c in ((a, "doc"), (a, "end"), (b, "end")))
     shared = np.bincount(doc[of_a], minlength=len(held))
