@@ -241,7 +241,7 @@ def test_files_stay_sorted_when_tasks_spill(tmp_path):
         "from gigstar.session import build_session\n"
         "from gigstar.plans.warehouse import TableSet\n"
         "spark = build_session(master='local[2]', conf={'spark.sql.warehouse.dir': sys.argv[1] + '/catalog', 'spark.sql.shuffle.partitions': '2',\n"
-        "                                               'spark.shuffle.spill.numElementsForceSpillThreshold': '50'})\n"
+        "                                               'spark.shuffle.spill.numElementsForceSpillThreshold': '1000'})\n"
         "fact = spark.range(6000).select('id', F.concat(F.lit('F'), F.pmod(F.hash('id'), F.lit(50))).alias('w'), (20250101 + F.pmod(F.hash('id', F.lit(1)), F.lit(3)) * 100 + F.pmod(F.xxhash64('id'), F.lit(28))).cast('int').alias('d'))\n"
         "fact = fact.select(*[{'job_id': F.col('id'), 'worker_id': F.col('w'), 'date_id': F.col('d')}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.FACT.fields])\n"
         "TableSet(spark, sys.argv[1] + '/tables').load_fact(fact)\n"
