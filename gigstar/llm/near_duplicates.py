@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigstar.llm.components import connected_components
@@ -24,6 +24,9 @@ SIMILARITY = 80
 FREQUENT = 1_000_000
 FREQUENT_AT_LEAST = 8
 
+#: Columns of a set's sketch: 1024 bits, each the parity of how many shingles fall on it.
+SKETCH = [f"w{k}" for k in range(16)]
+
 _DOCS = 1 << 11  # documents in a slice; their number fits beside a 53-bit shingle in 64 bits
 _U = np.uint64
 
@@ -107,6 +110,29 @@ def signatures(shingles: np.ndarray, repeated: np.ndarray, frequent: np.ndarray)
     return np.unique(np.concatenate(found))
 
 
+def sketch(mixed: np.ndarray) -> np.ndarray:
+    """The sketch of a set, given as well mixed hashes."""
+    odd = np.bincount((mixed >> _U(54)).astype(np.int64), minlength=64 * len(SKETCH)) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def may_be_similar() -> Column:
+    """Whether the sketches of sets ``x`` and ``y`` let them be similar.
+
+    Shingles that both sets have leave no trace in the difference of their
+    sketches, so it has at most as many bits as there are shingles in only one
+    of the sets. Similar sets have few of these. No similar pair is ruled out.
+    """
+    apart = " + ".join(f"bit_count(x.{w} ^ y.{w})" for w in SKETCH)
+    return F.expr(f"{100 + SIMILARITY} * ({apart}) <= {100 - SIMILARITY} * (x.size + y.size)")
+
+
+def possible_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of set ids that their sketches don't rule out."""
+    x, y = sketches.alias("x"), sketches.alias("y")
+    return pairs.join(x, F.col("a") == F.col("x.set")).join(y, (F.col("b") == F.col("y.set")) & may_be_similar()).select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids whose sets, from ``sets`` (``set``, ``shingles``), are similar."""
 
@@ -151,7 +177,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     signature, all are first compared only with a center, one of those with
     the fewest shingles of their own, which are the closest to the original of a
     group of copies. Only sets that this leaves in different components are
-    then compared with each other, unless their sizes and own shingles rule a link out. So no link
+    then compared with each other, unless their sizes, own shingles or sketches rule a link out. So no link
     between components is missed, and groups of copies do not form all pairs.
 
     Null texts and texts without words have empty sets and link with nothing.
@@ -195,27 +221,29 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
                 repeated = repeats.value(shingles) & repeats_here.value(mixed)
                 often = repeated & (frequent.value[np.searchsorted(frequent.value, mixed)] == mixed)
                 if len(found := signatures(shingles, repeated, often)):
-                    rows.append((name, len(shingles), int((~repeated).sum()), found.view(np.int64), stored.as_py()))
-            columns = zip(*rows) if rows else [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()))], ["set", "size", "own", "signatures", "shingles"])
+                    rows.append((name, len(shingles), int((~repeated).sum()), found.view(np.int64), stored.as_py(), *sketch(mixed).tolist()))
+            columns = zip(*rows) if rows else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
-    signed = written(candidates.mapInArrow(sign, "set long, size long, own long, signatures array<long>, shingles binary"), "signatures")
-    sets = signed.select("set", "shingles")
+    kinds = {"set": pa.int64(), "size": pa.int64(), "own": pa.int64(), "signatures": pa.list_(pa.int64()), "shingles": pa.binary(), **dict.fromkeys(SKETCH, pa.int64())}
+    signed = written(candidates.mapInArrow(sign, "set long, size long, own long, signatures array<long>, shingles binary, " + ", ".join(f"{w} long" for w in SKETCH)), "signatures")
+    sets, sketches = signed.select("set", "shingles"), signed.select("set", "size", *SKETCH)
     members = signed.select("set", "size", "own", F.explode("signatures").alias("signature"))
     center = F.min(F.struct(F.floor(25 * F.col("own") / F.col("size")).alias("level"), "set"))["set"].alias("center")
     groups = members.groupBy("signature").agg(center, F.count("*").alias("n"), F.min("size").alias("smallest")).filter("n > 1")
     met = members.join(groups, "signature").filter(_can_link("size", "greatest(smallest, size - own)", "size - own"))
     met = written(met.select(*members.columns, "center"), "signature-groups")
     pairs = met.filter("set != center").select(F.least("set", "center").alias("a"), F.greatest("set", "center").alias("b")).distinct()
-    links = written(similar_pairs(pairs, sets), "similar-pairs")
+    links = written(similar_pairs(possible_pairs(pairs, sketches), sets), "similar-pairs")
     roots = connected_components(links)
 
     placed = met.join(roots.withColumnRenamed("node", "set"), "set", "left").select(*members.columns, F.coalesce("root", "set").alias("root"))
     open_groups = placed.groupBy("signature").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 < r2").select("signature")
-    placed = written(placed.join(open_groups, "signature").join(signed.select("set", "signatures"), "set"), "open-groups")
+    placed = written(placed.join(open_groups, "signature").join(signed.select("set", "signatures", *SKETCH), "set"), "open-groups")
     x, y = placed.alias("x"), placed.alias("y")
     possible = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.root") != F.col("y.root"))
     possible &= F.expr(_can_link("x.size", "y.size", "least(x.size - x.own, y.size - y.own)"))
+    possible &= may_be_similar()
     possible &= F.expr("array_intersect(x.signatures, y.signatures)[0] = x.signature")  # each pair once, whatever it shares
     more_pairs = x.join(y, possible).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
     more = written(similar_pairs(more_pairs, sets), "similar-pairs")
