@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gigstar.llm.names import free_names
 from gigstar.llm.storage import written
 
 #: Sort keys have this many bits, so that they are never negative.
@@ -82,15 +83,18 @@ def histogram_sort(rows: DataFrame, shards: int, key: str = "key", size: str = "
     exchange; so no task handles a whole shard of a large table.
 
     Null keys count as 0 and null sizes as 0. An empty table gives an empty
-    result. Repeated rows each get a slot. All columns are kept.
+    result. Repeated rows each get a slot. All columns are kept, but for
+    earlier ones named ``shard`` or ``slot``, which are replaced.
     """
+    rows = rows.drop("shard", "slot")
     rows = written(rows.withColumns({key: F.coalesce(key, F.lit(0)), size: F.coalesce(size, F.lit(0))}), "sort-keys")
     n, total = rows.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
     pieces = max(1, -(-n // (shards * part_rows)))
     splitters = find_splitters(rows, shards * pieces, total // (shards * pieces * 1000), key, size)
-    parts = rows.withColumn("part", part_of(key, splitters))
-    before = parts.groupBy("part").agg(F.count("*").alias("n")).withColumn("shard", F.floor(F.col("part") / pieces).cast("int"))
-    before = before.select("part", "shard", (F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")).alias("before"))
-    within = F.row_number().over(Window.partitionBy("part").orderBy(key, *[c for c in rows.columns if c != key and rows.schema[c].dataType.typeName() != "map"]))
-    numbered = parts.withColumn("within", within).join(F.broadcast(before), "part")  # one row per part
-    return numbered.select(*(F.col(c) for c in rows.columns), "shard", (F.col("before") + F.col("within") - 1).alias("slot"))
+    part, before, within = free_names(rows.columns, "part", "before", "within")
+    parts = rows.withColumn(part, part_of(key, splitters))
+    starts = parts.groupBy(part).agg(F.count("*").alias("n")).withColumn("shard", F.floor(F.col(part) / pieces).cast("int"))
+    starts = starts.select(part, "shard", (F.sum("n").over(Window.partitionBy("shard").orderBy(part)) - F.col("n")).alias(before))
+    number = F.row_number().over(Window.partitionBy(part).orderBy(key, *[c for c in rows.columns if c != key and rows.schema[c].dataType.typeName() != "map"]))
+    numbered = parts.withColumn(within, number).join(F.broadcast(starts), part)  # one row per part
+    return numbered.select(*(F.col(c) for c in rows.columns), "shard", (F.col(before) + F.col(within) - 1).alias("slot"))
