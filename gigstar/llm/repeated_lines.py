@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from gigstar.llm.names import free_names
+from gigstar.llm.storage import written
 from gigstar.llm.text_arrays import LOWER
 
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -36,10 +38,16 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, min_documents: in
     smallest id. All other lines keep their order.
 
     Null and empty texts are one empty line and become empty. Rows with equal
-    ids are one document. Rows without an id are returned unchanged. Line
-    hashes are combined before they are shuffled, so a line that a third of
-    all documents share costs one row per task there.
+    ids are one document. Rows without an id are returned unchanged. Earlier
+    columns named like a new one are replaced.
+
+    Line hashes are combined before they are shuffled, so a line that a third
+    of all documents share costs one row per task there. The shared lines are
+    written before the documents look them up: Spark then knows their size,
+    sends them to every task if they are few, and can otherwise split the
+    lookups of a frequent line.
     """
+    docs = docs.drop("n_lines", "n_dropped")
     counted = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter("id is not null")
     kind = docs.schema[id_column].dataType.simpleString()
 
@@ -54,10 +62,10 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, min_documents: in
 
     lines = counted.mapInArrow(hashes, f"id {kind}, line binary")
     shared = lines.groupBy("line").agg(F.count_distinct("id").alias("n"), F.min("id").alias("first")).filter(F.col("n") >= min_documents)
+    shared = written(shared.select("line", "first"), "shared-lines")
     dropped = lines.join(shared, "line").filter(F.col("id") != F.col("first")).groupBy("id").agg(F.collect_set("line").alias("lines"))
 
-    taken = set(docs.columns)
-    own_id, own_lines = (next(n for n in (name + "_" * k for k in range(99)) if n not in taken) for name in ("dropped_id", "dropped_lines"))
+    own_id, own_lines = free_names(docs.columns, "dropped_id", "dropped_lines")
     joined = docs.join(dropped.select(F.col("id").alias(own_id), F.col("lines").alias(own_lines)), F.col(id_column) == F.col(own_id), "left").drop(own_id)
     text_at, lines_at, id_at = docs.columns.index(text_column), len(docs.columns), docs.columns.index(id_column)
 
