@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +28,12 @@ _FOLD = np.where(_LETTERS, LOWER, 32).astype(np.uint8)
 
 
 def ngram_counts(texts: pa.Array) -> np.ndarray:
-    """Per text, how many trigrams of its letters fall into each bin; none cross texts."""
-    data, offsets = utf8_bytes(texts)
+    """Per text, how many trigrams of its letters fall into each bin; none cross texts.
+
+    Texts of one or two bytes are taken with a space on both sides.
+    """
+    short = pc.less(pc.binary_length(texts), 3)
+    data, offsets = utf8_bytes(pc.if_else(short, pc.binary_join_element_wise(" ", texts, " ", ""), texts))
     folded = _FOLD[data].astype(np.uint32)
     hashed = ((folded[:-2] * 961 + folded[1:-1] * 31 + folded[2:]) * np.uint32(2654435761)) >> np.uint32(20) if len(data) > 2 else np.zeros(0, np.uint32)
     owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
