@@ -24,6 +24,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(r["n_chars"] == len(r["text"]) and r["n_tokens"] == len(r["ids"]) // 4 > 0 for r in kept.values())
 
 
+def test_columns_named_like_results_and_rows_without_ids_stay(spark, tmp_path):
+    text = " ".join(WORDS)
+    rows = [(1, text, "en", 5, 0.25, 7, "x", 9, None), (None, "another text of " + text[::-1], "en", 5, 0.25, 7, "x", 9, True), (2, text + "!", "en", 5, 0.25, 7, "x", 9, None), (3, text, "en", 5, 0.25, 7, "x", 9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int, score double, n_lines long, items string, n_words int, contaminated boolean")
+    spark.createDataFrame([(1, "no such words here")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage, left in ((corpus_pipeline.known_language, {1, 2, 3, None}), (corpus_pipeline.own_lines, {1, 2, None}), (corpus_pipeline.one_of_each_group, {1, None}), (corpus_pipeline.without_benchmarks, {1, 2, 3, None})):
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns
+        assert {r["doc_id"] for r in got.collect()} == left
+        assert {(r["score"], r["n_lines"], r["items"], r["n_words"]) for r in got.collect()} == {(0.25, 7, "x", 9)}
+
+
 def test_texts_stay_if_no_document_has_a_language_label(spark):
     texts = {1: "some words", 2: "12 34 !!", 3: None, 4: "\u00e9"}
     docs = spark.createDataFrame([(k, t, None) for k, t in texts.items()], "doc_id long, text string, lang string")

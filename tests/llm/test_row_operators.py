@@ -1,9 +1,11 @@
 """Operators whose results can be stated row by row, against plain versions of the same rules."""
 
 import base64
+import gzip
 import hashlib
 import os
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -100,6 +102,19 @@ def test_benchmark_passages_are_cut_out(spark):
     assert [r["contaminated"] for r in empty] == [False] * 3
 
 
+def test_large_benchmarks_are_scanned_in_blocks(spark, docs, monkeypatch):
+    own = [(k, " ".join(WORDS[k : k + 11])) for k in range(5)] + [(7, " ".join(WORDS * 4)), (8, "one two three"), (9, "no such words")]
+    items = spark.createDataFrame(own, "item_id long, text string")
+    monkeypatch.setattr(benchmark_overlap, "ITEM_BYTES", 250)
+    monkeypatch.setattr(benchmark_overlap, "PIECE_WORDS", 20)
+    held = items.selectExpr("cast(item_id as string) item", "text")
+    blocks = list(benchmark_overlap.item_blocks(held, 10))
+    assert 2 < len(blocks) < 9 and all(sum(len(text) for _, text in block) <= 250 for block in blocks)
+    got = benchmark_overlap.find_overlap(docs.withColumn("items", F.lit("x")), items, keep=["doc_id", "id"])
+    assert got.columns == ["doc_id", "id", "n_words", "n_hit", "items", "contaminated"]
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in got.collect()} == plain_overlap(texts(docs), own)
+
+
 def plain_lines(held):
     key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\x0b\x0c\r"))
     where = defaultdict(set)
@@ -121,6 +136,7 @@ def test_repeated_lines(docs, table):
         assert got.columns == [*df.columns, "n_lines", "n_dropped"]
         assert {r["doc_id"]: (r["n_lines"], r["n_dropped"], r["text"]) for r in got.collect()} == plain_lines(texts(df))
     assert repeated_lines.drop_repeated_lines(docs.limit(0)).count() == 0
+    assert repeated_lines.drop_repeated_lines(docs.withColumn("n_lines", F.lit("x"))).columns == [*docs.columns, "n_lines", "n_dropped"]
 
 
 def test_archives_hold_equal_payloads_once(spark, tmp_path):
@@ -138,9 +154,35 @@ def test_archives_hold_equal_payloads_once(spark, tmp_path):
     assert (got[1]["url"], got[2]["url"]) == ("http://a.example/x%20y", None)
 
 
+def test_pages_with_repeated_or_missing_ids(spark, tmp_path):
+    big, other = "big " * 500, "other " * 500
+    pages = [(None, "u", big), (None, "u", "small"), (1, "u", big), (1, "u", other), (2, "u", big), (1, "u", big)]
+    path = str(tmp_path / "archives")
+    web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    got = [(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in web_archives.read_archives(spark, path).collect()]
+    expected = [(None, 2000, "response", None), (None, 5, "response", None), (1, 2000, "revisit", 2), (1, 3000, "response", None), (2, 2000, "response", None), (1, 2000, "revisit", 2)]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_archives_of_large_pages_hold_fewer_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archives, "ARCHIVE_BYTES", 50_000)
+    pages = spark.range(0, 40, 1, 1).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 5000) as html")
+    path = str(tmp_path / "archives")
+    web_archives.write_archives(pages, path)
+    sizes = [len(gzip.decompress(p.read_bytes())) for p in (tmp_path / "archives").glob("*.gz")]
+    assert len(sizes) > 5 and max(sizes) < 100_000
+    assert web_archives.read_archives(spark, path).count() == 40
+
+
 def test_every_page_of_the_table_is_archived(spark):
-    got = {r["page_id"]: r["payload_digest"] for r in queries.page_archives(spark, TABLES).collect()}
-    assert got == {r[0]: hashlib.sha1((r[1] or "").encode()).hexdigest() for r in spark.read.parquet(f"{TABLES}/pages.parquet").select("page_id", "html").collect()}
+    pages = {r[0]: (r[1] or "").encode() for r in spark.read.parquet(f"{TABLES}/pages.parquet").select("page_id", "html").collect()}
+    holder = {html: max(p for p, own in pages.items() if own == html) for html in set(pages.values())}
+    expected = {}
+    for page, html in pages.items():
+        refers = holder[html] if len(html) >= 1000 and holder[html] != page else None
+        expected[page] = (len(html), hashlib.sha1(html).hexdigest(), "revisit" if refers is not None else "response", refers)
+    got = queries.page_archives(spark, TABLES).collect()
+    assert {r["page_id"]: (r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in got} == expected
 
 
 def test_languages_of_documents_not_learned_from(spark):
@@ -155,9 +197,11 @@ def test_mixtures_and_texts_without_letters(spark):
     # two invented languages with sounds of their own
     a, b = "talo mato kala sana " * 30, "brrix zwuv quopf xyzz " * 30
     model = languages.learn_languages(spark.createDataFrame([(a, "aa"), (b, "bb"), (None, "aa"), (b, None)], "text string, lang string"))
-    docs = spark.createDataFrame([(1, a), (2, b), (3, a + b), (4, None), (5, "123 !?"), (6, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, a), (2, b), (3, a + b), (4, None), (5, "123 !?"), (6, ""), (7, "xy"), (8, "z")], "doc_id long, text string")
     got = {r["doc_id"]: r for r in languages.identify_languages(docs, model).collect()}
     assert [got[k]["lang_pred"] for k in (1, 2, 4, 5, 6)] == ["aa", "bb", "und", "und", "und"]
+    words = languages.learn_languages(spark.createDataFrame([("talo ma kala " * 30, "aa"), ("brrix xy z " * 30, "bb")], "text string, lang string"))
+    assert {r["doc_id"]: r["lang_pred"] for r in languages.identify_languages(docs, words).filter("doc_id > 6").collect()} == {7: "bb", 8: "bb"}
     assert got[1]["score"] == 1 and set(got[3]["mixture"]) == {"aa", "bb"} and 0.3 < got[3]["mixture"]["aa"] < 0.7
     nothing = languages.learn_languages(docs.limit(0).withColumn("lang", F.lit("aa")))
     assert {r["lang_pred"] for r in languages.identify_languages(docs, nothing).collect()} == {"und"}
@@ -181,7 +225,39 @@ def test_shards_are_near_equal_and_slots_have_no_gaps(spark):
             assert max(sizes) - min(sizes) < 0.01 * sum(sizes)
 
 
-def test_queries_return_a_row_for_each_document(spark):
-    n = spark.read.parquet(f"{TABLES}/documents.parquet").count()
-    for query in (queries.document_token_counts, queries.benchmark_leaks, queries.shared_lines, queries.document_shards, queries.encoded_documents):
-        assert query(spark, TABLES).select("doc_id").distinct().count() == n
+def test_sharding_keeps_columns_named_like_its_own(spark):
+    rows = spark.range(50).selectExpr("id", "id * 7919 % 50 as key", "id % 3 as size", "'mine' as part", "1.5 as before", "'w' as within", "'old' as shard")
+    got = sharding.histogram_sort(rows, 2, part_rows=10)
+    assert got.columns == ["id", "key", "size", "part", "before", "within", "shard", "slot"]
+    assert {(r["part"], float(r["before"]), r["within"]) for r in got.collect()} == {("mine", 1.5, "w")} and {r["shard"] for r in got.collect()} == {0, 1}
+
+
+def returned(query, spark, *columns):
+    got = query(spark, TABLES).select("doc_id", *columns).collect()
+    assert len(got) == len({r["doc_id"] for r in got})
+    return {r["doc_id"]: tuple(r)[1:] for r in got}
+
+
+def test_what_the_queries_return(spark, table):
+    held = texts(table)
+    pieces = sentencepiece.SentencePieceProcessor(model_file=f"{TOKENIZERS}/piece_bpe_32k.model")
+    ids = {i: pieces.encode(t) for i, t in held.items()}
+    assert returned(queries.document_token_counts, spark, "n_bytes", "n_tokens", "over_limit") == {i: (len(t.encode()), len(ids[i]), len(ids[i]) > 4096) for i, t in held.items()}
+    expected = {i: (len(x), sha(",".join(map(str, x))), sha(pieces.decode(x))) for i, x in ids.items()}
+    assert returned(queries.sentence_piece_ids, spark, "n_tokens", "ids_sha256", "decoded_sha256") == expected
+
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(f"{TOKENIZERS}/byte_bpe_50k.tiktoken", "rb"))}
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ids = {i: np.array(library.encode_ordinary(t), "<u4") for i, t in held.items()}
+    assert returned(queries.encoded_documents, spark, "n_tokens", "ids_sha256", "decoded_sha256") == {i: (len(x), sha(x.tobytes()), sha(held[i])) for i, x in ids.items()}
+
+    items = [tuple(r) for r in spark.read.parquet(f"{TABLES}/benchmark.parquet").select("item_id", "text").collect()]
+    expected = {i: (words, hit, len(names), sha(",".join(names)), hit > 0) for i, (words, hit, names) in plain_overlap(held, items).items()}
+    assert returned(queries.benchmark_leaks, spark, "n_words", "n_hit", "n_items", "items_sha256", "contaminated") == expected
+    assert returned(queries.shared_lines, spark, "n_lines", "n_dropped", "kept_sha256") == {i: (n, gone, sha(kept)) for i, (n, gone, kept) in plain_lines(held).items()}
+
+    crc = {i: zlib.crc32(t.encode()) for i, t in held.items()}
+    got = returned(queries.document_shards, spark, "size", "text_crc32", "law", "grown_shard")
+    assert got == {i: (len(t.encode()) + 1, crc[i], "bytes", None) for i, t in held.items()}
+    got = returned(queries.document_languages, spark, "held_out")
+    assert got == {i: (zlib.crc32(str(i).encode()) % 4 == 2,) for i in held}
