@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigstar.llm.packing import packed, unpacked
-from gigstar.llm.repeat_filter import find_repeated
+from gigstar.llm.repeat_filter import RepeatFilter, find_repeated
 from gigstar.llm.text_arrays import distinct, hash_runs, mix, utf8_bytes
 
 #: Anchors are the smallest hash of 16 bytes within a string of the least length.
@@ -54,14 +54,22 @@ def _hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mix(hashes)
 
 
-def _lowest(data: np.ndarray, whole: int) -> np.ndarray:
-    """For each place, the lowest hash of ``ANCHOR_BYTES`` bytes that starts at it or one of the next ``whole`` - 1."""
-    lowest, width = _hashes(data, ANCHOR_BYTES), 1
-    count = len(lowest) - whole + 1
-    while 2 * width <= whole:
-        lowest = np.minimum(lowest[:-width], lowest[width:])
-        width *= 2
-    return np.minimum(lowest[:count], lowest[whole - width : whole - width + count])
+def _anchored(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of ``ANCHOR_BYTES`` bytes from each place on; for each string of ``least`` bytes its lowest one, and where that first stands."""
+    count, whole = len(data) - least + 1, least - ANCHOR_BYTES + 1
+    hashes, values, places = [], [], []
+    for k in range(0, count, _CACHED):
+        found = _hashes(data[k : k + _CACHED + least - 1], ANCHOR_BYTES)
+        hashes.append(found[:_CACHED] if k + _CACHED < count else found)
+        lowest = found >> _U(16) << _U(16) | np.arange(len(found), dtype=np.uint64)  # of equal hashes the first
+        width, here = 1, len(found) - whole + 1
+        while 2 * width <= whole:
+            lowest = np.minimum(lowest[:-width], lowest[width:])
+            width *= 2
+        lowest = np.minimum(lowest[:here], lowest[whole - width : whole - width + here])
+        values.append(lowest >> _U(16) << _U(16))
+        places.append((lowest & _U(0xFFFF)).astype(np.int64) + k)
+    return np.concatenate(hashes), np.concatenate(values), np.concatenate(places)
 
 
 class Anchors:
@@ -70,22 +78,39 @@ class Anchors:
     Equal strings have equal anchors wherever they stand, so all copies of a
     string can be brought together by anchor. ``starts`` to ``ends`` are the
     bytes that the strings of each run cover.
+
+    An anchor often repeats where the text around it does not. A string reaches
+    further to one side of its anchor than to the other, and its copies share
+    the bytes on that side: its surroundings. With ``anchors``, a filter, only strings
+    with such anchors are kept; with ``surroundings`` only those that pass it too.
     """
 
-    def __init__(self, texts: pa.Array, least: int):
+    def __init__(self, texts: pa.Array, least: int, anchors: RepeatFilter | None = None, surroundings: RepeatFilter | None = None):
         self.data, self.offsets = utf8_bytes(texts)
         count = len(self.data) - least + 1
         whole = least - ANCHOR_BYTES + 1
         none = np.zeros(0, np.int64)
-        self.starts, self.ends, self.owner, self.values = none, none, none, none.astype(np.uint64)
+        self.starts, self.ends, self.owner, self.values, self.around = none, none, none, none.astype(np.uint64), none.astype(np.uint64)
         if count <= 0:
             return
-        lowest = np.concatenate([_lowest(self.data[k : k + _CACHED + least - 1], whole) for k in range(0, count, _CACHED)])
+        hashes, lowest, place = _anchored(self.data, least)
         sizes = np.diff(self.offsets)
         use = np.ones(count, bool)
         for k in np.flatnonzero(sizes):  # strings that would run into the next text
             use[max(self.offsets[k], self.offsets[k + 1] - least + 1) : self.offsets[k + 1]] = False
+        if anchors is not None:
+            use &= anchors(lowest)
         at = np.flatnonzero(use)
+        if anchors is not None and len(at):
+            side = min(whole // 2, ANCHOR_BYTES)
+            begin = place[at] - np.where(place[at] - at >= whole // 2, side, 0)
+            new = np.concatenate([[True], begin[1:] != begin[:-1]])
+            first = begin[new]
+            around = mix(hashes[first] * _RATIO ^ hashes[first + side])
+            if surroundings is None:
+                self.around = self._once_per_text(np.searchsorted(self.offsets, first, side="right") - 1, around)
+            else:
+                at = at[surroundings(around >> _U(11) << _U(11))[np.cumsum(new) - 1]]
         if not len(at):
             return
         lowest = lowest[at]
@@ -100,7 +125,11 @@ class Anchors:
         self.owner = np.searchsorted(self.offsets, self.starts, side="right") - 1
 
     def once_per_text(self) -> np.ndarray:
-        return distinct(self.owner.astype(np.uint64) << _U(53) | self.values >> _U(11)) << _U(11)
+        return self._once_per_text(self.owner, self.values)
+
+    @staticmethod
+    def _once_per_text(owner: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return distinct(owner.astype(np.uint64) << _U(53) | values >> _U(11)) << _U(11)
 
 
 def intervals(shared: np.ndarray, left: np.ndarray, first_doc: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int, int, int]]:
@@ -263,7 +292,7 @@ def find_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", te
     bytes share an anchor; longer passages appear as overlapping repeats.
     ``removable`` gives only ``id``, ``start`` and ``end`` of what an earlier document has.
 
-    Only runs whose anchor occurs in several documents leave their task. The
+    Only runs whose anchor and its surroundings occur in several documents leave their task. The
     text of equal runs is sent once per slice of documents, with the smallest id;
     where runs occur is streamed past the finished suffix array.
 
@@ -286,6 +315,12 @@ def find_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", te
 
     repeated = spark.sparkContext.broadcast(find_repeated(source, anchors, FREQUENT if removable else None))
 
+    def surroundings(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in slices(batch):
+            yield Anchors(part.column(1), least, repeated.value).around
+
+    shared_around = spark.sparkContext.broadcast(find_repeated(source, surroundings))
+
     def sent_rows(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["part", "kind", "packed"])
 
@@ -312,11 +347,11 @@ def find_repeats(docs: DataFrame, least: int = 50, id_column: str = "doc_id", te
             data, offsets = utf8_bytes(batch.column(1))
             rows, pieces = 0, []
             for part in slices(batch):
-                found = Anchors(part.column(1), least)
-                use = repeated.value(found.values >> _U(11) << _U(11))
+                found = Anchors(part.column(1), least, repeated.value, shared_around.value)
+                use = np.ones(len(found.values), bool)
                 if removable:
-                    frequent = use & repeated.value.frequent(found.values)
-                    use &= ~frequent
+                    frequent = repeated.value.frequent(found.values)
+                    use = ~frequent
                     chosen = np.flatnonzero(frequent)
                     for own in np.split(chosen, range(_CACHED, len(chosen), _CACHED)):
                         strings, run, at = strings_of(found.data, found.starts[own], found.ends[own], least)
