@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 #: Values are told apart by this many leading bits; the filter has one bit for each, 32 MB in all.
@@ -46,8 +47,10 @@ def find_repeated(docs: DataFrame, values_of: Callable[[pa.RecordBatch], Iterato
     Tasks send each bucket at most twice per array of values, sorted and
     packed; the receiving tasks keep two bits for each bucket as the rows
     stream by. So neither a frequent value nor a large table needs more
-    memory. As a table outgrows the filter, more values share bits: the
-    filter then lets more through, but never holds back a repeated value.
+    memory. All parts are gathered at once; together they come to at most 32 MB
+    (64 MB with ``frequent``), whatever the table's size. As a table outgrows
+    the filter, more values share bits: the filter then lets more through, but
+    never holds back a repeated value.
 
     With ``frequent``, ``values_of`` yields pairs: the values once per document, and
     all of them. Values with more than ``frequent`` occurrences in all documents are
@@ -79,24 +82,27 @@ def find_repeated(docs: DataFrame, values_of: Callable[[pa.RecordBatch], Iterato
             for part, packed, *further in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                 low = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 3)
                 b = np.pad(low, ((0, 0), (0, 1))).view(np.uint32).ravel() % np.uint32(_PART_SIZE)
-                once, twice = seen.setdefault(part, np.zeros((2, _PART_SIZE), bool))
+                if part not in seen:
+                    seen[part] = np.zeros((2, _PART_SIZE), bool)
+                    counts[part] = np.zeros(_PART_SIZE if frequent is not None else 0, np.uint32)
+                once, twice = seen[part]
                 again = b[1:][b[1:] == b[:-1]]
                 twice[again] = True
                 twice[b[once[b]]] = True
                 once[b] = True
                 for more in further:
-                    count = counts.setdefault(part, np.zeros(_PART_SIZE, np.uint32))
+                    count = counts[part]
                     at, n = np.frombuffer(more.as_buffer(), np.uint32).reshape(2, -1)
                     for places, added in ((b, np.uint32(1)), (again, np.uint32(1)), (at, n)):
                         count[places] = np.minimum(count[places] + added, np.uint32(frequent + 1))
         for part, (_, twice) in seen.items():
             found = [twice] if frequent is None else [twice, counts[part] > frequent]
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([np.packbits(f).tobytes()], pa.binary()) for f in found)], names)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([zstandard.compress(np.packbits(f).tobytes())], pa.binary()) for f in found)], names)
 
     schema = ", ".join(["part int", *(f"{name} binary" for name in names[1:])])
     bits = np.zeros((len(names) - 1, (1 << BITS) // 8), np.uint8)
     size = _PART_SIZE // 8
-    for row in docs.mapInArrow(pack, schema).repartition(_PARTS, "part").mapInArrow(gather, schema).toLocalIterator():
+    for row in docs.mapInArrow(pack, schema).repartition(_PARTS, "part").mapInArrow(gather, schema).collect():
         for held, found in zip(bits, row[1:]):
-            held[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(found, np.uint8)
+            held[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(zstandard.decompress(found), np.uint8)
     return RepeatFilter(bits[0], *map(RepeatFilter, bits[1:]))
