@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gigstar.llm.components import connected_components
 from gigstar.llm.repeat_filter import find_repeated
+from gigstar.llm.set_filter import sets_with_company
 from gigstar.llm.storage import written
 from gigstar.llm.text_arrays import LOWER, byte_class, distinct, hash_runs, mix, runs, utf8_bytes, windows
 
@@ -150,15 +151,18 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
-def _values(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The shingles of each slice of texts, those of equal sets once."""
+def _sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per slice of texts the names and sizes of its different sets, and owner and value of each shingle."""
     for part in _slices(iter([batch])):
         sets = ShingleSets(part.column(1))
-        yield sets.values[np.isin(sets.owner, sets.distinct())]
+        once = np.zeros(len(part), bool)
+        once[sets.distinct()] = True
+        use = once[sets.owner]
+        yield sets.ids, np.where(once, sets.sizes, 0), sets.owner[use], sets.values[use]
 
 
 def _stored_values(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The shingles of stored sets, scrambled so that other values share their bits than before."""
+    """The shingles of stored sets, scrambled."""
     for k in range(0, len(batch), 1000):
         stored = b"".join(x.as_py() for x in batch.column(1).slice(k, 1000))
         yield mix(np.frombuffer(stored, np.uint64))
@@ -186,16 +190,16 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
     context = docs.sparkSession.sparkContext
-    repeats = context.broadcast(find_repeated(source, _values))
+    text_bytes = source.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    company = context.broadcast(sets_with_company(source, text_bytes, _sets, SIMILARITY))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             sets = ShingleSets(part.column(1))
-            own = np.bincount(sets.owner[~repeats.value(sets.values)], minlength=len(part))
             stored: list[bytes | None] = [None] * len(part)
-            for k in sets.distinct():
-                if own[k] <= may_differ(int(sets.sizes[k])):
-                    stored[k] = sets.of(k).tobytes()
+            first = sets.distinct()
+            for k in first[company.value(sets.ids[first])]:
+                stored[k] = sets.of(k).tobytes()
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets.sizes), pa.array(sets.ids), pa.array(stored, pa.binary())], ["id", "n", "set", "shingles"])
 
     described = written(source.mapInArrow(describe, "id long, n long, set long, shingles binary"), "shingle-sets")
@@ -218,7 +222,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
             for name, stored in zip(batch.column(0).to_pylist(), batch.column(1)):
                 shingles = np.frombuffer(stored.as_buffer(), np.uint64)
                 mixed = mix(shingles)
-                repeated = repeats.value(shingles) & repeats_here.value(mixed)
+                repeated = repeats_here.value(mixed)
                 often = repeated & (frequent.value[np.searchsorted(frequent.value, mixed)] == mixed)
                 if len(found := signatures(shingles, repeated, often)):
                     rows.append((name, len(shingles), int((~repeated).sum()), found.view(np.int64), stored.as_py(), *sketch(mixed).tolist()))
