@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigstar.llm.components import connected_components
-from gigstar.llm.repeat_filter import find_repeated
+from gigstar.llm.repeat_filter import bits_for, find_repeated
 from gigstar.llm.set_filter import sets_with_company
 from gigstar.llm.storage import written
 from gigstar.llm.text_arrays import LOWER, byte_class, distinct, hash_runs, mix, runs, utf8_bytes, windows
@@ -204,7 +204,8 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     described = written(source.mapInArrow(describe, "id long, n long, set long, shingles binary"), "shingle-sets")
     candidates = written(described.filter("shingles is not null").groupBy("set").agg(F.first("shingles").alias("shingles")), "candidate-sets")
-    repeats_here = context.broadcast(find_repeated(candidates, _stored_values))
+    n_values = (candidates.agg(F.sum(F.octet_length("shingles").cast("long"))).first()[0] or 0) // 8
+    repeats_here = context.broadcast(find_repeated(candidates, _stored_values, leading=bits_for(n_values)))
 
     def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,7 +244,9 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     placed = met.join(roots.withColumnRenamed("node", "set"), "set", "left").select(*members.columns, F.coalesce("root", "set").alias("root"))
     open_groups = placed.groupBy("signature").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 < r2").select("signature")
-    placed = written(placed.join(open_groups, "signature").join(signed.select("set", "signatures", *SKETCH), "set"), "open-groups")
+    placed = written(placed.join(open_groups, "signature"), "open-groups")
+    theirs = placed.groupBy("set").agg(F.sort_array(F.collect_list("signature")).alias("signatures"))  # only those still open: all would be repeated in every row
+    placed = written(placed.join(theirs, "set").join(signed.select("set", *SKETCH), "set"), "open-sets")
     x, y = placed.alias("x"), placed.alias("y")
     possible = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.root") != F.col("y.root"))
     possible &= F.expr(_can_link("x.size", "y.size", "least(x.size - x.own, y.size - y.own)"))
