@@ -24,6 +24,12 @@ SHARD_DOCS = 1 << 13
 #: Documents that share one upper bound per word.
 BLOCK_DOCS = 128
 
+#: The most frequent words of a shard, up to this many, are scored for many queries at once by a matrix product.
+MATRIX_WORDS = 1024
+
+#: Queries whose scores are estimated together.
+QUERIES_AT_ONCE = 256
+
 #: Words of the queries that are run at a time; the query set is searched in as many blocks as it needs.
 QUERY_WORDS = 4_000_000
 
@@ -64,7 +70,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 class Shard:
-    """A shard's postings of the given words, with their BM25 scores and the largest score per word and block of documents."""
+    """A shard's postings of the given words with their BM25 scores, by word and block of documents."""
 
     def __init__(self, postings: bytes, wanted: np.ndarray, weights: np.ndarray, mean_length: float):
         self.ids, lengths, terms, sizes, docs, times = unpacked(postings, np.int64, np.uint32, np.uint64, np.uint16, np.uint16, np.uint32)
@@ -83,36 +89,56 @@ class Shard:
         self.starts = np.flatnonzero(new)
         self.counts = np.diff(np.append(self.starts, len(word)))
         self.blocks = blocks[self.starts]
-        self.highest = np.maximum.reduceat(self.scores, self.starts) if len(word) else self.scores
-        self.first = np.searchsorted(word[self.starts], np.arange(len(wanted) + 1))
+        self.first = _upto(np.bincount(word[self.starts], minlength=len(wanted)))
         self.n_blocks = -(-len(self.ids) // BLOCK_DOCS)
-
-    def best(self, query: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the documents that may be among the query's ``k`` best, given that ``k`` others reach ``least``.
-
-        The sum of the words' largest scores bounds every document of a
-        block. The most promising block is scored first, which raises the threshold;
-        blocks whose bound stays below it are not summed.
+        held = np.bincount(word, minlength=len(wanted))
+        self.postings = _upto(held)
+        frequent = np.flatnonzero(held * 20 > len(self.ids))
+        frequent = frequent[np.argsort(-held[frequent], kind="stable")[:MATRIX_WORDS]]
+        self.row = np.full(len(wanted), -1, np.int32)
+        self.row[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), len(self.ids)), np.float32)
+        for row, w in enumerate(frequent):
+            at = slice(self.postings[w], self.postings[w + 1])
+            self.matrix[row, self.docs[at]] = self.scores[at]
+        self.slack = (len(frequent) + 4) * 2.0**-23  # no estimate is further off, as all scores are positive
+
+    def estimates(self, queries: list[np.ndarray]) -> np.ndarray:
+        """Scores of all documents for each query, exact but for rounding: at most ``slack`` of the score."""
+        words, owner = np.concatenate(queries), np.repeat(np.arange(len(queries)), [len(q) for q in queries])
+        row = self.row[words]
+        asked = np.zeros((len(queries), len(self.matrix)), np.float32)
+        asked[owner[row >= 0], row[row >= 0]] = 1
+        words, owner = words[row < 0], owner[row < 0]
+        counts = self.postings[words + 1] - self.postings[words]
+        at = expand(self.postings[words], counts)
+        size = len(self.ids)
+        rest = np.bincount(np.repeat(owner * size, counts) + self.docs[at], self.scores[at], len(queries) * size)
+        return rest.reshape(len(queries), size) + asked @ self.matrix
+
+    def best(self, query: np.ndarray, k: int, least: float, estimate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and exact scores of the documents that may be among the query's ``k`` best, given that ``k`` others reach ``least``.
+
+        The query's ``k``-th best estimate in the shard raises the threshold;
+        blocks whose best estimate stays below it are not summed.
         """
+        if len(estimate) > k:
+            least = max(least, float(np.partition(estimate, -k)[-k]) * (1 - 2 * self.slack))
+        bounds = np.maximum.reduceat(estimate, np.arange(0, len(estimate), BLOCK_DOCS)) * (1 + 2 * self.slack)
+        chosen = (bounds >= least) & (bounds > 0)
         low = self.first[query]
         entries = expand(low, self.first[query + 1] - low)
-        bounds = np.bincount(self.blocks[entries], self.highest[entries], self.n_blocks) * (1 + 1e-12)
-        docs, scores = np.zeros(0, np.int64), np.zeros(0)
-        top = bounds.argmax() if len(bounds) else 0
-        for chosen in (np.arange(self.n_blocks) == top, np.arange(self.n_blocks) != top):
-            chosen &= (bounds >= least) & (bounds > 0)
-            if chosen.any():
-                use = entries[chosen[self.blocks[entries]]]
-                at = expand(self.starts[use], self.counts[use])
-                sums = np.bincount(self.docs[at], self.scores[at], len(self.ids))
-                new = np.flatnonzero((sums >= least) & (sums > 0))
-                docs, scores = np.concatenate([docs, new]), np.concatenate([scores, sums[new]])
-                if len(scores) > k:
-                    keep = np.lexsort((self.ids[docs], -scores))[:k]
-                    docs, scores = docs[keep], scores[keep]
-                if len(scores) == k:
-                    least = max(least, float(scores.min()))
-        return self.ids[docs], scores
+        use = entries[chosen[self.blocks[entries]]]
+        at = expand(self.starts[use], self.counts[use])
+        sums = np.bincount(self.docs[at], self.scores[at], len(self.ids))
+        docs = np.flatnonzero((sums >= least) & (sums > 0))
+        keep = np.lexsort((self.ids[docs], -sums[docs]))[:k]
+        return self.ids[docs[keep]], sums[docs[keep]]
+
+
+def _upto(counts: np.ndarray) -> np.ndarray:
+    """Where each of the ranges that follow one another begins, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
 
 
 def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -185,13 +211,16 @@ def _search_block(index: DataFrame, names: np.ndarray, words: list[np.ndarray],
         for batch in batches:
             for postings in batch.column(0):
                 shard = Shard(postings.as_py(), known.value, weights, mean_length)
-                for q, query in enumerate(asked):
-                    docs, scores = best[q]
-                    new_docs, new_scores = shard.best(query, k, float(scores.min()) if len(scores) == k else 0.0)
-                    if len(new_docs):
+                for start in range(0, len(asked), QUERIES_AT_ONCE):
+                    estimates = shard.estimates(asked[start : start + QUERIES_AT_ONCE])
+                    highest = estimates.max(axis=1) * (1 + 2 * shard.slack)
+                    least = np.array([s.min() if len(s) == k else 0.0 for _, s in best[start : start + QUERIES_AT_ONCE]])
+                    for i in np.flatnonzero((highest >= least) & (highest > 0)):
+                        docs, scores = best[start + i]
+                        new_docs, new_scores = shard.best(asked[start + i], k, float(least[i]), estimates[i])
                         docs, scores = np.concatenate([docs, new_docs]), np.concatenate([scores, new_scores])
                         keep = np.lexsort((docs, -scores))[:k]
-                        best[q] = docs[keep], scores[keep]
+                        best[start + i] = docs[keep], scores[keep]
         sizes = [len(docs) for docs, _ in best]
         if sum(sizes):
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names, sizes)), pa.array(np.concatenate([d for d, _ in best])), pa.array(np.concatenate([s for _, s in best]))], ["query_id", "doc_id", "score"])

@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from corpus_rows import rows
 
 from gigstar.llm import search
+from gigstar.llm.packing import packed
 
 
 def plain_search(held, queries, k):
@@ -59,3 +61,20 @@ def test_empty_tables_and_the_documents_table(spark):
     for query, best in expected.items():
         assert [s for _, s in got[query]] == pytest.approx([s for _, s in best], abs=1e-8)
     assert found(docs, docs.limit(0)) == {} and found(docs.limit(0), queries) == {}
+
+
+def test_estimates_leave_only_blocks_with_results_to_sum(monkeypatch):
+    monkeypatch.setattr(search, "MATRIX_WORDS", 3)  # the other words are added up one by one
+    rng = np.random.default_rng(3)
+    times = rng.integers(0, 3, (8, 300)) * (rng.random((8, 300)) < 0.5)
+    docs = np.concatenate([np.flatnonzero(t) for t in times])
+    postings = packed(np.arange(300) * 7, np.full(300, 9, np.uint32), np.arange(8, dtype=np.uint64), (times > 0).sum(1).astype(np.uint16), docs.astype(np.uint16), times[times > 0].astype(np.uint32))
+    shard = search.Shard(postings, np.arange(8, dtype=np.uint64), np.linspace(0.1, 3, 8), 9.0)
+    queries = [np.array([0, 3, 7]), np.arange(8), np.array([5])]
+    weights = np.linspace(0.1, 3, 8)[:, None] * times * 2.2 / (times + 1.2)
+    for query, estimate in zip(queries, shard.estimates(queries)):
+        exact = weights[query].sum(0)
+        assert np.allclose(estimate, exact, rtol=shard.slack, atol=0)
+        ids, scores = shard.best(query, 5, 0.0, estimate)
+        expected = np.lexsort((np.arange(300), -exact.round(9)))[:5]
+        assert np.allclose(scores, exact[expected]) and len(ids) == 5
