@@ -20,7 +20,7 @@ def parse_date_text(c: str | Column) -> Column:
     """
     c = _col(c)
     shaped = (F.length(c) == 10) & c.rlike(ISO_DAY_PATTERN)
-    return F.when(shaped, F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(shaped, c.try_cast("date"))  # faster than parsing by a pattern, which the shape makes needless
 
 
 def is_valid_date_text(c: str | Column) -> Column:

@@ -22,8 +22,14 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space; inner text, case and null are kept."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    """Remove leading and trailing white space; inner text, case and null are kept.
+
+    Most text begins and ends with a visible ASCII character and is returned
+    as it is, because comparing its ends with all white space takes far longer.
+    """
+    c = _col(c)
+    visible = F.ascii(c).between(0x21, 0x7E) & F.ascii(F.substring(c, -1, 1)).between(0x21, 0x7E)
+    return F.when(visible, c).otherwise(F.btrim(c, F.lit(WHITESPACE)))
 
 
 def is_padded(c: str | Column) -> Column:

@@ -3,7 +3,8 @@
 A load reads the new records, the ids of stored jobs, and totals: how often
 each measure value occurs, and sums per platform, region, worker and month.
 All totals can be added up, so medians and reports follow from them without
-reading earlier records again. Stored records and totals leave missing
+reading earlier records again. Each load writes the sums of its own changes
+only; they are added up over all loads when a report is read. Stored records and totals leave missing
 measures open; the medians of the latest load, which is all that a late record
 can move everywhere at once, fill them when the fact or a report is read.
 
@@ -15,8 +16,9 @@ can be repeated.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -41,10 +43,8 @@ LOADS = ("load bigint, label string, folder string, replaced bigint, records_rec
 
 MONTH = ["year", "month_number", "month_name"]
 MISSING = [f"no_{m}" for m in MEASURES]
-#: The groups that are totalled, each by its key columns.
-SCOPES = {"platform": ["platform_id"], "region": ["region_id"], "worker": ["worker_id"], "month": MONTH,
-          "month_worker": [*MONTH, "worker_id"], "missing": MISSING}
-KEYS = ["platform_id", "region_id", "worker_id", *MONTH, *MISSING]
+#: The stored tables of sums, each by its key columns; coarser groups are added up from them.
+TOTALS = {"lookup_totals": ["platform_id", "region_id", *MISSING], "worker_totals": [*MONTH, "worker_id"]}
 SUMS = ["jobs", "gaps", "open_gaps", "completed", "has_completed", *[f"{p}_{m}" for m in MEASURES for p in ("sum", "has")]]
 
 
@@ -52,8 +52,8 @@ def in_fact() -> Column:
     return F.col("worker_id").isNotNull() & F.col("date_id").isNotNull()
 
 
-def _totals(changes: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Sums of the fact rows among ``changes`` for every scope; rows with ``n`` = -1 are taken away.
+def _summands(changes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The fact rows among ``changes`` with the keys and summands of all totals; rows with ``n`` = -1 are taken away.
 
     ``gaps`` counts gap days whatever the median; ``open_gaps`` those that
     are one only if no earnings or zero are filled in.
@@ -61,28 +61,31 @@ def _totals(changes: DataFrame, calendar: DataFrame) -> DataFrame:
     n, earned = F.col("n"), F.col("earnings_usd")
     idle = F.coalesce(F.col("job_completed") == 0, F.lit(False))
     rows = changes.filter(in_fact()).join(F.broadcast(calendar.select("date_id", *MONTH)), "date_id", "left")
-    rows = rows.withColumns({
+
+    def signed(m: str) -> Column:
+        value = F.col(m).cast(SUM_DECIMAL)
+        return F.when(n < 0, -value).otherwise(value)
+
+    return rows.withColumns({
         **{f"no_{m}": F.col(m).isNull() for m in MEASURES},
         "jobs": n,
         "gaps": F.when(idle | F.coalesce(earned == 0, F.lit(False)), n).otherwise(0),
         "open_gaps": F.when(earned.isNull() & ~idle, n).otherwise(0),
         "completed": F.coalesce(F.col("job_completed"), F.lit(0)) * n,
         "has_completed": F.when(F.col("job_completed").isNotNull(), n).otherwise(0),
-        **{f"sum_{m}": F.coalesce(F.col(m), F.lit(0.0)).cast(SUM_DECIMAL) * n for m in MEASURES},
+        **{f"sum_{m}": signed(m) for m in MEASURES},
         **{f"has_{m}": F.when(F.col(m).isNotNull(), n).otherwise(0) for m in MEASURES},
     })
-    sets = [[F.col(k) for k in keys] for keys in SCOPES.values()]
-    of = {scope: sum(1 << (len(KEYS) - 1 - i) for i, k in enumerate(KEYS) if k not in keys) for scope, keys in SCOPES.items()}
-    scope = reduce(lambda c, s: c.when(F.grouping_id() == of[s], F.lit(s)), SCOPES, F)
-    return rows.groupingSets(sets, *KEYS).agg(scope.alias("scope"), *[F.sum(c).alias(c) for c in SUMS])
 
 
-def _added(old: DataFrame | None, new: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    """Old and new sums added up; what has come to no rows is left out."""
-    both = new if old is None else new.unionByName(old)
-    types = {f"sum_{m}": "decimal(38,4)" for m in MEASURES}
-    added = both.groupBy(*keys).agg(*[F.sum(c).cast(types.get(c, "bigint")).alias(c) for c in sums])
-    return added.filter(F.col(sums[0]) != 0)
+def _added(rows: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """Sums added up by key; what has come to no rows is left out."""
+    def total(c: str) -> Column:
+        if c.startswith("sum_"):
+            return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,4)")
+        return F.sum(c).cast("bigint")
+
+    return rows.groupBy(*keys).agg(*[total(c).alias(c) for c in sums]).filter(" or ".join(f"{c} != 0" for c in sums))
 
 
 def _filled(totals: DataFrame, medians: dict[str, float]) -> DataFrame:
@@ -107,14 +110,9 @@ def _fact(records: DataFrame, medians: dict[str, float]) -> DataFrame:
     return factplan.fact_from_keyed(records.select(*KEYED_COLUMNS).fillna(medians) if medians else records)
 
 
-def _parts(totals: DataFrame, scope: str, medians: dict[str, float]) -> DataFrame:
-    others = [c for c in KEYS if c not in SCOPES[scope]]
-    return _filled(totals.filter(F.col("scope") == scope), medians).drop("scope", *others)
-
-
-def _monthly_trends(totals: DataFrame, medians: dict[str, float], tables: RawTables) -> DataFrame:
-    active = totals.filter("scope = 'month_worker'").groupBy(*MONTH).agg(F.count(F.lit(1)).alias("active_workers"))
-    months = _parts(totals, "month", medians).join(active, MONTH)  # leaves out days that the calendar lacks
+def _monthly_trends(sums: Callable[..., DataFrame], medians: dict[str, float], tables: RawTables) -> DataFrame:
+    active = sums("worker_totals", [*MONTH, "worker_id"]).groupBy(*MONTH).agg(F.count(F.lit(1)).alias("active_workers"))
+    months = _filled(sums("worker_totals", MONTH), medians).join(active, MONTH)  # leaves out days that the calendar lacks
     earned = F.col("_s_earn").cast("double")
     return months.select(*MONTH, "total_jobs", earned.alias("total_earnings"), F.try_divide(earned, F.col("_n_earn").cast("double")).alias("avg_earnings"),
                          F.col("_completed").alias("total_completed"), "active_workers").orderBy("year", "month_number")
@@ -122,9 +120,9 @@ def _monthly_trends(totals: DataFrame, medians: dict[str, float], tables: RawTab
 
 #: Reports made from totals, medians and the other tables.
 REPORTS = {
-    "platform_summary": lambda totals, medians, t: reports.platform_summary_of(_parts(totals, "platform", medians), t.platforms),
-    "worker_performance": lambda totals, medians, t: reports.worker_performance_of(_parts(totals, "worker", medians), factplan.worker_dimension(t.workers)),
-    "regional_analysis": lambda totals, medians, t: reports.regional_analysis_of(_parts(totals, "region", medians), t.regions),
+    "platform_summary": lambda sums, medians, t: reports.platform_summary_of(_filled(sums("lookup_totals", ["platform_id"]), medians), t.platforms),
+    "worker_performance": lambda sums, medians, t: reports.worker_performance_of(_filled(sums("worker_totals", ["worker_id"]), medians), factplan.worker_dimension(t.workers)),
+    "regional_analysis": lambda sums, medians, t: reports.regional_analysis_of(_filled(sums("lookup_totals", ["region_id"]), medians), t.regions),
     "monthly_trends": _monthly_trends,
 }
 
@@ -172,10 +170,15 @@ class FactStore:
         reason = factplan.quarantine_reason(F.col("date_id"))
         return self._records(self._finished()).select("*", reason.alias("reason")).filter("reason is not null")
 
+    def _sums(self, folders: list[str], table: str, keys: list[str]) -> DataFrame:
+        """A table of ``TOTALS`` added up over the loads in ``folders``, by some of its key columns."""
+        rows = _added(self.spark.read.parquet(*[f"{f}/{table}" for f in folders]), keys, SUMS)
+        return rows.filter("jobs != 0")
+
     def report(self, name: str) -> DataFrame:
-        """One of ``REPORTS`` as of the latest load, from its totals."""
-        last = self._finished()[-1]
-        return REPORTS[name](self.spark.read.parquet(f"{last.folder}/totals"), last.medians, self.tables)
+        """One of ``REPORTS`` as of the latest load, from the totals of all loads."""
+        loads = self._finished()
+        return REPORTS[name](partial(self._sums, [r.folder for r in loads]), loads[-1].medians, self.tables)
 
     def load(self, records: DataFrame, label: str) -> None:
         """Take in newly arrived job records; a label that was loaded before changes nothing.
@@ -206,32 +209,35 @@ class FactStore:
             redone = sized_side(self._records(done).join(wanted, ["job_id", "load_seq"], "left_semi").select(*RECORD.fieldNames()))
             changes = changes.unionByName(redone.withColumn("n", F.lit(-1)))
 
-        def add(new_sums: DataFrame, name: str, keys: list[str], sums: list[str]) -> DataFrame:
-            old = spark.read.parquet(f"{last.folder}/{name}") if last else None
-            _added(old, new_sums, keys, sums).write.parquet(f"{part}/{name}")
+        def add(name: str, rows: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+            _added(rows, keys, sums).write.parquet(f"{part}/{name}")
             return spark.read.parquet(f"{part}/{name}")
 
         values = changes.unpivot(["n"], list(MEASURES), "measure", "value").filter("value is not null")
         values = values.groupBy("measure", "value").agg(F.sum("n").alias("rows"))
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            totals = pool.submit(add, _totals(changes, t.calendar), "totals", ["scope", *KEYS], SUMS)
-            values = add(values, "values", ["measure", "value"], ["rows"])
+        if last:
+            values = values.unionByName(spark.read.parquet(f"{last.folder}/values"))
+        summands = _summands(changes, t.calendar)
+        with ThreadPoolExecutor(max_workers=len(TOTALS)) as pool:
+            totals = [pool.submit(add, name, summands, keys, SUMS) for name, keys in TOTALS.items()]
+            values = add("values", values, ["measure", "value"], ["rows"])
             medians = {r.measure: r.value for r in exact_quantiles(values, "value", [0.5], ["measure"], weight_col="rows").collect()}
-            totals = totals.result()
+            for written in totals:
+                written.result()
 
-        everything = _filled(totals.filter("scope = 'missing'"), medians)
+        everything = _filled(self._sums([*[r.folder for r in done], part], "lookup_totals", MISSING), medians)
         now = everything.agg(F.sum("jobs").alias("jobs"), F.sum("_s_earn").cast("double").alias("earned")).first()
         stayed, changed = self._revised(redone, new, last.medians, medians) if size.replaced else (0, 0)
         moved = [m for m in MEASURES if last and last.medians.get(m) != medians.get(m)]
         if moved:
-            changed += self._refilled(last, redone, moved)
+            changed += self._refilled(done, redone, moved)
         entry = (len(done) + 1, label, part, size.replaced, records.count(), size.in_fact - stayed, changed, now.jobs or 0, now.earned, medians)
         spark.createDataFrame([entry], LOADS).coalesce(1).write.mode("append").parquet(f"{self.folder}/loads")
 
-    def _refilled(self, last: Row, redone: DataFrame | None, moved: list[str]) -> int:
+    def _refilled(self, done: list[Row], redone: DataFrame | None, moved: list[str]) -> int:
         """Earlier fact rows, still in place, that lack a measure whose median has moved."""
         lacks = reduce(lambda a, b: a | b, [F.col(f"no_{m}") for m in moved])
-        n = self.spark.read.parquet(f"{last.folder}/totals").filter("scope = 'missing'").filter(lacks).agg(F.sum("jobs")).first()[0] or 0
+        n = self._sums([r.folder for r in done], "lookup_totals", MISSING).filter(lacks).agg(F.sum("jobs")).first()[0] or 0
         if redone is not None:
             n -= redone.filter(in_fact()).filter(reduce(lambda a, b: a | b, [F.col(m).isNull() for m in moved])).count()
         return n
