@@ -28,7 +28,8 @@ def strip_ws(c: str | Column) -> Column:
     as it is, because comparing its ends with all white space takes far longer.
     """
     c = _col(c)
-    visible = F.ascii(c).between(0x21, 0x7E) & F.ascii(F.substring(c, -1, 1)).between(0x21, 0x7E)
+    last = F.substring(c, -1, 1)
+    visible = (c >= "!") & (c < "\x7f") & (last >= "!") & (last < "\x7f")  # texts compare by their bytes
     return F.when(visible, c).otherwise(F.btrim(c, F.lit(WHITESPACE)))
 
 

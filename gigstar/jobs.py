@@ -9,9 +9,10 @@ Jobs that write take their output location from ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigstar import schemas
@@ -41,16 +42,26 @@ def star_from_raw(raw: RawTables) -> tuple[Star, DataFrame]:
     The fact is written once: reports read it several times.
     """
     keyed = stage(factplan.keyed_records(raw.jobs, raw.platforms, raw.regions, raw.projects), "keyed-jobs")
-    star = Star(
-        fact=stage(factplan.fact_from_keyed(factplan.fill_measures(keyed)), "fact"),
-        workers=factplan.worker_dimension(raw.workers),
-        platforms=raw.platforms,
-        regions=raw.regions,
-        projects=raw.projects,
-        calendar=raw.calendar,
-    )
     set_aside = keyed.select("job_id", factplan.quarantine_reason(F.col("date_id")).alias("reason"))
-    return star, set_aside.filter("reason is not null")
+    return _star(stage(factplan.fact_from_keyed(factplan.fill_measures(keyed)), "fact"), raw), set_aside.filter("reason is not null")
+
+
+def _star(fact: DataFrame, raw: RawTables) -> Star:
+    return Star(fact=fact, workers=factplan.worker_dimension(raw.workers), platforms=raw.platforms,
+                regions=raw.regions, projects=raw.projects, calendar=raw.calendar)
+
+
+def stars_by_load(raw: RawTables, load: Column, loads: int) -> Iterator[Star]:
+    """The star of each of several loads, numbered from 0, which have ever more of the job records.
+
+    ``load`` numbers the first load that has a record. Records are keyed once
+    for all loads; medians and facts are those of each load's own records. The
+    facts are not written, as storing a star reads its fact only once.
+    """
+    keyed = stage(factplan.keyed_records_by_load(raw.jobs, raw.platforms, raw.regions, raw.projects, load), "keyed-jobs")
+    for n in range(loads):
+        held = keyed.filter((F.col("load") <= n) & (F.col("replaced_in").isNull() | (F.col("replaced_in") > n)))
+        yield _star(factplan.fact_from_keyed(factplan.fill_measures(held.drop("load", "replaced_in"))), raw)
 
 
 def star(spark: SparkSession, tables_dir: str) -> Star:

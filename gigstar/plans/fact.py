@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigstar import schemas
@@ -50,6 +50,20 @@ def keyed_records(jobs: DataFrame, platforms: DataFrame, regions: DataFrame, pro
     return first if with_order else first.drop("load_seq")
 
 
+def keyed_records_by_load(jobs: DataFrame, platforms: DataFrame, regions: DataFrame, projects: DataFrame, load: Column) -> DataFrame:
+    """What ``keyed_records`` gives for each of several loads, every load with all records of the loads before it.
+
+    ``load`` numbers the first load that has a record (null: none has it).
+    Returns ``keyed_records``' columns with that ``load`` and with
+    ``replaced_in``, the first load that has an earlier record of the same job
+    (null: none), so keys are looked up once for all loads.
+    """
+    keyed = with_date_key(with_dimension_keys(_without_nan(jobs).withColumn("load", load).filter("load is not null"), platforms, regions, projects))
+    first = keep_first(keyed.select(*KEYED_COLUMNS, "load_seq", "load"), ["job_id", "load"], ["load_seq"])  # at most one row per job and load
+    before = Window.partitionBy("job_id").orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
+    return first.withColumn("replaced_in", F.min("load").over(before)).filter("replaced_in is null or replaced_in > load").drop("load_seq")
+
+
 def clean_text(jobs: DataFrame, platforms: DataFrame, regions: DataFrame) -> DataFrame:
     """Known case aliases of platform and region names, then outer white space removed."""
     out = standardize_aliases(jobs, "platform", case_alias_map(platforms, "platform_name"))

@@ -48,6 +48,23 @@ def test_fact_shuffles_no_raw_text(spark, small_dir, capsys):
     assert "WindowGroupLimit" in _plan(kept)
 
 
+def test_records_of_several_loads_are_keyed_once(spark):
+    from pyspark.sql import functions as F
+
+    from gigstar.plans import fact as factplan
+    from tests.edge_rows import JOBS, edge_tables
+
+    t = edge_tables(spark)
+    # Made-up arrivals: many jobs' first records come in a later load than their repeats.
+    load = F.when(F.col("load_seq") != JOBS[0][16], (F.col("load_seq") * 7 % 3).cast("int"))
+    stars = list(jobs.stars_by_load(t, load, 3))
+    for n, star in enumerate(stars):
+        expected = factplan.build_fact(t.jobs.filter(load <= n), t.platforms, t.regions, t.projects)
+        assert expected.count() and sorted(map(str, star.fact.collect())) == sorted(map(str, expected.collect()))
+    files = {f for star in stars for f in star.fact.inputFiles() if "keyed-jobs" in f}
+    assert len({f.rsplit("/", 1)[0] for f in files}) == 1
+
+
 def test_top_k_is_not_a_full_sort(star):
     from gigstar.plans import reports
 
