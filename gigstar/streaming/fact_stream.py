@@ -4,15 +4,14 @@ Design:
 
 * Job records are read with Structured Streaming from a landing folder of
   Parquet files (any file source works the same way), in arrival order.
-* Each micro-batch keeps the first record per job within the batch, drops
-  jobs already held with an earlier or equal ``load_seq`` (anti join against
-  the store), and writes the rest to ``kept/batch=<id>``. The write replaces
-  that batch's folder, and the anti join ignores the batch's own folder, so a
+* Each micro-batch keeps the first record per job within the batch and writes
+  it to ``kept/batch=<id>``. The write replaces that batch's folder, so a
   micro-batch replayed after a crash writes exactly the same rows: Spark's
-  checkpoint plus idempotent batch folders give exactly-once results.
+  checkpoint plus idempotent batch folders give exactly-once results. Earlier
+  batches are not read, so a batch costs the same however many came before.
 * The fact depends on medians over *all* kept records, so it is derived from
-  the store rather than appended: ``refresh_fact`` re-applies the first-per-
-  job rule (a late record with a smaller ``load_seq`` still wins), the median
+  the store rather than appended: ``refresh_fact`` applies the first-per-job
+  rule to all batches (a late record with a smaller ``load_seq`` still wins), the median
   fill, the lookups, the date key and the gap flag, and replaces the fact and
   quarantine tables.
 
@@ -31,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gigstar import schemas
-from gigstar.functions.numeric import nan_to_null
 from gigstar.operators.dedup import keep_first
 from gigstar.operators.joins import sized_side
 from gigstar.plans import fact as factplan
@@ -63,37 +61,19 @@ def ensure_store(spark: SparkSession, out_dir: str) -> None:
         )
 
 
-def read_store(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame | None:
-    """Kept-record candidates written so far (optionally only by earlier batches)."""
+def read_store(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Kept-record candidates written so far."""
     try:
-        store = spark.read.schema(STORE_SCHEMA).parquet(_store_path(out_dir))
+        return spark.read.schema(STORE_SCHEMA).parquet(_store_path(out_dir))
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    if before_batch is not None:
-        store = store.filter(F.col("batch") < before_batch)
-    return store
-
-
-def keep_new_records(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write this batch's first-per-job records not already held with an earlier load_seq."""
-    doubles = [f.name for f in schemas.RAW_JOBS.fields if f.dataType == schemas.D]
-    clean = batch.withColumns({c: nan_to_null(c) for c in doubles})
-    first = keep_first(clean, ["job_id"], ["load_seq"]).select(*RAW_COLUMNS)
-    held = read_store(spark, out_dir, before_batch=batch_id)
-    if held is not None:
-        # Only the store rows of this batch's jobs matter: the batch keys are
-        # broadcast (when small) so the growing store is filtered
-        # where it lies instead of being shuffled.
-        keys = sized_side(first.select("job_id").distinct())
-        held = held.join(keys, "job_id", "left_semi").select(
-            F.col("job_id").alias("_h_job"), F.col("load_seq").alias("_h_seq")
-        )
-        first = first.join(
-            held, (F.col("job_id") == F.col("_h_job")) & (F.col("_h_seq") <= F.col("load_seq")), "left_anti"
-        )
-    first.write.mode("overwrite").parquet(f"{_store_path(out_dir)}/batch={batch_id}")
+
+
+def keep_new_records(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write the first record of each job in this batch; earlier batches are not read."""
+    factplan.kept_records(batch).write.mode("overwrite").parquet(f"{_store_path(out_dir)}/batch={batch_id}")
 
 
 def refresh_fact(spark: SparkSession, out_dir: str, lookups: Lookups) -> DataFrame:
@@ -102,11 +82,14 @@ def refresh_fact(spark: SparkSession, out_dir: str, lookups: Lookups) -> DataFra
     store = read_store(spark, out)
     if store is None:
         raise RuntimeError("no job records have been ingested yet")
-    factplan.kept_records(store.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(f"{out}/kept_current")
-    kept = conform_to_schema(spark.read.parquet(f"{out}/kept_current"), schemas.RAW_JOBS, "kept_current")
-    built = factplan.build(kept, lookups.platforms, lookups.regions, lookups.projects, kept=kept)
-    built.fact.write.mode("overwrite").parquet(f"{out}/fact_job_earnings")
-    built.quarantined.write.mode("overwrite").parquet(f"{out}/quarantine_jobs")
+    records = store.select(*RAW_COLUMNS)
+    factplan.keyed_records(records, lookups.platforms, lookups.regions, lookups.projects).write.mode("overwrite").parquet(f"{out}/kept_current")
+    keyed = spark.read.parquet(f"{out}/kept_current")
+    factplan.fact_from_keyed(factplan.fill_measures(keyed)).write.mode("overwrite").parquet(f"{out}/fact_job_earnings")
+    # Only records that are set aside need their raw text again.
+    faulty = keyed.filter(factplan.quarantine_reason(F.col("date_id")).isNotNull()).select(F.col("job_id").alias("_set_aside"))
+    quarantined = factplan.quarantine(records).join(sized_side(faulty), F.col("job_id").eqNullSafe(F.col("_set_aside")), "left_semi")
+    keep_first(quarantined, ["job_id"], ["load_seq"]).write.mode("overwrite").parquet(f"{out}/quarantine_jobs")
     return conform_to_schema(spark.read.parquet(f"{out}/fact_job_earnings"), schemas.FACT, "fact_job_earnings")
 
 
@@ -135,7 +118,7 @@ def ingest_available(
     micro-batch, for readers who need it current during a long catch-up.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keep_new_records(spark, batch, batch_id, out_dir)
+        keep_new_records(batch, batch_id, out_dir)
         if refresh_each_batch:
             refresh_fact(spark, out_dir, lookups)
 
@@ -172,7 +155,7 @@ def start_ingest(
     ensure_store(spark, out_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keep_new_records(spark, batch, batch_id, out_dir)
+        keep_new_records(batch, batch_id, out_dir)
         refresh_fact(spark, out_dir, lookups)
 
     return (

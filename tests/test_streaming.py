@@ -52,6 +52,17 @@ def test_earlier_record_arriving_later_wins(spark):
     assert [r.earnings_usd for r in fact.collect()] == [100.0]
 
 
+def test_batches_do_not_read_earlier_ones(spark, tmp_path):
+    from gigstar.streaming.fact_stream import keep_new_records, read_store
+
+    # Made up for the test: a stored batch that nobody can read.
+    (tmp_path / "kept" / "batch=0").mkdir(parents=True)
+    (tmp_path / "kept" / "batch=0" / "part-0.parquet").write_text("not a table")
+    keep_new_records(edge_tables(spark).jobs, 1, str(tmp_path))
+    ids = [r.job_id for r in read_store(spark, str(tmp_path)).filter("batch = 1").collect()]
+    assert sorted(ids) == sorted({r[0] for r in JOBS})
+
+
 def test_long_running_ingest_stops_and_resumes(spark):
     from gigstar.streaming.fact_stream import start_ingest
 
