@@ -55,12 +55,13 @@ def _typed(c: Column, name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        # Accept whole numbers written with a zero fraction (3.0); reject 3.5.
+        # Accept whole numbers written with a zero fraction (3.0); reject 3.5. Plain ones need no slow decimals.
         d = c.cast("decimal(38,10)")
         whole = F.when(
             d.isNull() | (d == F.floor(d)), d
         ).otherwise(F.raise_error(F.concat(F.lit(f"{name}: not a whole number: "), c)))
-        return whole.cast(dtype)
+        plain = c.try_cast(dtype)
+        return F.when(plain.isNotNull(), plain).otherwise(whole.cast(dtype))
     return c.cast(dtype)
 
 
