@@ -101,3 +101,31 @@ def test_no_task_receives_all_texts_beside_a_common_passage(spark, monkeypatch,
     assert removed(docs) == plain_removal(held, 50)
     sizes = [int(file.read_text()) for file in tmp_path.iterdir()]
     assert max(sizes) < sum(sizes) / 8
+
+
+def test_copies_in_other_tasks_are_sent_without_their_text(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 1 << 13)
+    rng = random.Random(5)
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000))  # made-up text
+    held = [(k, text) for k in range(12)]
+    docs = spark.createDataFrame(held, "doc_id long, text string").repartition(12, "doc_id")
+    apply, folder = type(docs).mapInArrow, str(tmp_path)
+
+    def watched(df, function, schema):
+        def noted(batches):
+            for batch in batches:
+                with open(f"{folder}/{random.SystemRandom().getrandbits(64)}", "w") as file:
+                    file.write(str(sum(map(len, batch.column("packed").to_pylist()))))
+                yield batch
+
+        return apply(df, (lambda batches: function(noted(batches))) if "packed" in df.columns else function, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    assert removed(docs) == plain_removal(held, 50)
+    assert 0 < sum(int(file.read_text()) for file in tmp_path.iterdir()) < 0.8 * len(text) * len(held)
+
+
+def test_documents_that_are_all_equal(spark):
+    text = "made-up text of two documents that differ in nothing but their ids, so no runs are left to compare"
+    found = find_repeats(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")).collect()
+    assert {r["id"] for r in found} == {1, 2} and {r["first"] for r in found} == {1}
